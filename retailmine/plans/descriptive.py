@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmine.operators import describe
+from retailmine.plans import member_features as member_features_sql
 from retailmine.plans import sales
 from retailmine.plans.member_features import current_members
 from retailmine.plans.reduction import HEALTH_FEATURES, HEALTH_LABEL
@@ -144,3 +145,121 @@ def describe_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.append(("scatter", "points", float(points)))
     rows += [("age", s, None if age[s] is None else float(age[s])) for s in ("mean", "median", "mode", "variance", "std_dev")]
     return spark.createDataFrame(rows, "section string, statistic string, value double")
+
+
+# DuckDB statements of what the descriptive queries return, over the raw tables.
+
+def _summary_sql(long_sql: str, keys: str) -> str:
+    """n, mean, median, smallest mode, sample variance and sigma per key of (keys, v) rows."""
+    return f"""
+WITH l AS ({long_sql}),
+s AS (SELECT {keys}, count(v) AS n, count(*) - count(v) AS n_null, avg(v) AS mean, median(v) AS median,
+             var_samp(v) AS variance, stddev_samp(v) AS std_dev, min(v) AS min, max(v) AS max
+      FROM l GROUP BY {keys}),
+c AS (SELECT {keys}, v, count(*) AS k FROM l WHERE v IS NOT NULL GROUP BY {keys}, v),
+m AS (SELECT {keys}, arg_max(v, (k, -v)) AS mode FROM c GROUP BY {keys})
+SELECT * FROM s LEFT JOIN m USING ({keys})
+"""
+
+
+def _boxplot_sql(long_sql: str, keys: str) -> str:
+    """Quartiles, whiskers and outlier counts per key of (keys, v) rows."""
+    return f"""
+WITH l AS (SELECT * FROM ({long_sql}) WHERE v IS NOT NULL),
+q AS (SELECT {keys}, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY {keys}),
+w AS (SELECT {keys}, n, q1, median, q3,
+             least(min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)), q1) AS lower_whisker,
+             greatest(max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)), q3) AS upper_whisker
+      FROM l JOIN q USING ({keys}) GROUP BY {keys}, n, q1, median, q3)
+SELECT w.*, (SELECT count(*) FROM l WHERE {' AND '.join(f'l.{k.strip()} = w.{k.strip()}' for k in keys.split(','))}
+             AND (l.v < w.lower_whisker OR l.v > w.upper_whisker)) AS n_outliers
+FROM w
+"""
+
+
+_RFM_LONG_SQL = f"""
+SELECT measure, v FROM (
+  SELECT customer_id, CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency, monetary
+  FROM ({sales.RFM_TABLE_SQL}))
+UNPIVOT (v FOR measure IN (recency, frequency, monetary))
+"""
+
+RFM_SUMMARY_SQL = f"SELECT measure, n, mean, median, mode, variance, std_dev FROM ({_summary_sql(_RFM_LONG_SQL, 'measure')})"
+
+RFM_BOXPLOT_SQL = (
+    "SELECT measure, q1, median, q3, lower_whisker, upper_whisker, n_outliers "
+    f"FROM ({_boxplot_sql(_RFM_LONG_SQL, 'measure')})"
+)
+
+_DELIVERY_LONG_SQL = "SELECT 'all' AS part, carrier, delivery_time AS v FROM deliveries"
+
+DELIVERY_BOXPLOT_SQL = (
+    "SELECT n, q1, median, q3, lower_whisker, upper_whisker, n_outliers "
+    f"FROM ({_boxplot_sql(_DELIVERY_LONG_SQL, 'part')})"
+)
+
+DELIVERY_BY_CARRIER_SQL = (
+    "SELECT carrier, n, q1, median, q3, lower_whisker, upper_whisker, n_outliers "
+    f"FROM ({_boxplot_sql(_DELIVERY_LONG_SQL, 'carrier')})"
+)
+
+DELIVERY_OUTLIERS_SQL = f"""
+WITH b AS ({DELIVERY_BOXPLOT_SQL})
+SELECT delivery_id, carrier, delivery_time FROM deliveries, b
+WHERE delivery_time < b.lower_whisker OR delivery_time > b.upper_whisker
+"""
+
+_AGES_SQL = f"""
+SELECT 'age' AS part, CAST(trunc(age) AS BIGINT) AS v
+FROM ({member_features_sql.CURRENT_MEMBERS_SQL}) WHERE age IS NOT NULL
+"""
+
+AGE_SUMMARY_SQL = (
+    "SELECT n, mean, median, CAST(mode AS BIGINT) AS mode, variance, std_dev "
+    f"FROM ({_summary_sql(_AGES_SQL, 'part')})"
+)
+
+AGE_FREQUENCY_SQL = f"""
+WITH a AS ({_AGES_SQL}),
+r AS (SELECT min(v) - (min(v) % 5) AS lo, max(v) - (max(v) % 5) AS hi, count(*) AS n FROM a),
+bins AS (SELECT unnest(generate_series(lo, hi, 5)) AS bin_low, n FROM r),
+c AS (SELECT v - (v % 5) AS bin_low, count(*) AS k FROM a GROUP BY 1)
+SELECT bin_low, bin_low + 5 AS bin_high, CAST(bin_low AS VARCHAR) || '–' || CAST(bin_low + 4 AS VARCHAR) AS label,
+       (2 * bin_low + 5) / 2.0 AS midpoint, coalesce(k, 0) AS count,
+       round_even(coalesce(k, 0) / n * 100 * 100, 0) / 100 AS percent,
+       sum(coalesce(k, 0)) OVER (ORDER BY bin_low) AS cumulative
+FROM bins LEFT JOIN c USING (bin_low)
+"""
+
+AD_SALES_POINTS_SQL = """
+SELECT ad_id, advertising, sales FROM ad_weeks WHERE advertising IS NOT NULL AND sales IS NOT NULL
+"""
+
+_HEALTH_LONG_SQL = """
+SELECT feature, CAST(v AS DOUBLE) AS v FROM health_survey
+UNPIVOT INCLUDE NULLS (v FOR feature IN (edad, ingresos, gasto_salud, horas_trabajo, horas_estudio,
+                                         actividad_fisica, consumo_frutas, consumo_alcohol, diagnostico))
+"""
+
+HEALTH_SUMMARY_SQL = f"""
+SELECT feature, n, n_null, mean, median, CAST(mode AS BIGINT) AS mode, variance, std_dev,
+       CAST(min AS BIGINT) AS min, CAST(max AS BIGINT) AS max
+FROM ({_summary_sql(_HEALTH_LONG_SQL, 'feature')})
+"""
+
+DESCRIBE_OPERATIONS_SQL = f"""
+WITH b AS ({DELIVERY_BOXPLOT_SQL}), a AS ({AGE_SUMMARY_SQL})
+SELECT 'delivery' AS section, 'q1' AS statistic, q1 AS value FROM b
+UNION ALL SELECT 'delivery', 'median', median FROM b
+UNION ALL SELECT 'delivery', 'q3', q3 FROM b
+UNION ALL SELECT 'delivery', 'lower_whisker', lower_whisker FROM b
+UNION ALL SELECT 'delivery', 'upper_whisker', upper_whisker FROM b
+UNION ALL SELECT 'delivery', 'outliers', n_outliers FROM b
+UNION ALL SELECT 'scatter', 'points', count(*) FROM ({AD_SALES_POINTS_SQL})
+UNION ALL SELECT 'age', 'mean', mean FROM a
+UNION ALL SELECT 'age', 'median', median FROM a
+UNION ALL SELECT 'age', 'mode', mode FROM a
+UNION ALL SELECT 'age', 'variance', variance FROM a
+UNION ALL SELECT 'age', 'std_dev', std_dev FROM a
+"""

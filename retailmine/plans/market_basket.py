@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailmine.functions.parsing import country_key
 from retailmine.operators import baskets as bk
 from retailmine.operators import cleaning, itemsets
+from retailmine.plans.sales import BASKET_LINES_SQL
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
 
@@ -126,3 +127,33 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items in at least about 1% of baskets, found in bounded memory."""
     return bk.approx_frequent_items(baskets(spark, tables_dir))
+
+
+# DuckDB statements of what the basket queries return, over the raw tables.
+
+BASKET_QUANTITIES_SQL = f"""
+SELECT invoice_no, description, sum(quantity) AS quantity
+FROM ({BASKET_LINES_SQL}) WHERE invoice_no IS NOT NULL AND description IS NOT NULL
+GROUP BY invoice_no, description
+"""
+
+BASKET_ITEMS_SQL = f"""
+SELECT invoice_no, list_sort(list(description) FILTER (WHERE quantity > 0)) AS items,
+       CAST(count(*) FILTER (WHERE quantity > 0) AS INTEGER) AS n_items
+FROM ({BASKET_QUANTITIES_SQL}) GROUP BY invoice_no
+"""
+
+ITEM_PAIR_COUNTS_SQL = f"""
+WITH q AS ({BASKET_QUANTITIES_SQL})
+SELECT a.description AS item_a, b.description AS item_b, count(*) AS n_baskets
+FROM q a JOIN q b ON a.invoice_no = b.invoice_no AND a.description < b.description
+GROUP BY a.description, b.description
+"""
+
+ITEM_POPULARITY_SQL = f"""
+WITH l AS (SELECT * FROM ({BASKET_LINES_SQL}) WHERE invoice_no IS NOT NULL AND description IS NOT NULL),
+n AS (SELECT count(DISTINCT invoice_no) AS n FROM l)
+SELECT description, count(DISTINCT invoice_no) AS n_baskets, count(*) AS n_lines, sum(quantity) AS quantity,
+       sum(total_price) AS revenue, count(DISTINCT invoice_no) / any_value(n.n) AS support
+FROM l, n GROUP BY description
+"""

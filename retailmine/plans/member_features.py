@@ -85,3 +85,80 @@ def member_rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.join(current, "customer_id").select(
         "member_id", "age", "gender", "income", "recency", "frequency", "monetary"
     )
+
+
+# DuckDB statements of what the member queries return, over the raw tables.
+
+CURRENT_MEMBERS_SQL = """
+SELECT member_id, full_name, age, gender, income, country, updated_at
+FROM (SELECT DISTINCT * FROM members)
+QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY updated_at DESC) = 1
+"""
+
+IMPUTED_MEMBERS_SQL = f"""
+WITH cur AS ({CURRENT_MEMBERS_SQL}), m AS (SELECT avg(age) AS a, avg(income) AS i FROM cur)
+SELECT member_id, coalesce(age, a) AS age, coalesce(income, i) AS income,
+       age IS NULL AND a IS NOT NULL AS age_imputed, income IS NULL AND i IS NOT NULL AS income_imputed
+FROM cur, m
+"""
+
+ONE_HOT_GENDER_SQL = f"""
+WITH cur AS ({CURRENT_MEMBERS_SQL}),
+cats AS (SELECT DISTINCT gender AS category FROM cur WHERE gender IS NOT NULL),
+kept AS (SELECT category FROM cats WHERE category > (SELECT min(category) FROM cats))
+SELECT member_id, category, 'gender_' || category AS column_name, coalesce(gender = category, false) AS flag
+FROM cur, kept
+"""
+
+LABEL_ENCODE_GENDER_SQL = f"""
+WITH cur AS ({CURRENT_MEMBERS_SQL}),
+cats AS (SELECT gender, CAST(row_number() OVER (ORDER BY gender) - 1 AS INTEGER) AS gender_code
+         FROM (SELECT DISTINCT gender FROM cur WHERE gender IS NOT NULL))
+SELECT member_id, cur.gender, cats.gender_code FROM cur LEFT JOIN cats USING (gender)
+"""
+
+_SEGMENT_SQL = """
+CASE WHEN income > 0 AND income <= 800 THEN 'Bajo' WHEN income > 800 AND income <= 1500 THEN 'Medio'
+     WHEN income > 1500 AND income <= 3000 THEN 'Alto' END"""
+_TIER_SQL = """
+CASE WHEN income > 0 AND income <= 1000 THEN 'Básico' WHEN income > 1000 AND income <= 1800 THEN 'Avanzado'
+     WHEN income > 1800 AND income <= 3000 THEN 'Premium' END"""
+
+INCOME_SEGMENTS_SQL = f"""
+SELECT member_id, income, {_SEGMENT_SQL} AS income_segment, {_TIER_SQL} AS income_tier
+FROM ({IMPUTED_MEMBERS_SQL})
+"""
+
+_SCALED_MEMBERS_SQL = f"""
+WITH imp AS ({IMPUTED_MEMBERS_SQL}),
+s AS (SELECT min(age) AS a0, max(age) AS a1, avg(age) AS am, stddev_pop(age) AS asd,
+             min(income) AS i0, max(income) AS i1, avg(income) AS im, stddev_pop(income) AS isd FROM imp)
+SELECT member_id, age, income,
+       CASE WHEN a1 = a0 THEN 0.0 ELSE (age - a0) / (a1 - a0) END AS age_norm,
+       CASE WHEN i1 = i0 THEN 0.0 ELSE (income - i0) / (i1 - i0) END AS income_norm,
+       CASE WHEN asd = 0 THEN 0.0 ELSE (age - am) / asd END AS age_std,
+       CASE WHEN isd = 0 THEN 0.0 ELSE (income - im) / isd END AS income_std
+FROM imp, s
+"""
+
+MEMBER_SCALING_SQL = f"""
+SELECT member_id, round_even(age * 100, 0) / 100 AS age, round_even(income * 100, 0) / 100 AS income,
+       round_even(age_norm * 100, 0) / 100 AS age_norm, round_even(income_norm * 100, 0) / 100 AS income_norm,
+       round_even(age_std * 100, 0) / 100 AS age_std, round_even(income_std * 100, 0) / 100 AS income_std
+FROM ({_SCALED_MEMBERS_SQL})
+"""
+
+PREPARED_MEMBERS_SQL = f"""
+WITH cur AS ({CURRENT_MEMBERS_SQL}), sc AS ({_SCALED_MEMBERS_SQL}), enc AS ({LABEL_ENCODE_GENDER_SQL})
+SELECT member_id, cur.full_name, sc.age, cur.gender, sc.income, enc.gender_code,
+       {_SEGMENT_SQL.replace('income', 'sc.income')} AS income_segment,
+       {_TIER_SQL.replace('income', 'sc.income')} AS income_tier,
+       sc.age_norm, sc.income_norm, sc.age_std, sc.income_std
+FROM cur JOIN sc USING (member_id) JOIN enc USING (member_id)
+"""
+
+MEMBER_RFM_SQL = f"""
+WITH cur AS ({CURRENT_MEMBERS_SQL}), r AS ({sales.RFM_TABLE_SQL})
+SELECT member_id, age, gender, income, recency, frequency, monetary
+FROM r JOIN cur ON r.customer_id = CAST(cur.member_id AS VARCHAR)
+"""

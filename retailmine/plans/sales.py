@@ -238,7 +238,8 @@ RFM_TABLE_SQL = f"""
 WITH clean AS ({CLEAN_LINES_SQL}),
 ref AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS r FROM clean)
 SELECT customer_id, (epoch_us(r) - epoch_us(max(invoice_date))) // 86400000000 AS recency,
-       count(DISTINCT invoice_no) AS frequency, sum(total_price) AS monetary
+       count(DISTINCT invoice_no) AS frequency,
+       CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE) AS monetary
 FROM clean, ref GROUP BY customer_id, r HAVING sum(total_price) >= 0
 """
 
@@ -247,7 +248,8 @@ WITH clean AS ({CLEAN_LINES_SQL}),
 ref AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS r FROM clean)
 SELECT customer_id, upper(country) AS country_key,
        (epoch_us(r) - epoch_us(max(invoice_date))) // 86400000000 AS recency,
-       count(DISTINCT invoice_no) AS frequency, sum(total_price) AS monetary
+       count(DISTINCT invoice_no) AS frequency,
+       CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE) AS monetary
 FROM clean, ref GROUP BY customer_id, upper(country), r HAVING sum(total_price) >= 0
 """
 
@@ -261,6 +263,7 @@ snap AS (SELECT month, c.* FROM months JOIN clean c ON c.invoice_date < month +
 ref AS (SELECT month, max(invoice_date) + INTERVAL 1 DAY AS r FROM snap GROUP BY month)
 SELECT s.month AS snapshot_month, customer_id,
        (epoch_us(r) - epoch_us(max(invoice_date))) // 86400000000 AS recency,
-       count(DISTINCT invoice_no) AS frequency, sum(total_price) AS monetary
+       count(DISTINCT invoice_no) AS frequency,
+       CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE) AS monetary
 FROM snap s JOIN ref USING (month) GROUP BY s.month, customer_id, r HAVING sum(total_price) >= 0
 """
