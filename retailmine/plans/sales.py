@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailmine.functions.parsing import customer_key, parse_number, parse_sale_time
 from retailmine.operators import cleaning, reports, rfm
+from retailmine.sources import csv
 from retailmine.sources.columns import require_rows
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
@@ -267,3 +268,31 @@ SELECT s.month AS snapshot_month, customer_id,
        CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE) AS monetary
 FROM snap s JOIN ref USING (month) GROUP BY s.month, customer_id, r HAVING sum(total_price) >= 0
 """
+
+
+EXPORTED_COLUMNS = (
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity",
+    "invoice_date",
+    "unit_price",
+    "customer_id",
+    "country",
+    "source_file",
+)
+
+
+def export_import_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sales lines written as headed CSV into a new folder and read back as text."""
+    lines = read_table(spark, tables_dir, LINES_TABLE).select(*EXPORTED_COLUMNS)
+    path = f"{new_work_dir(spark, 'csv')}/invoice_lines"
+    csv.write_csv(lines, path)
+    return csv.read_csv_text(spark, path, EXPORTED_COLUMNS)
+
+EXPORT_IMPORT_CSV_SQL = f"""
+SELECT {', '.join(
+    f"CASE WHEN {c} = '' OR {c} IN ({', '.join(repr(t) for t in csv.MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}"
+    for c in EXPORTED_COLUMNS)}
+FROM invoice_lines
+"""
