@@ -124,11 +124,13 @@ def rfm_delta(spark: SparkSession, clean: DataFrame, pairs_root: str, batch_id:
     )
 
 
-RFM_MERGE = (
-    F.max("last_purchase").alias("last_purchase"),
-    F.sum("monetary").cast(MONEY_TYPE).alias("monetary"),
-    F.sum("frequency").alias("frequency"),
-)
+def rfm_merge() -> list:
+    """How customer accumulators combine across batches."""
+    return [
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("monetary").cast(MONEY_TYPE).alias("monetary"),
+        F.sum("frequency").alias("frequency"),
+    ]
 
 
 def rfm_from_state(state: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def start_rfm(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_sales_lines(batch)
         delta = rfm_delta(spark, clean, f"{out}/state/invoices", batch_id)
-        state = store.merge_state(spark, f"{out}/state/customers", batch_id, delta, ["customer_id"], RFM_MERGE)
+        state = store.merge_state(spark, f"{out}/state/customers", batch_id, delta, ["customer_id"], rfm_merge())
         store.write_batch(rfm_from_state(state), f"{out}/rfm", batch_id)
 
     return _start(read_line_stream(spark, source_dir, max_files_per_trigger), out, "rfm", handle)
@@ -166,12 +168,14 @@ def run_rfm(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFra
 
 # Daily revenue ------------------------------------------------------------
 
-DAILY_MERGE = (
-    F.sum("n_lines").alias("n_lines"),
-    F.sum("n_invoices").alias("n_invoices"),
-    F.sum("n_customers").alias("n_customers"),
-    F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
-)
+def daily_merge() -> list:
+    """How daily totals combine across batches."""
+    return [
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_invoices").alias("n_invoices"),
+        F.sum("n_customers").alias("n_customers"),
+        F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
+    ]
 
 DAILY_SCHEMA = StructType(
     [
@@ -210,7 +214,7 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, max_
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = cleaning.clean_sales_lines(batch)
         delta = daily_delta(spark, clean, f"{out}/state", batch_id)
-        store.merge_state(spark, f"{out}/daily", batch_id, delta, ["sale_date"], DAILY_MERGE)
+        store.merge_state(spark, f"{out}/daily", batch_id, delta, ["sale_date"], daily_merge())
 
     return _start(read_line_stream(spark, source_dir, max_files_per_trigger), out, "daily", handle)
 
