@@ -58,6 +58,17 @@ def baskets_from_lines(
     return basket_items(q, invoice, item, quantity, group_cols)
 
 
+def matrix_column_names(items: Sequence[str]) -> list[str]:
+    """Column names for items; names equal ignoring case get a ' (2)', ' (3)' suffix."""
+    seen: dict[str, int] = {}
+    names = []
+    for it in items:
+        key = it.lower()
+        seen[key] = seen.get(key, 0) + 1
+        names.append(it if seen[key] == 1 else f"{it} ({seen[key]})")
+    return names
+
+
 def basket_matrix(
     quantities: DataFrame,
     invoice: str = "invoice_no",
@@ -69,15 +80,21 @@ def basket_matrix(
 
     One column per distinct item, in code-point order. The vocabulary is
     counted first and the call fails beyond `max_items` columns: the sparse
-    `basket_items` form is what scales.
+    `basket_items` form is what scales. The pivot runs on item positions,
+    so any item text can name a column.
     """
     vocab_df = quantities.select(item).distinct()
     vocab = [r[0] for r in vocab_df.limit(max_items + 1).collect()]
     if len(vocab) > max_items:
         raise ValueError(f"more than {max_items} distinct items: use basket_items instead")
     vocab.sort(key=lambda s: s.encode("utf-8"))
-    wide = quantities.groupBy(invoice).pivot(item, vocab).agg(F.sum(quantity))
-    return wide.select(invoice, *[(F.coalesce(F.col(f"`{v}`"), F.lit(0)) > 0).alias(v) for v in vocab])
+    position = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))])
+    indexed = quantities.select(invoice, position[F.col(item)].alias("_pos"), quantity)
+    wide = indexed.groupBy(invoice).pivot("_pos", list(range(len(vocab)))).agg(F.sum(quantity))
+    names = matrix_column_names(vocab)
+    return wide.select(
+        invoice, *[(F.coalesce(F.col(str(i)), F.lit(0)) > 0).alias(names[i]) for i in range(len(vocab))]
+    )
 
 
 def item_pairs(baskets: DataFrame, items_col: str = "items") -> DataFrame:
