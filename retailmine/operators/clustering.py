@@ -88,8 +88,9 @@ def kmeans_centers(
 ) -> Centers:
     """Sorted, stable k-means centres for `k` clusters (lowered to the distinct point count).
 
-    The input is hash-partitioned on `id_col` and sorted first, so a seed
-    gives the same fit however the input arrived.
+    The input is hash-partitioned on `id_col` into the session's shuffle
+    partition count and sorted first, so a seed gives the same fit however
+    the input arrived.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -104,7 +105,8 @@ def kmeans_centers(
         return [tuple(float(row[f]) for f in features)]
     data = points
     if id_col is not None:
-        data = points.repartition(max(points.rdd.getNumPartitions(), 1), id_col).sortWithinPartitions(id_col)
+        parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        data = points.repartition(parts, id_col).sortWithinPartitions(id_col)
     vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(data)
     model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="_features", tol=1e-9).fit(vec)
     centers: Centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
