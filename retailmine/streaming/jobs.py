@@ -101,7 +101,9 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> tupl
     """Ingest everything available; returns the (clean, quarantine) tables."""
     _run(start_ingest(spark, source_dir, out_dir, **kw))
     out = out_dir.rstrip("/")
-    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean").drop("batch")
+    quarantine = spark.read.parquet(f"{out}/quarantine").drop("batch")
+    return clean, quarantine
 
 
 # Running RFM ---------------------------------------------------------------

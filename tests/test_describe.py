@@ -45,7 +45,7 @@ def test_boxplot_delivery_demo(spark):
 def test_histogram_floors_negative_values(spark):
     df = spark.createDataFrame([(-7,), (-1,), (0,), (10,)], "v long")
     rows = describe.histogram_table(df, "v", 5).collect()
-    assert [(r.bin_low, r.count) for r in rows] == [(-10, 1), (-5, 1), (0, 1), (5, 0), (10, 1)]
+    assert [(r.bin_low, r["count"]) for r in rows] == [(-10, 1), (-5, 1), (0, 1), (5, 0), (10, 1)]
     assert rows[0].label == "-10–-6" and rows[-1].cumulative == 4
 
 
