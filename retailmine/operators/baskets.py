@@ -80,8 +80,10 @@ def basket_matrix(
 
     One column per distinct item, in code-point order. The vocabulary is
     counted first and the call fails beyond `max_items` columns: the sparse
-    `basket_items` form is what scales. The pivot runs on item positions,
-    so any item text can name a column.
+    `basket_items` form is what scales. Each invoice's item positions are
+    gathered once and every column is a membership test on that set, so no
+    per-column aggregation buffer is needed and any item text can name a
+    column.
     """
     vocab_df = quantities.select(item).distinct()
     vocab = [r[0] for r in vocab_df.limit(max_items + 1).collect()]
@@ -89,11 +91,13 @@ def basket_matrix(
         raise ValueError(f"more than {max_items} distinct items: use basket_items instead")
     vocab.sort(key=lambda s: s.encode("utf-8"))
     position = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))])
-    indexed = quantities.select(invoice, position[F.col(item)].alias("_pos"), quantity)
-    wide = indexed.groupBy(invoice).pivot("_pos", list(range(len(vocab)))).agg(F.sum(quantity))
+    summed = quantities.groupBy(invoice, item).agg(F.sum(quantity).alias("_q"))
+    present = summed.groupBy(invoice).agg(
+        F.collect_set(F.when(F.col("_q") > 0, position[F.col(item)])).alias("_pos")
+    )
     names = matrix_column_names(vocab)
-    return wide.select(
-        invoice, *[(F.coalesce(F.col(str(i)), F.lit(0)) > 0).alias(names[i]) for i in range(len(vocab))]
+    return present.select(
+        invoice, *[F.array_contains("_pos", F.lit(i)).alias(names[i]) for i in range(len(vocab))]
     )
 
 

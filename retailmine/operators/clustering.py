@@ -78,6 +78,21 @@ def lloyd_refine(
     return current, max_rounds
 
 
+def prepare_points(points: DataFrame, features: Sequence[str], id_col: str | None) -> DataFrame:
+    """Feature vectors laid out deterministically: hash-partitioned on `id_col`, sorted.
+
+    The partition count is the session's shuffle setting, so a seed gives
+    the same fit however the input arrived.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    data = points
+    if id_col is not None:
+        parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        data = points.repartition(parts, id_col).sortWithinPartitions(id_col)
+    return VectorAssembler(inputCols=list(features), outputCol="_features").transform(data)
+
+
 def kmeans_centers(
     points: DataFrame,
     features: Sequence[str],
@@ -85,30 +100,28 @@ def kmeans_centers(
     seed: int = 42,
     max_iter: int = 300,
     id_col: str | None = None,
+    prepared: DataFrame | None = None,
+    n_distinct: int | None = None,
 ) -> Centers:
     """Sorted, stable k-means centres for `k` clusters (lowered to the distinct point count).
 
-    The input is hash-partitioned on `id_col` into the session's shuffle
-    partition count and sorted first, so a seed gives the same fit however
-    the input arrived.
+    MLlib's k-means (k-means|| start, seed `seed`, at most `max_iter` Lloyd
+    steps) runs on `prepare_points` output, then `lloyd_refine` makes the
+    partition stable.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
 
     if k <= 0:
         raise ValueError("k must be positive")
-    k_eff = min(k, distinct_point_count(points, features, k))
+    distinct = n_distinct if n_distinct is not None else distinct_point_count(points, features, k)
+    k_eff = min(k, distinct)
     if k_eff == 0:
         raise ValueError("no point to cluster")
     if k_eff == 1:
         row = points.agg(*[F.avg(f).alias(f) for f in features]).first()
         return [tuple(float(row[f]) for f in features)]
-    data = points
-    if id_col is not None:
-        parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        data = points.repartition(parts, id_col).sortWithinPartitions(id_col)
-    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(data)
-    model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="_features", tol=1e-9).fit(vec)
+    vec = prepared if prepared is not None else prepare_points(points, features, id_col)
+    model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="_features").fit(vec)
     centers: Centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     while len(centers) < k_eff:
         centers.append(centers[-1])
@@ -116,15 +129,59 @@ def kmeans_centers(
     return sorted(refined)
 
 
+def kmeans_sweep(
+    points: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int],
+    seed: int = 42,
+    max_iter: int = 300,
+    id_col: str | None = None,
+    parallel: int = 4,
+) -> dict[int, Centers]:
+    """Stable centres for several k, fitted concurrently over one prepared input.
+
+    Each fit is its own distributed job; running them from a few driver
+    threads lets their small per-step jobs share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not ks:
+        return {}
+    prepared = prepare_points(points, features, id_col).persist()
+    distinct = distinct_point_count(points, features, max(ks))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
+            fits = {
+                k: pool.submit(kmeans_centers, points, features, k, seed, max_iter, id_col, prepared, distinct)
+                for k in ks
+            }
+            return {k: f.result() for k, f in fits.items()}
+    finally:
+        prepared.unpersist()
+
+
 def assign_clusters(points: DataFrame, features: Sequence[str], centers: Centers, out: str = "cluster") -> DataFrame:
     """Adds the index of the nearest centre."""
     return points.withColumn(out, nearest_center(features, centers))
 
 
+def _nearest_sq_dist(features: Sequence[str], centers: Centers) -> Column:
+    return F.least(*[_sq_dist(features, c) for c in centers]) if len(centers) > 1 else _sq_dist(features, centers[0])
+
+
 def inertia(points: DataFrame, features: Sequence[str], centers: Centers) -> float:
     """Within-cluster sum of squared distances to the nearest centre."""
-    d = F.least(*[_sq_dist(features, c) for c in centers]) if len(centers) > 1 else _sq_dist(features, centers[0])
-    return float(points.agg(F.sum(d)).first()[0] or 0.0)
+    return inertias(points, features, {0: centers})[0]
+
+
+def inertias(points: DataFrame, features: Sequence[str], centers_by_k: dict[int, Centers]) -> dict[int, float]:
+    """Within-cluster sums of squares of several clusterings in one aggregation."""
+    if not centers_by_k:
+        return {}
+    row = points.agg(
+        *[F.sum(_nearest_sq_dist(features, c)).alias(f"w{k}") for k, c in centers_by_k.items()]
+    ).first()
+    return {k: float(row[f"w{k}"] or 0.0) for k in centers_by_k}
 
 
 def cluster_profile(assigned: DataFrame, measures: Sequence[str], cluster: str = "cluster") -> DataFrame:
