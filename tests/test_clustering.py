@@ -78,6 +78,15 @@ def test_exact_silhouette_matches_brute_force(spark):
     assert tiled.agg({"s": "avg"}).first()[0] == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
 
 
+def test_tiles_left_empty_by_hashing(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(30, 2))
+    labels = rng.integers(0, 2, 30)
+    df = spark.createDataFrame([(i, int(labels[i]), *map(float, x[i])) for i in range(30)], "id long, band long, a double, b double")
+    tiled = silhouette.silhouette_scores(df, ["a", "b"], "band", "id", tile_rows=2)
+    assert tiled.agg({"s": "avg"}).first()[0] == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
+
+
 def test_estimated_silhouette_is_repeatable_and_close(spark):
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.normal(0, 1, (400, 2)), rng.normal(3, 1, (400, 2))])

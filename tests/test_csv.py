@@ -27,3 +27,14 @@ def test_infer_types(spark):
     df = spark.createDataFrame([("1", "1.5", "2024-01-01 10:00:00", "a"), (" 2", None, "2024-01-02", "3")], "i string, f string, t string, s string")
     typed = csv.infer_types(df)
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "double", "timestamp_ntz", "string"]
+
+
+def test_generator_is_seeded_and_in_range(spark):
+    from retailmine.sources.synthetic import HEALTH_SURVEY_RANGES, uniform_integers
+
+    a = uniform_integers(spark, 100).collect()
+    b = uniform_integers(spark, 100).repartition(3).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    for r in a:
+        for name, (lo, hi) in HEALTH_SURVEY_RANGES.items():
+            assert lo <= r[name] < hi
