@@ -5,19 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as `<tables_dir>/<name>.parquet`.
 
     Parquet keeps the scan columnar: Catalyst prunes unused columns and pushes
-    filters into the reader. A table stored as a single unsplittable chunk
-    (one file with one row group) arrives as one split, which would leave all
-    per-row work before the first shuffle to one task; with `spread`, such a
-    scan is redistributed round-robin over the cluster's cores. Tables that
-    arrive in at least that many splits are returned as read.
+    filters into the reader, and the scan is split by file and row group.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
