@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -102,14 +103,16 @@ def frequent_itemsets(
         candidates = current.join(ext, [*groups, basket_col]).where(F.col("next") > F.col("last"))
         candidates = candidates.select(
             *groups, basket_col, F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         counted = candidates.groupBy(*groups, "items").agg(F.count("*").alias("n_baskets"))
         level = with_threshold(counted)
         level = level.where(F.col("n_baskets") >= F.col("needed")).select(
             *groups, "items", "n_baskets", "n_total"
         ).checkpoint()
         found.append(level)
+        # The memberships carried to the next level; checkpointed to cut the lineage of the loop.
         current = candidates.join(level.select(*groups, "items"), [*groups, "items"], "left_semi").checkpoint()
+        candidates.unpersist()
 
     result = found[0]
     for part in found[1:]:

@@ -75,9 +75,13 @@ def rfm_from_activity(activity: DataFrame, reference: dt.datetime, keys: tuple[s
     )
 
 
-def rfm_table(clean: DataFrame) -> DataFrame:
-    """Recency (days), frequency (distinct invoices) and monetary (sum) per customer."""
-    activity = customer_activity(clean)
+def rfm_table(clean: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """Recency (days), frequency (distinct invoices) and monetary (sum) per customer.
+
+    Pass an already computed (and persisted) `activity` to avoid aggregating
+    the lines twice: once for the reference date, once for the rows.
+    """
+    activity = activity if activity is not None else customer_activity(clean)
     _, ref = reference_date(activity)
     return rfm_from_activity(activity, ref)
 

@@ -263,3 +263,29 @@ UNION ALL SELECT 'age', 'mode', mode FROM a
 UNION ALL SELECT 'age', 'variance', variance FROM a
 UNION ALL SELECT 'age', 'std_dev', std_dev FROM a
 """
+
+
+DESCRIBE_MODES = ("boxplot", "scatter", "hist", "all")
+
+
+def run_descriptive(spark: SparkSession, tables_dir: str, mode: str = "all") -> dict[str, DataFrame]:
+    """The descriptive job by mode: 'boxplot', 'scatter', 'hist' or 'all'.
+
+    Returns named tables: box-plot figures and outlier rows of delivery
+    times; advertising-versus-sales points; age statistics and frequency
+    table. A role whose column cannot be found is an error naming it.
+    """
+    if mode not in DESCRIBE_MODES:
+        raise ValueError(f"mode must be one of {', '.join(DESCRIBE_MODES)}")
+    out: dict[str, DataFrame] = {}
+    if mode in ("boxplot", "all"):
+        out["delivery_boxplot"] = delivery_boxplot_stats(spark, tables_dir)
+        out["delivery_outliers"] = delivery_outliers(spark, tables_dir)
+    if mode in ("scatter", "all"):
+        out["ad_sales_points"] = ad_sales_points(spark, tables_dir)
+    if mode in ("hist", "all"):
+        out["age_summary"] = age_summary_stats(spark, tables_dir)
+        out["age_frequency"] = age_frequency_table(spark, tables_dir)
+    if mode == "all":
+        out["statistics"] = describe_operations(spark, tables_dir)
+    return out

@@ -162,3 +162,30 @@ WITH cur AS ({CURRENT_MEMBERS_SQL}), r AS ({sales.RFM_TABLE_SQL})
 SELECT member_id, age, gender, income, recency, frequency, monetary
 FROM r JOIN cur ON r.customer_id = CAST(cur.member_id AS VARCHAR)
 """
+
+
+def run_feature_prep(spark: SparkSession, records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Whole feature preparation: writes the prepared members and the one-hot side output.
+
+    Returns (prepared members, one-hot gender flags in long form), read back
+    from `<out_dir>/prepared` and `<out_dir>/gender_one_hot`.
+    """
+    out = out_dir.rstrip("/")
+    current = members.latest_versions(records)
+    prepare_features(current).write.mode("overwrite").parquet(f"{out}/prepared")
+    features.one_hot_long(current, "member_id", "gender").write.mode("overwrite").parquet(f"{out}/gender_one_hot")
+    return spark.read.parquet(f"{out}/prepared"), spark.read.parquet(f"{out}/gender_one_hot")
+
+
+def upsert_members(spark: SparkSession, incoming: DataFrame, store_dir: str, version: int) -> DataFrame:
+    """Merge member records into the stored current-member table as version `version`.
+
+    The newer `updated_at` wins; merging records already merged changes
+    nothing. Versions are folders named by number, so rerunning a version
+    after a failure rewrites it from the version before.
+    """
+    from retailmine.streaming import store
+
+    root = f"{store_dir.rstrip('/')}/members"
+    previous = store.latest_before(spark, root, version, incoming.schema)
+    return store.write_batch(members.merge_versions(previous, incoming), root, version)

@@ -66,3 +66,18 @@ def reduce_health_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduction.pca_project(
         rows, HEALTH_FEATURES, means, sigmas, vectors, 2, keep=("respondent_id", HEALTH_LABEL)
     )
+
+
+def run_reduction(spark: SparkSession, tables_dir: str, k: int = 2) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Whole reduction job: (projected points, the k chosen features, explained variance ratios).
+
+    Selection and projection are independent: the components use all eight
+    features, not only the chosen ones.
+    """
+    rows, (means, sigmas, values, vectors) = _pca(spark, tables_dir)
+    scores = reduction.chi2_scores(rows, HEALTH_FEATURES, HEALTH_LABEL)
+    chosen = spark.createDataFrame(reduction.select_k_best(scores, k), "feature string, position int, score double")
+    trace = float(values.sum())
+    ratios = spark.createDataFrame([(c + 1, float(values[c]) / trace) for c in range(2)], "component int, ratio double")
+    points = reduction.pca_project(rows, HEALTH_FEATURES, means, sigmas, vectors, 2, keep=("respondent_id", HEALTH_LABEL))
+    return points, chosen, ratios

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmine.functions.parsing import customer_key, parse_number, parse_sale_time
+from retailmine.functions.parsing import country_key, customer_key, parse_number, parse_sale_time
 from retailmine.operators import cleaning, reports, rfm
 from retailmine.sources import csv
 from retailmine.sources.columns import require_rows
@@ -119,10 +120,16 @@ def rfm_reference_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_rfm_table(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
-    """Compute the RFM table, write it under `out_dir` and return it read back."""
-    table = rfm.rfm_table(clean)
+    """Compute the RFM table, write it under `out_dir` and return it read back.
+
+    The per-customer aggregate is kept between the two actions that use it
+    (the reference date and the written rows), so the lines are read once.
+    """
+    activity = rfm.customer_activity(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    table = rfm.rfm_table(clean, activity)
     path = f"{out_dir.rstrip('/')}/rfm"
     table.write.mode("overwrite").parquet(path)
+    activity.unpersist()
     stored = spark.read.parquet(path)
     require_rows(stored, "RFM table has no customer")
     return stored
@@ -134,8 +141,15 @@ def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RFM of each customer within each country they bought in."""
-    return rfm.rfm_by_country(clean_lines(spark, tables_dir))
+    """RFM of each customer within each country they bought in, written as a table."""
+    clean = clean_lines(spark, tables_dir).withColumn("country_key", country_key("country"))
+    keys = ("customer_id", "country_key")
+    activity = rfm.customer_activity(clean, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    _, ref = rfm.reference_date(activity)
+    path = f"{new_work_dir(spark, 'rfm-country')}/rfm_by_country"
+    rfm.rfm_from_activity(activity, ref, keys).write.mode("overwrite").parquet(path)
+    activity.unpersist()
+    return spark.read.parquet(path)
 
 
 def rfm_monthly_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
