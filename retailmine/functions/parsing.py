@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal numbers: optional sign, digits with an optional dot part, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a plain decimal number may hold: digits, sign, dot and exponent mark.
+NUMBER_CHARS = "0123456789+-.eE"
 
 # Sale dates: 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS'.
 SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
@@ -27,8 +27,11 @@ def parse_number(c: Column | str) -> Column:
     Comma decimals, words, empty text and non-finite results give NULL.
     """
     text = F.trim(_col(c))
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = text.try_cast("double")
+    # The cast alone would also accept 'NaN', 'Infinity', '1d' or hex floats;
+    # allowing only these characters leaves exactly sign, digits, dot and exponent.
+    plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
+    return F.when(plain & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_sale_time(c: Column | str) -> Column:
