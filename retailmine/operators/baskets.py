@@ -69,6 +69,25 @@ def matrix_column_names(items: Sequence[str]) -> list[str]:
     return names
 
 
+def _matrix_rows(invoice: str, names: Sequence[str]):
+    width = len(names)
+
+    def fill(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            cells = np.zeros((len(pdf), width), dtype=bool)
+            for row, positions in enumerate(pdf["_pos"]):
+                if positions is not None and len(positions):
+                    cells[row, np.asarray(positions, dtype=np.int64)] = True
+            out = pd.DataFrame(cells, columns=list(names))
+            out.insert(0, invoice, pdf[invoice].to_numpy())
+            yield out
+
+    return fill
+
+
 def basket_matrix(
     quantities: DataFrame,
     invoice: str = "invoice_no",
@@ -80,11 +99,13 @@ def basket_matrix(
 
     One column per distinct item, in code-point order. The vocabulary is
     counted first and the call fails beyond `max_items` columns: the sparse
-    `basket_items` form is what scales. Each invoice's item positions are
-    gathered once and every column is a membership test on that set, so no
-    per-column aggregation buffer is needed and any item text can name a
-    column.
+    `basket_items` form is what scales. Spark gathers each invoice's item
+    positions; an Arrow-batched pandas function then fills a NumPy boolean
+    block per batch, which is far cheaper than thousands of column
+    expressions per row.
     """
+    from pyspark.sql.types import BooleanType, StructField, StructType
+
     vocab_df = quantities.select(item).distinct()
     vocab = [r[0] for r in vocab_df.limit(max_items + 1).collect()]
     if len(vocab) > max_items:
@@ -96,9 +117,10 @@ def basket_matrix(
         F.collect_set(F.when(F.col("_q") > 0, position[F.col(item)])).alias("_pos")
     )
     names = matrix_column_names(vocab)
-    return present.select(
-        invoice, *[F.array_contains("_pos", F.lit(i)).alias(names[i]) for i in range(len(vocab))]
+    schema = StructType(
+        [quantities.schema[invoice]] + [StructField(n, BooleanType(), False) for n in names]
     )
+    return present.mapInPandas(_matrix_rows(invoice, names), schema)
 
 
 def item_pairs(baskets: DataFrame, items_col: str = "items") -> DataFrame:
@@ -154,11 +176,11 @@ def approx_frequent_items(
     exactly in a distributed aggregation. Items below the lowered floor are
     never reported, and the reported support of each candidate is exact.
     """
-    n_baskets = baskets.count()
+    sizes = baskets.agg(F.count("*").alias("n"), F.sum(F.size(items_col)).alias("rows")).first()
+    n_baskets, n_rows = int(sizes["n"]), int(sizes["rows"] or 0)
     if n_baskets == 0:
         return baskets.sparkSession.createDataFrame([], "item string, support_estimate double")
     members = baskets.select(F.explode(items_col).alias("item"))
-    n_rows = members.count()
     floor = max(min_support - slack, 0.0)
     # Support in exploded rows that matches `floor` of the baskets.
     row_support = max(min(floor * n_baskets / max(n_rows, 1), 1.0), 1e-4)

@@ -126,7 +126,7 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items in at least about 1% of baskets, found in bounded memory."""
-    return bk.approx_frequent_items(baskets(spark, tables_dir))
+    return bk.approx_frequent_items(baskets(spark, tables_dir).checkpoint())
 
 
 # DuckDB statements of what the basket queries return, over the raw tables.
