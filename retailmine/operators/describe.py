@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retailmine.functions.numeric import round_half_even
+from retailmine.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -37,19 +38,27 @@ def mode_of(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataF
 
 
 def summary_stats(long: DataFrame, keys: Sequence[str] = ("measure",), value: str = "value") -> DataFrame:
-    """n, n_null, mean, exact median, mode, sample variance and sigma, min and max per key."""
+    """n, n_null, mean, exact median, mode, sample variance and sigma, min and max per key.
+
+    All but the median are partial aggregates; the median comes from the
+    bounded-memory exact selection in `quantiles`.
+    """
     v = F.col(value)
     stats = long.groupBy(*keys).agg(
         F.count(v).alias("n"),
         F.count(F.when(v.isNull(), 1)).alias("n_null"),
         F.avg(v).alias("mean"),
-        F.median(v).alias("median"),
         F.var_samp(v).alias("variance"),
         F.stddev_samp(v).alias("std_dev"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
-    return stats.join(mode_of(long, keys, value), list(keys), "left")
+    medians = exact_quantiles(long, keys, [0.5], value).select(*keys, F.col("q0").alias("median"))
+    return (
+        stats.join(medians, list(keys), "left")
+        .join(mode_of(long, keys, value), list(keys), "left")
+        .select(*keys, "n", "n_null", "mean", "median", "variance", "std_dev", "min", "max", "mode")
+    )
 
 
 def _quartile_columns(q: Column) -> list[Column]:
@@ -61,12 +70,17 @@ def quartiles(
 ) -> DataFrame:
     """q1, median and q3 per key: exact (linear interpolation at p*(n-1)) or approximate.
 
-    The approximate form keeps a bounded sketch per key (rank error at most
-    n / APPROX_ACCURACY) and reports values present in the data.
+    Both keep memory bounded per key. The exact form narrows value intervals
+    by distributed histograms (`quantiles.exact_quantiles`); the approximate
+    form keeps a sketch per key (rank error at most n / APPROX_ACCURACY) and
+    reports values present in the data, in one aggregation.
     """
     v = F.col(value)
+    if not approx:
+        exact = exact_quantiles(long, keys, QUARTILES, value)
+        return exact.select(*keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     probs = F.array(*[F.lit(p) for p in QUARTILES])
-    q = F.percentile_approx(v, probs, APPROX_ACCURACY) if approx else F.percentile(v, probs)
+    q = F.percentile_approx(v, probs, APPROX_ACCURACY)
     return (
         long.where(v.isNotNull())
         .groupBy(*keys)
