@@ -81,3 +81,29 @@ def run_reduction(spark: SparkSession, tables_dir: str, k: int = 2) -> tuple[Dat
     ratios = spark.createDataFrame([(c + 1, float(values[c]) / trace) for c in range(2)], "component int, ratio double")
     points = reduction.pca_project(rows, HEALTH_FEATURES, means, sigmas, vectors, 2, keep=("respondent_id", HEALTH_LABEL))
     return points, chosen, ratios
+
+
+# DuckDB statement of the k-best choice (k = 2) by chi-squared score, over the raw tables.
+_COMPLETE_SURVEY_SQL = (
+    "SELECT * FROM health_survey WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in (HEALTH_LABEL, *HEALTH_FEATURES))
+)
+_POSITIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {i + 1} AS position" for i, f in enumerate(HEALTH_FEATURES)
+)
+CHI2_SCORE_SQL = f"""
+WITH h AS ({_COMPLETE_SURVEY_SQL}),
+long AS (SELECT feature, {HEALTH_LABEL} AS label, CAST(v AS DOUBLE) AS v FROM h
+         UNPIVOT (v FOR feature IN ({', '.join(HEALTH_FEATURES)}))),
+cls AS (SELECT feature, label, count(*) AS nc, sum(v) AS o FROM long GROUP BY feature, label),
+tot AS (SELECT feature, sum(nc) AS n, sum(o) AS t FROM cls GROUP BY feature)
+SELECT p.feature, CAST(p.position AS INTEGER) AS position,
+       CASE WHEN any_value(tot.t) = 0 THEN NULL
+            ELSE sum((cls.o - cls.nc / tot.n * tot.t) ^ 2 / (cls.nc / tot.n * tot.t)) END AS score
+FROM cls JOIN tot USING (feature) JOIN ({_POSITIONS_SQL}) p USING (feature)
+GROUP BY p.feature, p.position
+"""
+SELECT_K_BEST_SQL = f"""
+SELECT feature, position, score FROM ({CHI2_SCORE_SQL})
+QUALIFY row_number() OVER (ORDER BY score DESC NULLS LAST, position DESC) <= 2
+"""

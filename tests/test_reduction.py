@@ -59,3 +59,12 @@ def test_pca_matches_numpy(spark):
     for c in range(2):
         assert abs(abs(vectors[:, c] @ v[:, ::-1][:, c]) - 1) < 1e-9
         assert vectors[np.argmax(np.abs(vectors[:, c])), c] > 0
+
+
+def test_chi2_scores_match_sql(spark, small_tables):
+    from retailmine.plans import reduction as job
+    from tests.helpers import duck, rows_of
+
+    got = rows_of([(r.feature, r.position, r.score) for r in job.chi2_scores(spark, small_tables).collect()])
+    want = rows_of(duck(small_tables).execute(job.CHI2_SCORE_SQL).fetchall())
+    assert got == want
