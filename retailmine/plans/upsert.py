@@ -1,69 +1,140 @@
 """Incremental RFM: merge newly arrived sales lines into a stored RFM table.
 
-The store keeps, per customer, the last purchase, money spent and invoice
-count, plus every (customer, invoice) pair already counted, so an invoice
-whose lines arrive on several days counts once. Lines are applied by the
-calendar day they arrived (`ingested_at`), in day order; each run applies
-the days after the last one applied and records them. A run that stops
-before committing leaves the store as it was, so the next run resumes at
-the first day not yet applied, and applying an applied day again changes
-nothing.
-
-Merging is associative (maxima and sums by key), so a run that catches up
-on several pending days leaves the same table as one run per day.
+Lines are applied in daily batches by the calendar day they arrived
+(`ingested_at`), in day order. The store is a log of per-day batches,
+partitioned by arrival month so a long catch-up writes few files:
+
+* `deltas`: per (arrival_day D, customer), the latest purchase, money and
+  number of invoices first seen on day D;
+* `invoices`: the (customer, invoice) pairs with the day first seen, so an
+  invoice whose lines arrive on several days counts once.
+
+The stored RFM table as of day D is the per-customer aggregate of the
+deltas up to D (maxima and sums), with recency against one day after the
+latest purchase. One run computes the batches of every pending day in a
+single Spark job and appends them: a run that stops before its commit
+leaves the store as it was, the next run resumes at the first day not yet
+applied, and days already applied are never applied again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from retailmine.operators import cleaning
+from retailmine.operators.rfm import MONEY
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
 from retailmine.streaming import jobs, store
 
-
-_STATE_SCHEMA = "customer_id string, last_purchase timestamp_ntz, monetary decimal(38,10), frequency bigint"
-
-
-def _arrival_day() -> F.Column:
-    return F.date_format("ingested_at", "yyyyMMdd").cast("int")
-
-
-def applied_through(spark: SparkSession, store_dir: str) -> int | None:
-    """The last arrival day (yyyymmdd) merged into the store, if any."""
-    done = store.committed_batches(spark, f"{store_dir.rstrip('/')}/customers")
-    return done[-1] if done else None
-
-
-def stored_rfm(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored RFM table as of the last applied day."""
-    schema = StructType.fromDDL(_STATE_SCHEMA)
-    state = store.latest(spark, f"{store_dir.rstrip('/')}/customers", schema)
+DELTA_SCHEMA = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("last_purchase", TimestampNTZType()),
+        StructField("monetary", DecimalType(38, 10)),
+        StructField("frequency", LongType()),
+        StructField("arrival_day", IntegerType()),
+        StructField("arrival_month", IntegerType()),
+    ]
+)
+PAIR_SCHEMA = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("invoice_no", StringType()),
+        StructField("arrival_day", IntegerType()),
+        StructField("arrival_month", IntegerType()),
+    ]
+)
+
+
+def _arrival_day(col: str = "ingested_at") -> F.Column:
+    return F.date_format(col, "yyyyMMdd").cast("int")
+
+
+def applied_days(spark: SparkSession, store_dir: str) -> list[int]:
+    """Arrival days (yyyymmdd) already merged into the store, in order."""
+    deltas = _read(spark, f"{store_dir.rstrip('/')}/deltas", DELTA_SCHEMA, None)
+    return sorted(r[0] for r in deltas.select("arrival_day").distinct().collect())
+
+
+def _last_applied(spark: SparkSession, store_dir: str) -> int | None:
+    deltas = _read(spark, f"{store_dir.rstrip('/')}/deltas", DELTA_SCHEMA, None)
+    return deltas.agg(F.max("arrival_day")).first()[0]
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, through: int | None) -> DataFrame:
+    hadoop_path, fs = store._fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
+    if through is None:
+        return df
+    # The month condition lets Spark skip later month folders; the day condition is exact.
+    return df.where((F.col("arrival_month") <= F.lit(through // 100)) & (F.col("arrival_day") <= F.lit(through)))
+
+
+def stored_rfm(spark: SparkSession, store_dir: str, through_day: int | None = None) -> DataFrame:
+    """The stored RFM table as it stood after day `through_day` (default: the last applied)."""
+    deltas = _read(spark, f"{store_dir.rstrip('/')}/deltas", DELTA_SCHEMA, through_day)
+    state = deltas.groupBy("customer_id").agg(*jobs.rfm_merge())
     return jobs.rfm_from_state(state)
 
 
 def upsert_rfm(spark: SparkSession, lines: DataFrame, store_dir: str, max_days: int | None = None) -> DataFrame:
-    """Merge the pending arrival days of `lines` into the store; returns the stored RFM table.
+    """Apply the pending arrival days of `lines` in day order; returns the stored RFM table.
 
     `max_days` limits how many pending days one run applies (one for a
     strictly daily schedule).
     """
     root = store_dir.rstrip("/")
-    last = applied_through(spark, root)
+    last = _last_applied(spark, root)
     day = _arrival_day()
-    days = sorted(r[0] for r in lines.select(day.alias("d")).distinct().collect() if r[0] is not None)
-    pending = [d for d in days if last is None or d > last]
+    pending = lines if last is None else lines.where(day > F.lit(last))
     if max_days is not None:
-        pending = pending[:max_days]
-    if pending:
-        upto = pending[-1]
-        batch = lines.where((day >= F.lit(pending[0])) & (day <= F.lit(upto)))
-        clean = cleaning.clean_sales_lines(batch)
-        delta = jobs.rfm_delta(spark, clean, f"{root}/invoices", upto)
-        store.merge_state(spark, f"{root}/customers", upto, delta, ["customer_id"], jobs.rfm_merge())
+        days = sorted(r[0] for r in pending.select(day.alias("d")).distinct().collect() if r[0] is not None)
+        if not days:
+            return stored_rfm(spark, root)
+        pending = pending.where(day <= F.lit(days[: max_days][-1]))
+
+    clean = cleaning.clean_sales_lines(pending).withColumn("arrival_day", _arrival_day())
+    per_day = clean.groupBy("customer_id", "invoice_no", "arrival_day").agg(
+        F.max("invoice_date").alias("last_purchase"),
+        F.sum(F.col("total_price").cast(MONEY)).alias("monetary"),
+    )
+    # An invoice counts on the first day any of its lines arrived, unless an applied day saw it.
+    first = per_day.groupBy("customer_id", "invoice_no").agg(F.min("arrival_day").alias("arrival_day"))
+    seen = _read(spark, f"{root}/invoices", PAIR_SCHEMA, None).select("customer_id", "invoice_no")
+    fresh = first.join(seen, ["customer_id", "invoice_no"], "left_anti")
+    new_counts = fresh.groupBy("customer_id", "arrival_day").agg(F.count("*").alias("frequency"))
+    deltas = (
+        per_day.groupBy("customer_id", "arrival_day")
+        .agg(F.max("last_purchase").alias("last_purchase"), F.sum("monetary").cast(MONEY).alias("monetary"))
+        .join(new_counts, ["customer_id", "arrival_day"], "left")
+        .select(
+            "customer_id", "last_purchase", "monetary",
+            F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), "arrival_day",
+        )
+    )
+    month = (F.col("arrival_day") / 100).cast("int").alias("arrival_month")
+    for frame, name in ((fresh, "invoices"), (deltas, "deltas")):
+        # One writer per month: a catch-up over many days writes a file per month, not per task and day.
+        (
+            frame.select("*", month)
+            .repartition("arrival_month")
+            .write.mode("append")
+            .partitionBy("arrival_month")
+            .parquet(f"{root}/{name}")
+        )
     return stored_rfm(spark, root)
 
 
@@ -71,4 +142,3 @@ def upsert_rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM kept current by merging each arrival day's lines into a stored table."""
     lines = read_table(spark, tables_dir, "invoice_lines")
     return upsert_rfm(spark, lines, new_work_dir(spark, "rfm-store"))
-

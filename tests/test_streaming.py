@@ -123,3 +123,13 @@ def test_upsert_day_by_day_equals_full_table(spark):
         assert as_set(got) == as_set(want)
     before = as_set(upsert.stored_rfm(spark, root))
     assert as_set(upsert.upsert_rfm(spark, lines, root)) == before
+
+
+def test_upsert_catch_up_keeps_every_daily_table(spark):
+    root = tempfile.mkdtemp(prefix="upsert-log-")
+    lines = spark.createDataFrame(FIRST + SECOND, jobs.LINE_SCHEMA)
+    upsert.upsert_rfm(spark, lines, root)
+    for day in sorted({r[-1].date() for r in FIRST + SECOND}):
+        arrived = lines.where(F.to_date("ingested_at") <= F.lit(day))
+        got = upsert.stored_rfm(spark, root, int(day.strftime("%Y%m%d")))
+        assert as_set(got) == as_set(rfm.rfm_table(cleaning.clean_sales_lines(arrived)))
