@@ -35,3 +35,12 @@ def scaled_minmax(c: Column | str, lo: float | None, hi: float | None) -> Column
     if hi == lo:
         return F.when(col.isNotNull(), F.lit(0.0))
     return (col - F.lit(lo)) / F.lit(hi - lo)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, independent of any time zone.
+
+    Built from text: a Python datetime literal would first be read in the
+    driver's local time zone and then shifted into the session's.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retailmine.functions.numeric import ntz_literal
 from retailmine.functions.parsing import country_key
 
 MONEY = "decimal(38,10)"
@@ -66,7 +67,7 @@ def recency_days(last: Column, reference: Column) -> Column:
 
 def rfm_from_activity(activity: DataFrame, reference: dt.datetime, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """RFM rows from customer activity; customers with negative monetary are left out."""
-    ref = F.lit(reference).cast("timestamp_ntz")
+    ref = ntz_literal(reference)
     return activity.where(F.col("monetary") >= 0).select(
         *keys,
         recency_days(F.col("last_purchase"), ref).cast("bigint").alias("recency"),

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from retailmine.functions.numeric import ntz_literal
 from retailmine.functions.parsing import country_key
 from retailmine.operators import cleaning
 from retailmine.operators.rfm import MONEY, recency_days
@@ -140,7 +141,7 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
     row = state.agg(F.max("last_purchase")).first()
     if row is None or row[0] is None:
         return state.sparkSession.createDataFrame([], "customer_id string, recency bigint, frequency bigint, monetary double")
-    reference = F.lit(row[0]).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    reference = ntz_literal(row[0]) + F.expr("INTERVAL 1 DAY")
     return state.where(F.col("monetary") >= 0).select(
         "customer_id",
         recency_days(F.col("last_purchase"), reference).cast("bigint").alias("recency"),
