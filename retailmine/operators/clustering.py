@@ -10,6 +10,7 @@ columns, which makes the numbering independent of initialisation order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -78,18 +79,31 @@ def lloyd_refine(
     return current, max_rounds
 
 
-def prepare_points(points: DataFrame, features: Sequence[str], id_col: str | None) -> DataFrame:
+# Points per partition of a k-means input; the partition count follows the data, not the cluster.
+POINTS_PER_PARTITION = 100_000
+
+
+def fit_partitions(spark, n_points: int) -> int:
+    """Partitions for `n_points` points: one per POINTS_PER_PARTITION, at most the shuffle setting."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, math.ceil(n_points / POINTS_PER_PARTITION)))
+
+
+def prepare_points(
+    points: DataFrame, features: Sequence[str], id_col: str | None, n_points: int | None = None
+) -> DataFrame:
     """Feature vectors laid out deterministically: hash-partitioned on `id_col`, sorted.
 
-    The partition count is the session's shuffle setting, so a seed gives
-    the same fit however the input arrived.
+    The partition count depends only on the number of points, so a seed
+    gives the same fit however the input arrived, and small inputs are not
+    spread over many near-empty tasks.
     """
     from pyspark.ml.feature import VectorAssembler
 
     data = points
     if id_col is not None:
-        parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        data = points.repartition(parts, id_col).sortWithinPartitions(id_col)
+        n = n_points if n_points is not None else points.count()
+        data = points.repartition(fit_partitions(points.sparkSession, n), id_col).sortWithinPartitions(id_col)
     return VectorAssembler(inputCols=list(features), outputCol="_features").transform(data)
 
 
@@ -147,7 +161,7 @@ def kmeans_sweep(
 
     if not ks:
         return {}
-    prepared = prepare_points(points, features, id_col).persist()
+    prepared = prepare_points(points, features, id_col, points.count()).persist()
     distinct = distinct_point_count(points, features, max(ks))
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(ks)))) as pool:
