@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
 
+import pytest
+
 from retailmine.operators import itemsets
 from retailmine.plans import market_basket
 
 
 def python_frequent(baskets: list[frozenset], min_support: float, min_count: int = 2) -> dict[tuple, int]:
-    """Level-wise counting by set containment (an independent, plain-Python miner)."""
+    """Level-wise counting with per-item basket-id sets (an independent, plain-Python miner)."""
     n = len(baskets)
     share = Fraction(str(min_support))
     need = max(-(-(share.numerator * n) // share.denominator), min_count)
-    counts: dict[tuple, int] = {}
-    for b in baskets:
+    holders: dict[str, set[int]] = {}
+    for i, b in enumerate(baskets):
         for item in b:
-            counts[(item,)] = counts.get((item,), 0) + 1
-    level = {k: v for k, v in counts.items() if v >= need}
+            holders.setdefault(item, set()).add(i)
+    level = {(item,): len(ids) for item, ids in holders.items() if len(ids) >= need}
     found = dict(level)
     items = sorted({i for k in level for i in k}, key=lambda s: s.encode())
     while level:
@@ -28,14 +31,15 @@ def python_frequent(baskets: list[frozenset], min_support: float, min_count: int
                     cand = k + (i,)
                     if all(cand[:j] + cand[j + 1:] in level for j in range(len(cand))):
                         candidates.add(cand)
-        counted = {c: sum(1 for b in baskets if b.issuperset(c)) for c in candidates}
+        counted = {c: len(set.intersection(*(holders[i] for i in c))) for c in candidates}
         level = {c: v for c, v in counted.items() if v >= need}
         found.update(level)
     return found
 
 
-def test_frequent_itemsets_and_rules_on_real_baskets(spark, small_tables):
-    basket_df = market_basket.baskets(spark, small_tables)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_frequent_itemsets_and_rules_on_real_baskets(spark, data_root, folder):
+    basket_df = market_basket.baskets(spark, os.path.join(data_root, folder))
     rows = basket_df.collect()
     baskets = [frozenset(r["items"]) for r in rows]
     want = python_frequent(baskets, 0.002)
