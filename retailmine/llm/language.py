@@ -27,7 +27,11 @@ SIDE_BY_SIDE = 1024
 
 @dataclass
 class ByteTagger:
-    """Weights of both directions: inputs (2 x 256 x 3H), recurrent (2 x H x 3H), output (2 x H x L) and bias."""
+    """Weights of both directions: inputs (2 x 3H x 256), recurrent (2 x 3H x H), output (2 x L x H) and bias (L x 1).
+
+    The 3H rows are the keep gate, the reset gate and the new state. Arrays over a batch have
+    the segments on their last axis, so each gate is one contiguous block.
+    """
 
     languages: list[str]
     inputs: np.ndarray
@@ -38,62 +42,81 @@ class ByteTagger:
     @classmethod
     def random(cls, languages: list[str], seed: int = 7) -> ByteTagger:
         draw, h, n = np.random.default_rng(seed), HIDDEN, len(languages)
-        shapes = (2, 256, 3 * h), (2, h, 3 * h), (2, h, n)
-        return cls(languages, *[draw.normal(0, 0.3, s).astype("float32") for s in shapes], np.zeros(n, "float32"))
+        shapes = (2, 3 * h, 256), (2, 3 * h, h), (2, n, h)
+        return cls(languages, *[draw.normal(0, 0.3, s).astype("float32") for s in shapes], np.zeros((n, 1), "float32"))
 
     @property
     def weights(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.output, self.bias]
 
     def states(self, data: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States (step, direction, segment, H) for bytes (segment, step); direction 1 reads from the end."""
-        h = HIDDEN
-        table = self.inputs.reshape(512, 3 * h)
-        rows = np.stack([data, data[:, ::-1].astype("int16") + 256]).astype("int16").transpose(2, 0, 1).copy()
-        state = np.zeros((2, len(data), h), "float32")
+        """States (step, direction, H, segment) for bytes (segment, step); direction 1 reads from the end.
+
+        `trace` gets what backpropagation needs of each step.
+        """
+        h, half = HIDDEN, np.float32(0.5)
+        rows = np.stack([data.T, data.T[::-1]], axis=1).astype("intp")
+        state = np.zeros((2, h, len(data)), "float32")
         states = np.empty((len(rows), *state.shape), "float32")
+        own = np.empty((2, 3 * h, len(data)), "float32")
         for step, row in enumerate(rows):
-            own, past = table.take(row, axis=0), state @ self.recurrent
-            gates = np.tanh((own[..., : 2 * h] + past[..., : 2 * h]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
-            keep, reset = gates[..., :h], gates[..., h:]
-            new = np.tanh(own[..., 2 * h :] + reset * past[..., 2 * h :])
+            for direction in (0, 1):
+                np.take(self.inputs[direction], row[direction], axis=1, out=own[direction], mode="clip")
+            past = self.recurrent @ state
+            gates = own[:, : 2 * h] + past[:, : 2 * h]
+            gates *= half
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            keep, reset = gates[:, :h], gates[:, h:]
+            new = reset * past[:, 2 * h :]
+            new += own[:, 2 * h :]
+            np.tanh(new, out=new)
             if trace is not None:
-                trace.append((row, state, keep, reset, new, past[..., 2 * h :]))
-            state = new + keep * (state - new)
+                trace.append((row, state, keep, reset, new, past[:, 2 * h :]))
+            state = state - new
+            state *= keep
+            state += new
             states[step] = state
         return states
 
     def position_probabilities(self, states: np.ndarray) -> np.ndarray:
-        """Probabilities (step, segment, language)."""
-        scores = states[:, 0] @ self.output[0] + states[::-1, 1] @ self.output[1] + self.bias
-        scores = np.exp(scores - scores.max(-1, keepdims=True))
-        return scores / scores.sum(-1, keepdims=True)
+        """Probabilities (step, language, segment)."""
+        scores = self.output[0] @ states[:, 0]
+        scores += self.output[1] @ states[::-1, 1]
+        scores += self.bias
+        scores -= scores.max(1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(1, keepdims=True)
+        return scores
 
     def gradients(self, data: np.ndarray, target: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
         """Gradients of the weighted cross-entropy over all positions, by backpropagation through time."""
-        h, trace = HIDDEN, []
+        h, n, trace = HIDDEN, len(data), []
         states = self.states(data, trace)
         error = self.position_probabilities(states)
-        error[:, np.arange(len(data)), target] -= 1
-        error *= (weight / weight.sum()).T[:, :, None]
-        directions = states[:, 0], states[::-1, 1]
-        d_output = np.stack([np.einsum("tnh,tnl->hl", s, error) for s in directions])
-        d_states = np.stack([error @ self.output[0].T, error[::-1] @ self.output[1].T], axis=1)
-        d_recurrent, d_own = np.zeros_like(self.recurrent), np.empty((len(trace), 2, len(data), 3 * h), "float32")
-        carried = np.zeros((2, len(data), h), "float32")
+        error[:, target, np.arange(n)] -= 1
+        error *= (weight / weight.sum()).T[:, None, :]
+        turned = lambda x: x.swapaxes(-1, -2)
+        d_output = np.stack([(error @ turned(s)).sum(0) for s in (states[:, 0], states[::-1, 1])])
+        d_states = np.stack([turned(self.output[0]) @ error, turned(self.output[1]) @ error[::-1]], axis=1)
+        d_recurrent, d_own = np.zeros_like(self.recurrent), np.empty((len(trace), 2, 3 * h, n), "float32")
+        carried = np.zeros((2, h, n), "float32")
         for step in range(len(trace) - 1, -1, -1):
             _, before, keep, reset, new, past = trace[step]
             carried = carried + d_states[step]
             d_new = carried * (1 - keep) * (1 - new * new)
-            d_keep = carried * (before - new) * keep * (1 - keep)
-            d_reset = d_new * past * reset * (1 - reset)
-            d_own[step] = np.concatenate([d_keep, d_reset, d_new], axis=-1)
-            d_past = np.concatenate([d_keep, d_reset, d_new * reset], axis=-1)
-            d_recurrent += before.transpose(0, 2, 1) @ d_past
-            carried = carried * keep + d_past @ self.recurrent.transpose(0, 2, 1)
-        rows, flat = np.stack([t[0] for t in trace]).ravel(), d_own.reshape(-1, 3 * h)
-        d_inputs = np.stack([np.bincount(rows, flat[:, j], 512) for j in range(3 * h)], axis=1)
-        return [d_inputs.reshape(self.inputs.shape), d_recurrent, d_output, error.sum((0, 1))]
+            d_gates = [carried * (before - new) * keep * (1 - keep), d_new * past * reset * (1 - reset)]
+            d_own[step] = np.concatenate([*d_gates, d_new], axis=1)
+            d_past = np.concatenate([*d_gates, d_new * reset], axis=1)
+            d_recurrent += d_past @ turned(before)
+            carried = carried * keep + turned(self.recurrent) @ d_past
+        d_inputs = np.empty_like(self.inputs)
+        for direction in (0, 1):
+            rows = np.concatenate([t[0][direction] for t in trace])
+            for gate in range(3 * h):
+                d_inputs[direction, gate] = np.bincount(rows, d_own[:, direction, gate].ravel(), 256)
+        return [d_inputs, d_recurrent, d_output, error.sum((0, 2))[:, None]]
 
     def document_probabilities(self, texts: list[str | None]) -> np.ndarray:
         """Mean probabilities over all positions of each text; zeros for an empty text."""
@@ -110,12 +133,12 @@ class ByteTagger:
         for at in range(0, len(segments), SIDE_BY_SIDE):
             part = slice(at, at + SIDE_BY_SIDE)
             found = self.position_probabilities(self.states(segments[part]))
-            found *= (np.arange(SEGMENT)[:, None] < used[part])[:, :, None]
-            np.add.at(total, owner[part], found.sum(0))
+            found *= (np.arange(SEGMENT)[:, None] < used[part])[:, None, :]
+            np.add.at(total, owner[part], found.sum(0).T)
         return total / np.maximum(1, [[len(d)] for d in data])
 
 
-def train_tagger(texts: list[str], languages: list[str], steps: int = 500, batch: int = 160, seed: int = 7) -> ByteTagger:
+def train_tagger(texts: list[str], languages: list[str], steps: int = 350, batch: int = 160, seed: int = 7) -> ByteTagger:
     """A tagger trained on excerpts with their languages, each language equally often."""
     names = sorted(set(languages))
     tagger, draw = ByteTagger.random(names, seed), np.random.default_rng(seed)
