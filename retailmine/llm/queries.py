@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmine.llm import bpe, decontamination, language, placement, quality, toxicity
+from retailmine.llm import bpe, decontamination, language, near_duplicates, passages, personal_data, placement, quality, sequences, toxicity
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
 
@@ -88,3 +88,50 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", (remainder(3) == 1).alias("held_out"))
     tagger = language.learn_languages(docs.where(~F.col("held_out")))
     return language.predict_language(docs, tagger).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document and whether it is the one to keep."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(docs, new_work_dir(spark, "near-duplicates"))
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids lie in the stored sequences, read back from the files."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        stored = sequences.write_sequences(docs, file.read(), 2, new_work_dir(spark, "token-sequences"))
+    return sequences.read_documents(spark, stored).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of personal data and the spans found in each document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, new_work_dir(spark, "personal-data"))
+    kinds = F.lit(list(personal_data.KINDS))
+    listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+          for i, kind in enumerate(personal_data.KINDS[:4])],
+        joined_sha256(listed(base)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share a passage of 50 words or more with another, and where it stands.
+
+    A passage counts for the earliest document that has it as well. `ranges` are
+    in words, joined where they touch; `first_source` is the smallest document shared with.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = passages.repeated_passages(docs, new_work_dir(spark, "passages"))
+    length = F.col("end") - F.col("start")
+    other = found.select(
+        F.col("source").alias("doc_id"), F.col("source_start").alias("start"), (F.col("source_start") + length).alias("end"), F.col("doc_id").alias("source")
+    )
+    places = found.select("doc_id", "start", "end", "source").union(other).groupBy("doc_id", "start", "end").agg(F.min("source").alias("source"))
+    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"), F.min("source").alias("first_source"))
+    return listed.withColumn("ranges", passages.joined_ranges(F.col("ranges")))

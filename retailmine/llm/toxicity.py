@@ -35,20 +35,16 @@ class WordClassifier:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the class-prior-corrected logistic risk over 0/1 features."""
-    weights = np.zeros(positive.shape[1] + 1)
-    weights[-1] = -1.0
-    ones = lambda x: np.hstack([x, np.ones((len(x), 1))])
-    p, u = ones(positive), ones(unlabelled)
+def fit_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise the class-prior-corrected risk over 0/1 features, with the sigmoid loss."""
+    weights = np.append(np.ones(positive.shape[1]), -2.0)
+    p, u = (np.hstack([x, np.ones((len(x), 1))]) for x in (positive, unlabelled))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        at_p, at_u = p @ weights, u @ weights
-        harmless_risk = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
-        share_p, share_u = 1 / (1 + np.exp(-at_p)), 1 / (1 + np.exp(-at_u))
-        toxic_part = prior * ((share_p - 1) @ p) / len(p)
-        harmless_part = share_u @ u / len(u) - prior * (share_p @ p) / len(p)
-        gradient = toxic_part + harmless_part if harmless_risk >= 0 else -harmless_part
+        share_p, share_u = (1 / (1 + np.exp(-x @ weights)) for x in (p, u))
+        slope_p, slope_u = (share_p * (1 - share_p)) @ p / len(p), (share_u * (1 - share_u)) @ u / len(u)
+        harmless_risk, harmless_slope = share_u.mean() - prior * share_p.mean(), slope_u - prior * slope_p
+        gradient = harmless_slope - prior * slope_p if harmless_risk >= 0 else -harmless_slope
         gradient = gradient + decay * np.append(weights[:-1], 0)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
