@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmine.llm.shared import built
+from retailmine.llm.shared import key_filter, may_hold
 
 #: Kinds of spans in the order in which ties are listed; the last two are words that disclose a value.
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
@@ -41,8 +41,6 @@ NEAR = 80
 #: Different surroundings in which a word must stand near a value.
 LEAST_SURROUNDINGS = 3
 GENERALISE, REMOVE = 0.5, 0.8
-#: Bits of the filter that keeps most words that aren't candidates out of the count.
-FILTER_BITS = 2**22
 
 
 def luhn(digits: str) -> bool:
@@ -122,18 +120,15 @@ def find_and_look_around(texts: pa.Array) -> pa.Array:
 def documents_with(docs: DataFrame, words: DataFrame, text: str) -> DataFrame:
     """Columns `word` and `n`: in how many texts each word of `words` occurs.
 
-    The words set bits in a filter of fixed size, which is all that is broadcast.
-    Words of the texts that pass it are counted and joined, so chance hits do no harm.
+    A filter of fixed size is all that is broadcast. The words of the texts that pass it
+    are counted and joined.
     """
-    bits = np.zeros(FILTER_BITS, bool)
-    bits[[r[0] for r in words.select((F.crc32("word") % FILTER_BITS).cast("int")).distinct().collect()]] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    bits = key_filter(words.select("word"))
 
     @F.arrow_udf("array<string>")
     def candidates(texts: pa.Array) -> pa.Array:
-        passes = built(shared, np.unpackbits)
-        found = [{w for w in set(WORD.findall((t or "").lower())) if passes[zlib.crc32(w.encode()) % FILTER_BITS]} for t in texts.to_pylist()]
-        return pa.array(map(list, found), pa.list_(pa.string()))
+        found = [[w for w in set(WORD.findall((t or "").lower())) if may_hold(bits, w)] for t in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
 
     seen = docs.select(F.explode(candidates(F.col(text))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     return words.select("word").distinct().join(seen, "word")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 T = TypeVar("T")
 
 _built: WeakKeyDictionary = WeakKeyDictionary()
@@ -16,3 +23,37 @@ def built(shared: Any, make: Callable[[Any], T]) -> T:
     if shared not in _built:
         _built[shared] = make(shared.value)
     return _built[shared]
+
+
+#: Bits of a key filter; half a megabyte, whatever the number of keys.
+FILTER_BITS = 2**22
+
+
+def key_filter(keys: DataFrame) -> Broadcast:
+    """A filter of fixed size over the one column of `keys`, for `may_hold`.
+
+    It holds every key, and others by chance, more of them the more keys there are. So it only
+    keeps rows out of a shuffle; a join must follow.
+    """
+    bit = F.crc32(F.col(keys.columns[0]).cast("string")) % FILTER_BITS
+    marked = keys.select(bit.alias("b")).groupBy(F.expr("b div 64").alias("at"))
+    words = np.zeros(FILTER_BITS // 64, "int64")
+    for at, word in marked.agg(F.expr("bit_or(shiftleft(1L, cast(b % 64 as int)))")).collect():
+        words[at] = word
+    return keys.sparkSession.sparkContext.broadcast(words)
+
+
+def may_hold(bits: Broadcast, key: str) -> bool:
+    """Whether a key, as text, may be in the filter."""
+    table = built(bits, lambda words: np.unpackbits(words.view("uint8"), bitorder="little"))
+    return bool(table[zlib.crc32(key.encode()) % FILTER_BITS])
+
+
+def passes(bits: Broadcast, key: Column) -> Column:
+    """Whether a column's value may be in the filter."""
+
+    @F.arrow_udf("boolean")
+    def test(keys: pa.Array) -> pa.Array:
+        return pa.array([k is not None and may_hold(bits, k) for k in keys.to_pylist()], pa.bool_())
+
+    return test(key.cast("string"))
