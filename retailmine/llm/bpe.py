@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,11 +28,11 @@ from retailmine.llm.shared import built
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A space between two other characters always starts a pre-token, so texts can be cut there first.
-WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
+#: A space between two other characters always starts a pre-token, so texts can be cut before it first.
+WORD_GAP = re.compile(r"(?<=\S)(?= \S)")
 
 #: Words whose ids one Python worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -67,19 +69,8 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-class _WordIds(dict):
-    """Ids of a word, worked out on first use; `lead` is put before the word."""
-
-    def __init__(self, codec: ByteBpe, lead: str):
-        self.codec, self.lead = codec, lead
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = tuple(self.codec.encode_pretokens(self.lead + word))
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class ByteBpe:
@@ -96,26 +87,40 @@ class ByteBpe:
         self.whole = {token: i for i, token in enumerate(self.token_bytes)}
         self.split = regex.compile(SPLIT_PATTERN)
         self.by_latin = {b: c for b, c in enumerate(self.letters)}
-        self.first, self.rest = _WordIds(self, ""), _WordIds(self, " ")
-
-    def encode_pretokens(self, text: str) -> list[int]:
-        """Ids of each match of the split pattern; a match that is a token is that token."""
-        ids: list[int] = []
-        for pretoken in self.split.findall(text):
-            data = pretoken.encode()
-            known = self.whole.get(data)
-            if known is None:
-                ids += self.pieces.encode(data.decode("latin-1").translate(self.by_latin))
-            else:
-                ids.append(known)
-        return ids
+        # Ids as the bytes of 32-bit integers, which join fast and take little memory.
+        self.words: dict[str, bytes] = {}
+        self.pretokens: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Remembers the ids of words, each the ids of its matches of the split pattern."""
+        if len(self.words) + len(words) > CACHED_WORDS:
+            self.words = {}
+        if len(self.pretokens) > CACHED_WORDS:
+            self.pretokens = {}
+        parts = {w: self.split.findall(w) for w in words}
+        data = {p: p.encode() for p in set(chain.from_iterable(parts.values())).difference(self.pretokens)}
+        # A pre-token that is a token stands for itself; the others are merged.
+        self.pretokens.update((p, packed([self.whole[d]])) for p, d in data.items() if d in self.whole)
+        merged = [p for p, d in data.items() if d not in self.whole]
+        texts = [data[p].decode("latin-1").translate(self.by_latin) for p in merged]
+        self.pretokens.update(zip(merged, map(packed, self.pieces.encode(texts, num_threads=1))))
+        for word, found in parts.items():
+            self.words[word] = b"".join(map(self.pretokens.__getitem__, found))
+
+    def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text. Words are told apart with the space before them, as the split pattern has it."""
+        for at in range(0, len(texts), 16):
+            cut = [WORD_GAP.split(t) for t in texts[at : at + 16]]
+            if new := set(chain.from_iterable(cut)).difference(self.words):
+                before = self.words
+                self.learn(new)
+                if self.words is not before:  # it began afresh
+                    self.learn(set(chain.from_iterable(cut)).difference(self.words))
+            for words in cut:
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), "int32")
 
     def encode(self, text: str) -> list[int]:
-        words = WORD_GAP.split(text)
-        ids = list(self.first[words[0]])
-        del words[0]
-        ids.extend(chain.from_iterable(map(self.rest.__getitem__, words)))
-        return ids
+        return next(self.encode_batch([text])).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
@@ -131,7 +136,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = built(shared, ByteBpe)
-        found = [np.array(codec.encode(t or ""), dtype="int32") for t in texts.to_pylist()]
+        found = list(codec.encode_batch([t or "" for t in texts.to_pylist()]))
         ends = np.cumsum([0, *map(len, found)], dtype="int32")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, "int32")])))
 
