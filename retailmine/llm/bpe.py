@@ -140,7 +140,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
         ends = np.cumsum([0, *map(len, found)], dtype="int32")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, "int32")])))
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # Without the mark, Spark would encode again for each expression that uses the ids.
+    return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
