@@ -12,8 +12,10 @@ the corpus, so a repeated task leaves nothing double.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
@@ -31,8 +33,15 @@ BATCH = 512
 CACHED_WORDS = 500_000
 
 
+#: A lone full stop or comma after a letter; it is a token of its own, so a space before it changes nothing.
+WORD_END = re.compile(r"(?<=[a-zA-Zß-öø-ÿ])([.,])(?=[ \n]|$)")
+
+
 class WordTokenizer:
-    """A tokenizer that never joins words across white space, with a memory of the words it has met."""
+    """A tokenizer that never joins words across white space, with a memory of the words it has met.
+
+    It must mark the last token of a word with `</w>`.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -40,19 +49,33 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, list[int]] = {"": []}
-
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+        self.last = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
+        self.known: dict[str, bytes] = {"": b""}  # ids as the bytes of 32-bit integers
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> None:
+        """Words of letters are encoded as one text, which is faster, and told apart by their last tokens."""
+        letters = [w for w in words if w.isalpha()]
+        joined = self.ids([" ".join(letters)])[0]
+        ends = [i + 1 for i, token in enumerate(joined) if token in self.last]
+        if len(ends) != len(letters):
+            letters, ends = [], []
+        for word, start, end in zip(letters, [0, *ends], ends):
+            self.known[word] = array("I", joined[start:end]).tobytes()
+        others = list(words.difference(letters))
+        self.known.update(zip(others, (array("I", i).tobytes() for i in self.ids(others))))
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            new = [w for w in set(words) if w not in self.known]
-            if new:
+            words = WORD_END.sub(r" \1", text or "").replace("\n", " ").split(" ")
+            if new := set(words).difference(self.known):
                 if len(self.known) + len(new) > CACHED_WORDS:
-                    self.known = {"": []}
-                    new = [w for w in set(words) if w]
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update(zip(new, (e.ids for e in found)))
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+                    self.known = {"": b""}
+                    new = set(words).difference(self.known)
+                self.learn(new)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "uint32")
 
 
 def sequence_schema(vocabulary: int, length: int) -> pa.Schema:
@@ -70,8 +93,8 @@ class SequenceWriter:
         self.waiting: list[np.ndarray] = []
         self.n_waiting = 0
 
-    def add(self, ids: list[int]) -> None:
-        self.waiting.append(np.array(ids, self.kind))
+    def add(self, ids: np.ndarray) -> None:
+        self.waiting.append(ids.astype(self.kind))
         self.n_waiting += len(ids)
         if self.n_waiting >= BATCH * self.length:
             joined, full = np.concatenate(self.waiting), BATCH * self.length
@@ -140,9 +163,8 @@ def write_sequences(
             for batch in batches:
                 ids.append(batch.column(0))
                 for found in coder.encode(batch.column(1).to_pylist()):
-                    found.append(end_id)
-                    counts.append(len(found))
-                    writer.add(found)
+                    counts.append(len(found) + 1)
+                    writer.add(np.append(found, np.uint32(end_id)))
             writer.close()
         if counts:
             index = pa.table({"id": pa.chunked_array(ids), "n_tokens": pa.array(counts, pa.int64())})
