@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 NUMBER_CHARS = "0123456789+-.eE"
 
 # Sale dates: 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS'.
-SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,8 +51,11 @@ def customer_key(c: Column | str) -> Column:
     number gives NULL.
     """
     text = F.trim(_col(c))
-    integer_part = text.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(parse_number(c).isNotNull(), integer_part.cast("string"))
+    # The digits are taken from the text, so ids of any length stay exact; only exponents need a number.
+    digits = F.regexp_extract(text, r"^[+-]?0*([0-9]+)(\.[0-9]*)?\z", 1)
+    signed = F.when(text.startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    integer_part = text.try_cast("decimal(38,18)").try_cast("bigint").cast("string")
+    return F.when(parse_number(c).isNotNull(), F.when(digits != "", signed).otherwise(integer_part))
 
 
 def country_key(c: Column | str) -> Column:

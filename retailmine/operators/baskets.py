@@ -165,30 +165,13 @@ def item_popularity(
     )
 
 
-def approx_frequent_items(
-    baskets: DataFrame, min_support: float = 0.01, slack: float = 0.001, items_col: str = "items"
-) -> DataFrame:
-    """Items in at least about `min_support` of baskets, in bounded memory.
+def approx_frequent_items(baskets: DataFrame, min_support: float = 0.01, items_col: str = "items") -> DataFrame:
+    """Items in at least `min_support` of baskets, with their support.
 
-    A one-pass frequent-items sketch (`DataFrame.stat.freqItems`, memory
-    bounded by the inverse of its support) proposes candidates with a
-    support floor lowered by `slack`; only those candidates are then counted
-    exactly in a distributed aggregation. Items below the lowered floor are
-    never reported, and the reported support of each candidate is exact.
+    One aggregation, combined before its shuffle and spilling to disk, so memory stays
+    bounded and wide baskets lose no item.
     """
-    sizes = baskets.agg(F.count("*").alias("n"), F.sum(F.size(items_col)).alias("rows")).first()
-    n_baskets, n_rows = int(sizes["n"]), int(sizes["rows"] or 0)
-    if n_baskets == 0:
-        return baskets.sparkSession.createDataFrame([], "item string, support_estimate double")
-    members = baskets.select(F.explode(items_col).alias("item"))
-    floor = max(min_support - slack, 0.0)
-    # Support in exploded rows that matches `floor` of the baskets.
-    row_support = max(min(floor * n_baskets / max(n_rows, 1), 1.0), 1e-4)
-    row = members.stat.freqItems(["item"], support=row_support).first()
-    candidates = [c for c in (row[0] if row else []) if c is not None]
-    if not candidates:
-        return baskets.sparkSession.createDataFrame([], "item string, support_estimate double")
-    counted = members.where(F.col("item").isin(candidates)).groupBy("item").agg(F.count("*").alias("n"))
-    return counted.select("item", (F.col("n") / F.lit(float(n_baskets))).alias("support_estimate")).where(
-        F.col("support_estimate") >= F.lit(min_support)
-    )
+    n_baskets = baskets.count()
+    counted = baskets.select(F.explode(items_col).alias("item")).where("item is not null").groupBy("item").agg(F.count("*").alias("n"))
+    support = (F.col("n") / F.lit(float(max(n_baskets, 1)))).alias("support_estimate")
+    return counted.select("item", support).where(F.col("support_estimate") >= F.lit(min_support))

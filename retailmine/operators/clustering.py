@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,12 @@ def distinct_point_count(points: DataFrame, features: Sequence[str], cap: int) -
 
 
 def lloyd_refine(
-    points: DataFrame, features: Sequence[str], centers: Centers, max_rounds: int = 100
+    points: DataFrame, features: Sequence[str], centers: Centers, tolerance: float = 1e-9
 ) -> tuple[Centers, int]:
-    """Lloyd steps until the assignment is stable; empty clusters are re-seeded.
+    """Lloyd steps until no centre moves by more than `tolerance` of its size; empty clusters are re-seeded.
+
+    Partial sums arrive in any order on a cluster, so means of an unchanged assignment
+    may differ in their last digits.
 
     Each step is one aggregation of the (persisted) points by nearest
     centre. A cluster left empty restarts at the point farthest from its
@@ -59,7 +63,7 @@ def lloyd_refine(
     """
     k = len(centers)
     current = list(centers)
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         labelled = points.select(*features, nearest_center(features, current).alias("_c"))
         means = _cluster_means(labelled, features, "_c")
         if len(means) < k:
@@ -73,10 +77,10 @@ def lloyd_refine(
             current = new_centers
             continue
         new_centers = [means[j] for j in range(k)]
-        if new_centers == current:
+        moved = any(abs(a - b) > tolerance * max(1.0, abs(b)) for new, old in zip(new_centers, current) for a, b in zip(new, old))
+        if not moved:
             return current, rounds
         current = new_centers
-    return current, max_rounds
 
 
 # Points per partition of a k-means input; the partition count follows the data, not the cluster.

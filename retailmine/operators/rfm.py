@@ -40,16 +40,18 @@ def customer_activity(
     )
 
 
-def reference_date(activity: DataFrame) -> tuple[dt.datetime, dt.datetime]:
+def reference_date(activity: DataFrame) -> tuple[dt.datetime, Column]:
     """(latest sale, latest sale + 1 day) over per-customer last purchases.
 
+    Spark adds the day, as a sale on the last day of year 9999 is beyond Python's dates then.
+
     Reads the already aggregated activity table, one row per customer.
     """
     row = activity.agg(F.max("last_purchase").alias("latest")).first()
     if row is None or row["latest"] is None:
         raise ValueError("no valid sale to measure recency from")
     latest = row["latest"]
-    return latest, latest + dt.timedelta(days=1)
+    return latest, ntz_literal(latest) + F.expr("INTERVAL 1 DAY")
 
 
 def reference_date_table(clean: DataFrame) -> DataFrame:
@@ -65,9 +67,9 @@ def recency_days(last: Column, reference: Column) -> Column:
     return F.timestamp_diff("DAY", last, reference)
 
 
-def rfm_from_activity(activity: DataFrame, reference: dt.datetime, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+def rfm_from_activity(activity: DataFrame, reference: dt.datetime | Column, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """RFM rows from customer activity; customers with negative monetary are left out."""
-    ref = ntz_literal(reference)
+    ref = reference if isinstance(reference, Column) else ntz_literal(reference)
     return activity.where(F.col("monetary") >= 0).select(
         *keys,
         recency_days(F.col("last_purchase"), ref).cast("bigint").alias("recency"),

@@ -92,12 +92,27 @@ def test_estimated_silhouette_is_repeatable_and_close(spark):
     x = np.concatenate([rng.normal(0, 1, (400, 2)), rng.normal(3, 1, (400, 2))])
     labels = np.array([0] * 400 + [1] * 400)
     df = spark.createDataFrame([(i, int(labels[i]), *map(float, x[i])) for i in range(800)], "id long, band long, a double, b double")
-    first = silhouette.silhouette_value(df, ["a", "b"], "band", "id", max_anchors=300)
-    second = silhouette.silhouette_value(df, ["a", "b"], "band", "id", max_anchors=300)
+    first = silhouette.silhouette_value(df, ["a", "b"], "band", "id", cell_width=0.1)
+    second = silhouette.silhouette_value(df, ["a", "b"], "band", "id", cell_width=0.1)
     assert first == second
     assert first == pytest.approx(brute_silhouette(x, labels), abs=0.02)
 
 
+def test_silhouette_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(9)
+    x, labels = rng.normal(size=(300, 2)), rng.integers(0, 3, 300)
+    df = spark.createDataFrame([(i, int(labels[i]), *map(float, x[i])) for i in range(300)], "id long, band long, a double, b double")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        scores = silhouette.silhouette_scores(df, ["a", "b"], "band", "id", tile_rows=40).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(scores) == 300
+    assert np.mean([r.s for r in scores]) == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
+
+
 def test_single_label_has_no_silhouette(spark):
     df = spark.createDataFrame([(1, 0, 1.0), (2, 0, 2.0)], "id long, band long, a double")
     assert silhouette.mean_silhouette(df, ["a"], "band", "id").first().silhouette is None
