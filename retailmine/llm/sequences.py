@@ -34,7 +34,8 @@ CACHED_WORDS = 500_000
 
 
 #: A lone full stop or comma after a letter; it is a token of its own, so a space before it changes nothing.
-WORD_END = re.compile(r"(?<=[a-zA-Zß-öø-ÿ])([.,])(?=[ \n]|$)")
+LONE_STOP = re.compile(r"\.(?<=[a-zA-Zß-öø-ÿ]\.)(?=[ \n]|$)")
+LONE_COMMA = re.compile(r",(?<=[a-zA-Zß-öø-ÿ],)(?=[ \n]|$)")
 
 
 class WordTokenizer:
@@ -49,6 +50,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size()
+        rules = self.tokenizer.normalizer
+        self.lowers = rules is not None and rules.normalize_str("A") == "a"
         self.last = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
         self.known: dict[str, bytes] = {"": b""}  # ids as the bytes of 32-bit integers
 
@@ -69,7 +72,10 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
-            words = WORD_END.sub(r" \1", text or "").replace("\n", " ").split(" ")
+            text = text or ""
+            if self.lowers and text.isascii():
+                text = text.lower()
+            words = LONE_COMMA.sub(" ,", LONE_STOP.sub(" .", text)).replace("\n", " ").split(" ")
             if new := set(words).difference(self.known):
                 if len(self.known) + len(new) > CACHED_WORDS:
                     self.known = {"": b""}
