@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmine.llm import bpe, decontamination, language, near_duplicates, personal_data
-from retailmine.llm.queries import tokenizer_file
-from retailmine.sources.tables import read_table
+from retailmine.llm.queries import read_table, tokenizer_file
 from retailmine.sources.workspace import new_work_dir
 
 

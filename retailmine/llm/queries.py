@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmine.llm import bpe, decontamination, language, near_duplicates, passages, personal_data, placement, quality, sequences, toxicity
-from retailmine.sources.tables import read_table
+from retailmine.llm.shared import ship_package
+from retailmine.sources import tables
 from retailmine.sources.workspace import new_work_dir
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder, for a session whose executors have this package."""
+    ship_package(spark)
+    return tables.read_table(spark, tables_dir, name)
+
+
 def tokenizer_file(name: str) -> str:
     """A file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
