@@ -2,8 +2,7 @@
 
 The item is the description text exactly as printed (case and spaces
 matter), not the stock code. Baskets are kept sparse, one sorted item array
-per invoice; the wide invoice-by-item matrix exists only for small
-vocabularies.
+per invoice; the invoice-by-item matrix comes in blocks of items.
 """
 
 from __future__ import annotations
@@ -13,9 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.operators.features import sorted_positions
 from retailmine.operators.rfm import money_sum
 
-MAX_MATRIX_ITEMS = 10_000
+# Items in one block of the boolean matrix.
+MATRIX_BLOCK = 256
+# First items of pairs that one row of a large basket stands for.
+FIRST_ITEMS = 256
 
 
 def basket_quantities(
@@ -58,91 +61,45 @@ def baskets_from_lines(
     return basket_items(q, invoice, item, quantity, group_cols)
 
 
-def matrix_column_names(items: Sequence[str]) -> list[str]:
-    """Column names for items; names equal ignoring case get a ' (2)', ' (3)' suffix."""
-    seen: dict[str, int] = {}
-    names = []
-    for it in items:
-        key = it.lower()
-        seen[key] = seen.get(key, 0) + 1
-        names.append(it if seen[key] == 1 else f"{it} ({seen[key]})")
-    return names
-
-
-def _matrix_rows(invoice: str, names: Sequence[str]):
-    width = len(names)
-
-    def fill(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            cells = np.zeros((len(pdf), width), dtype=bool)
-            for row, positions in enumerate(pdf["_pos"]):
-                if positions is not None and len(positions):
-                    cells[row, np.asarray(positions, dtype=np.int64)] = True
-            out = pd.DataFrame(cells, columns=list(names))
-            out.insert(0, invoice, pdf[invoice].to_numpy())
-            yield out
-
-    return fill
-
-
 def basket_matrix(
     quantities: DataFrame,
     invoice: str = "invoice_no",
     item: str = "description",
     quantity: str = "quantity",
-    max_items: int = MAX_MATRIX_ITEMS,
-) -> DataFrame:
-    """Wide invoice-by-item boolean matrix (True where the summed quantity is > 0).
-
-    One column per distinct item, in code-point order. The vocabulary is
-    counted first and the call fails beyond `max_items` columns: the sparse
-    `basket_items` form is what scales. Spark gathers each invoice's item
-    positions; an Arrow-batched pandas function then fills a NumPy boolean
-    block per batch, which is far cheaper than thousands of column
-    expressions per row.
+    width: int = MATRIX_BLOCK,
+) -> tuple[DataFrame, DataFrame]:
+    """Boolean invoice-by-item matrix (true where the summed quantity is > 0) in blocks of `width` items.
+
+    Returns the matrix (invoice, block, cells) and its columns (item, block, cell), the items
+    being in code-point order. A block that would hold no true cell is left out, so the size
+    follows the baskets and not the number of items sold.
     """
-    from pyspark.sql.types import BooleanType, StructField, StructType
-
-    vocab_df = quantities.select(item).distinct()
-    vocab = [r[0] for r in vocab_df.limit(max_items + 1).collect()]
-    if len(vocab) > max_items:
-        raise ValueError(f"more than {max_items} distinct items: use basket_items instead")
-    vocab.sort(key=lambda s: s.encode("utf-8"))
-    position = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))])
-    summed = quantities.groupBy(invoice, item).agg(F.sum(quantity).alias("_q"))
-    present = summed.groupBy(invoice).agg(
-        F.collect_set(F.when(F.col("_q") > 0, position[F.col(item)])).alias("_pos")
-    )
-    names = matrix_column_names(vocab)
-    schema = StructType(
-        [quantities.schema[invoice]] + [StructField(n, BooleanType(), False) for n in names]
-    )
-    return present.mapInPandas(_matrix_rows(invoice, names), schema)
+    positions, _ = sorted_positions(quantities, item)
+    place = [F.floor(F.col("position") / width).alias("block"), (F.col("position") % width).cast("int").alias("cell")]
+    summed = quantities.groupBy(invoice, item).agg(F.sum(quantity).alias("_q")).where("_q > 0")
+    filled = summed.join(positions, item).select(invoice, *place).groupBy(invoice, "block").agg(F.collect_set("cell").alias("_filled"))
+    cells = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.array_contains("_filled", i))
+    return filled.select(invoice, "block", cells.alias("cells")), positions.select(item, *place)
 
 
 def item_pairs(baskets: DataFrame, items_col: str = "items") -> DataFrame:
-    """One row per basket and unordered pair of its (sorted, distinct) items."""
-    pairs = F.flatten(
-        F.transform(
-            items_col,
-            lambda x, i: F.transform(
-                F.slice(items_col, i + 2, F.greatest(F.size(items_col) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("item_a"), y.alias("item_b")),
-            ),
-        )
-    )
-    return baskets.select(F.explode(pairs).alias("p")).select("p.item_a", "p.item_b")
+    """One row per basket and unordered pair of its (sorted, distinct) items.
 
+    A basket is cut into ranges of first items, which spread over all tasks. Within a range the
+    first items are listed one by one, each with the items after it, so no row ever holds all pairs.
+    """
+    items = F.col(items_col)
+    starts = F.explode(F.sequence(F.lit(0), F.size(items) - 2, F.lit(FIRST_ITEMS)))
+    ranges = baskets.where(F.size(items) > 1).select(items.alias("items"), starts.alias("start"))
+    ranges = ranges.repartition(F.xxhash64("items"), "start")
+    last = F.least(F.col("start") + FIRST_ITEMS, F.size("items") - 1) - 1
+    firsts = ranges.select("items", F.explode(F.sequence("start", last)).alias("at"))
+    after = F.slice("items", F.col("at") + 2, F.size("items"))
+    return firsts.select(F.get("items", "at").alias("item_a"), F.explode(after).alias("item_b"))
 
-def item_pair_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
-    """Baskets containing each co-purchased pair (item_a < item_b by code point).
 
-    Pairs are produced inside each basket row and counted with map-side
-    combining, so a large basket adds rows but never a skewed task.
-    """
+def item_pair_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
+    """Baskets containing each co-purchased pair (item_a < item_b by code point)."""
     return item_pairs(baskets, items_col).groupBy("item_a", "item_b").agg(F.count("*").alias("n_baskets"))
 
 

@@ -16,55 +16,66 @@ floor(p*(n-1)) and ceil(p*(n-1)), as numpy and Spark's `percentile` do.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
 SLICE = 4096
-MAX_ROUNDS = 64
+LARGEST = sys.float_info.max
+#: Sought intervals are broadcast up to this many, and joined by shuffling beyond.
+BROADCAST_ROWS = 100_000
 
 
 def _key(row, keys: Sequence[str]) -> tuple:
     return tuple(row[k] for k in keys)
 
 
+def _same(a: float, b: float) -> bool:
+    """Whether two values are equal; NaN equals itself here, as it does in Spark."""
+    return a == b or (math.isnan(a) and math.isnan(b))
+
+
+def _bucket() -> Column:
+    """Bucket of `_v` in [_lo, _hi]. Both ends never share one, so every round narrows the interval."""
+    v, lo, hi = (F.greatest(F.least(F.col(c), F.lit(LARGEST)), F.lit(-LARGEST)) / 2 for c in ("_v", "_lo", "_hi"))
+    within = F.coalesce(F.try_divide(v - lo, hi - lo), F.lit(0.0))
+    return F.when(F.col("_v") == F.col("_hi"), BUCKETS - 1).otherwise(F.least(F.floor(within * BUCKETS), F.lit(BUCKETS - 2))).cast("int")
+
+
 def order_statistics(
-    long: DataFrame, keys: Sequence[str], ranks: dict[tuple, set[int]], value: str = "value"
+    long: DataFrame, keys: Sequence[str], ranks: dict[tuple, set[int]], bounds: dict[tuple, tuple[float, float]], value: str = "value"
 ) -> dict[tuple, dict[int, float]]:
-    """Exact value at each wanted 0-based rank of each key's non-NULL values."""
+    """Exact value at each wanted 0-based rank of each key's non-NULL values, which lie within `bounds`."""
     spark = long.sparkSession
     keys = list(keys)
     values = long.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    bounds = {
-        _key(r, keys): (r["lo"], r["hi"])
-        for r in values.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
-    }
     # Open targets: (key, rank) -> [lo, hi, values below lo]
     open_: dict[tuple, list] = {}
     found: dict[tuple, dict[int, float]] = {k: {} for k in ranks}
     for k, rs in ranks.items():
         lo, hi = bounds[k]
         for r in rs:
-            if lo == hi:
+            if _same(lo, hi):
                 found[k][r] = lo
             else:
                 open_[(k, r)] = [lo, hi, 0]
 
     schema = ", ".join([f"`{c}` {long.schema[c].dataType.simpleString()}" for c in keys] + ["_t long", "_lo double", "_hi double"])
-    rounds = 0
+
+    def values_within(rows: list[tuple]) -> DataFrame:
+        """Values in the interval of each row (key, number, low, high)."""
+        windows = spark.createDataFrame(rows, schema)
+        if len(rows) <= BROADCAST_ROWS:
+            windows = F.broadcast(windows)
+        return values.join(windows, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+
     while open_:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("quantile refinement did not settle")
         targets = list(open_.items())
         rows = [(*k, i, lo, hi) for i, ((k, _), (lo, hi, _)) in enumerate(targets)]
-        windows = spark.createDataFrame(rows, schema)
-        joined = values.join(windows, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(BUCKETS)
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-        hist = joined.groupBy("_t", bucket.alias("_b")).agg(
+        hist = values_within(rows).groupBy("_t", _bucket().alias("_b")).agg(
             F.count("*").alias("n"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
         ).collect()
         by_target: dict[int, list] = {}
@@ -76,7 +87,7 @@ def order_statistics(
             seen = below
             for h in sorted(by_target.get(i, []), key=lambda x: x["_b"]):
                 if seen + h["n"] > r:
-                    if h["bmin"] == h["bmax"]:
+                    if _same(h["bmin"], h["bmax"]):
                         found[k][r] = h["bmin"]
                         del open_[(k, r)]
                     else:
@@ -87,15 +98,13 @@ def order_statistics(
                 seen += h["n"]
         if to_slice:
             rows = [(*k, i, open_[(k, r)][0], open_[(k, r)][1]) for i, (k, r) in enumerate(to_slice)]
-            windows = spark.createDataFrame(rows, schema)
-            part = values.join(windows, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            counted = part.groupBy("_t", "_v").agg(F.count("*").alias("n")).collect()
+            counted = values_within(rows).groupBy("_t", "_v").agg(F.count("*").alias("n")).collect()
             per: dict[int, list] = {}
             for c in counted:
                 per.setdefault(c["_t"], []).append((c["_v"], c["n"]))
             for i, (k, r) in enumerate(to_slice):
                 seen = open_[(k, r)][2]
-                for v, n in sorted(per.get(i, [])):
+                for v, n in sorted(per.get(i, []), key=lambda c: (math.isnan(c[0]), c[0])):
                     if seen + n > r:
                         found[k][r] = v
                         break
@@ -110,17 +119,17 @@ def exact_quantiles(
     """Per key: n and the exact, linearly interpolated quantile for each p (columns q0, q1, ...)."""
     spark = long.sparkSession
     keys = list(keys)
-    counts = {
-        _key(r, keys): r["n"]
-        for r in long.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n")).collect()
-    }
+    v = F.col(value).cast("double")
+    extent = long.where(v.isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).collect()
+    counts = {_key(r, keys): r["n"] for r in extent}
+    bounds = {_key(r, keys): (r["lo"], r["hi"]) for r in extent}
     ranks: dict[tuple, set[int]] = {}
     for k, n in counts.items():
         ranks[k] = set()
         for p in probs:
             pos = p * (n - 1)
             ranks[k] |= {math.floor(pos), math.ceil(pos)}
-    stats = order_statistics(long, keys, ranks, value)
+    stats = order_statistics(long, keys, ranks, bounds, value)
     rows = []
     for k, n in counts.items():
         qs = []

@@ -6,7 +6,8 @@ large share of all lines still sends one partial row per task; the distinct
 invoice count is planned as a first aggregation on (customer, invoice) that
 spreads the hot customer's invoices over many tasks.
 
-Money is summed as DECIMAL, so totals do not depend on the order rows meet.
+Money is summed as DECIMAL, so totals do not depend on the order rows meet;
+amounts too large for that are added as doubles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from retailmine.functions.numeric import ntz_literal
 from retailmine.functions.parsing import country_key
@@ -23,10 +24,22 @@ from retailmine.functions.parsing import country_key
 MONEY = "decimal(38,10)"
 
 
-def money_sum(c: Column | str) -> Column:
-    """Order-independent sum of money: added as DECIMAL, returned as double."""
+# Amounts from here on have no exact cents as doubles; ten trillion smaller ones fit MONEY.
+EXACT_BELOW = 1e15
+
+
+def money_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Sum of money as a double; 0 for no amount.
+
+    Amounts below EXACT_BELOW are added as DECIMAL, in any order with one result.
+    Sums can be summed again: a double and its shortest text name the same amount.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(col.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    exact = F.abs(col) < F.lit(EXACT_BELOW)
+    parts = [F.sum(F.when(exact, col).cast(MONEY)), F.sum(F.when(~exact, col))]
+    if over is not None:
+        parts = [p.over(over) for p in parts]
+    return F.coalesce(parts[0].cast("double"), F.lit(0.0)) + F.coalesce(parts[1], F.lit(0.0))
 
 
 def customer_activity(
@@ -117,7 +130,7 @@ def rfm_monthly_snapshots(clean: DataFrame) -> DataFrame:
     new_invoices = first_seen.groupBy("customer_id", "month").agg(F.count("*").alias("new_invoices"))
     monthly = lines.groupBy("customer_id", "month").agg(
         F.max("invoice_date").alias("last_in_month"),
-        F.sum(F.col("total_price").cast(MONEY)).alias("spent"),
+        money_sum("total_price").alias("spent"),
     )
     monthly = monthly.join(new_invoices, ["customer_id", "month"], "left")
 
@@ -140,7 +153,7 @@ def rfm_monthly_snapshots(clean: DataFrame) -> DataFrame:
         "month",
         F.max("last_in_month").over(w).alias("last_purchase"),
         F.sum(F.coalesce("new_invoices", F.lit(0))).over(w).alias("frequency"),
-        F.sum(F.coalesce("spent", F.lit(0).cast(MONEY))).over(w).alias("monetary"),
+        money_sum("spent", w).alias("monetary"),
     )
 
     # Reference date of each snapshot: latest sale up to that month + 1 day (a row per month).
@@ -162,5 +175,5 @@ def rfm_monthly_snapshots(clean: DataFrame) -> DataFrame:
         "customer_id",
         recency_days(F.col("last_purchase"), F.col("reference")).cast("bigint").alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"),
+        "monetary",
     )

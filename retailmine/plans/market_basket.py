@@ -80,8 +80,8 @@ def basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def basket_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide invoice-by-item boolean matrix (small vocabularies only)."""
-    return bk.basket_matrix(bk.basket_quantities(basket_lines(spark, tables_dir)))
+    """Boolean invoice-by-item matrix in blocks of items, in the items' code-point order."""
+    return bk.basket_matrix(bk.basket_quantities(basket_lines(spark, tables_dir)))[0]
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:

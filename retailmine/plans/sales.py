@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,31 +18,18 @@ from retailmine.sources.workspace import new_work_dir
 LINES_TABLE = "invoice_lines"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to `path` finished (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def ingest_sales_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean raw lines into `<out_dir>/lines`, split into kept and quarantined parts.
+    """Writes the usable lines to `<out_dir>/clean` and the rejected ones to `<out_dir>/quarantine`.
 
-    One scan and one write: every line is tagged with its first rejection
-    reason and written once, partitioned by outcome. The write commits
-    atomically, so a job restarted after a stop either finds the committed
-    table and reuses it or rewrites it whole: no line is lost or repeated.
-    Returns (clean lines, quarantined lines) read back from the table.
+    Both tables are always written whole from `lines` and replace what was there, so a job
+    started again after a stop neither loses nor repeats a line. The two writes run side by side.
+    Returns (clean lines, quarantined lines) read back from the tables.
     """
-    path = f"{out_dir.rstrip('/')}/lines"
-    if not _committed(spark, path):
-        tagged = cleaning.tag_sales_lines(lines)
-        outcome = F.when(F.col(cleaning._REASON).isNull(), "clean").otherwise("quarantine")
-        tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
-    clean = cleaning.kept_from_tagged(stored.where(F.col("outcome") == "clean"), lines.columns)
-    rejected = cleaning.rejected_from_tagged(stored.where(F.col("outcome") == "quarantine"), lines.columns)
+    parts = {"clean": cleaning.clean_sales_lines(lines), "quarantine": cleaning.quarantine_sales_lines(lines)}
+    paths = [f"{out_dir.rstrip('/')}/{name}" for name in parts]
+    with ThreadPoolExecutor(len(parts)) as pool:
+        list(pool.map(lambda part, path: part.write.mode("overwrite").parquet(path), parts.values(), paths))
+    clean, rejected = map(spark.read.parquet, paths)
     require_rows(clean, "sales cleaning kept no line")
     return clean, rejected
 
@@ -302,7 +291,7 @@ def export_import_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, LINES_TABLE).select(*EXPORTED_COLUMNS)
     path = f"{new_work_dir(spark, 'csv')}/invoice_lines"
     csv.write_csv(lines, path)
-    return csv.read_csv_text(spark, path, EXPORTED_COLUMNS)
+    return csv.read_csv_text(spark, path, EXPORTED_COLUMNS, multi_line=True)
 
 EXPORT_IMPORT_CSV_SQL = f"""
 SELECT {', '.join(
@@ -310,3 +299,21 @@ SELECT {', '.join(
     for c in EXPORTED_COLUMNS)}
 FROM invoice_lines
 """
+
+
+def import_typed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly advertising figures written as headed CSV and imported with types found from the values."""
+    path = f"{new_work_dir(spark, 'csv')}/ad_weeks"
+    csv.write_csv(read_table(spark, tables_dir, "ad_weeks"), path)
+    return csv.read_csv(spark, path, multi_line=True, times=False)
+
+
+IMPORT_TYPED_CSV_SQL = f"""
+SELECT ad_id, {', '.join(
+    f"CASE WHEN {c} = '' OR {c} IN ({', '.join(repr(t) for t in csv.MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}"
+    for c in ("region", "channel"))},
+       strftime(week_start, '%Y-%m-%d') AS week_start,
+       CASE WHEN NOT isnan(advertising) THEN advertising END AS advertising,
+       CASE WHEN NOT isnan(sales) THEN sales END AS sales
+FROM ad_weeks
+"""

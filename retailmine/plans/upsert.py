@@ -1,93 +1,76 @@
 """Incremental RFM: merge newly arrived sales lines into a stored RFM table.
 
-Lines are applied in daily batches by the calendar day they arrived
-(`ingested_at`), in day order. The store is a log of per-day batches,
-partitioned by arrival month so a long catch-up writes few files:
-
-* `deltas`: per (arrival_day D, customer), the latest purchase, money and
-  number of invoices first seen on day D;
-* `invoices`: the (customer, invoice) pairs with the day first seen, so an
-  invoice whose lines arrive on several days counts once.
-
-The stored RFM table as of day D is the per-customer aggregate of the
-deltas up to D (maxima and sums), with recency against one day after the
-latest purchase. One run computes the batches of every pending day in a
-single Spark job and appends them: a run that stops before its commit
-leaves the store as it was, the next run resumes at the first day not yet
-applied, and days already applied are never applied again.
+Lines are applied by the calendar day they arrived (`ingested_at`), in day
+order. Every run writes one folder, `run=<number>`, with
+
+* `lines`: money and latest purchase per customer, invoice and arrival day;
+* `invoices`: the (customer, invoice) pairs never seen before, with the day
+  they were first seen, so an invoice whose lines arrive on several days counts once;
+* `deltas`: what each arrival day adds to each customer;
+* `customers`: the stored table, one row per customer, after the last day;
+* `days`: the arrival days applied, with or without usable lines.
+
+`days` is written last and makes the run count. A run that stopped earlier is
+ignored and its folder overwritten by the next one, which starts at the first
+day not yet applied. Days already applied are never applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
+from retailmine.functions.numeric import ntz_literal
 from retailmine.operators import cleaning
-from retailmine.operators.rfm import MONEY
+from retailmine.operators.rfm import money_sum
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
 from retailmine.streaming import jobs, store
 
-DELTA_SCHEMA = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("last_purchase", TimestampNTZType()),
-        StructField("monetary", DecimalType(38, 10)),
-        StructField("frequency", LongType()),
-        StructField("arrival_day", IntegerType()),
-        StructField("arrival_month", IntegerType()),
-    ]
-)
-PAIR_SCHEMA = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("invoice_no", StringType()),
-        StructField("arrival_day", IntegerType()),
-        StructField("arrival_month", IntegerType()),
-    ]
-)
-
-
-def _arrival_day(col: str = "ingested_at") -> F.Column:
-    return F.date_format(col, "yyyyMMdd").cast("int")
+TOTALS = "last_purchase timestamp_ntz, monetary double, frequency long"
+SCHEMAS = {
+    "days": "arrival_day int",
+    "invoices": "customer_id string, invoice_no string, arrival_day int",
+    "deltas": f"customer_id string, {TOTALS}, arrival_day int",
+    "customers": f"customer_id string, {TOTALS}",
+}
 
+#: Lines without an arrival time count as there before the first day; a later run takes no more of them.
+BEFORE_ALL = 0
 
-def applied_days(spark: SparkSession, store_dir: str) -> list[int]:
-    """Arrival days (yyyymmdd) already merged into the store, in order."""
-    deltas = _read(spark, f"{store_dir.rstrip('/')}/deltas", DELTA_SCHEMA, None)
-    return sorted(r[0] for r in deltas.select("arrival_day").distinct().collect())
 
+def _arrival_day() -> Column:
+    return F.coalesce(F.date_format("ingested_at", "yyyyMMdd").cast("int"), F.lit(BEFORE_ALL))
 
-def _last_applied(spark: SparkSession, store_dir: str) -> int | None:
-    deltas = _read(spark, f"{store_dir.rstrip('/')}/deltas", DELTA_SCHEMA, None)
-    return deltas.agg(F.max("arrival_day")).first()[0]
 
+def finished_runs(spark: SparkSession, store_dir: str) -> list[str]:
+    """Folders of the runs whose days are all in the store, oldest first."""
+    root, folders = store_dir.rstrip("/"), []
+    while store.is_written(spark, f"{root}/run={len(folders)}/days"):
+        folders.append(f"{root}/run={len(folders)}")
+    return folders
 
-def _read(spark: SparkSession, path: str, schema: StructType, through: int | None) -> DataFrame:
-    hadoop_path, fs = store._fs(spark, path)
-    if not fs.exists(hadoop_path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    if through is None:
-        return df
-    # The month condition lets Spark skip later month folders; the day condition is exact.
-    return df.where((F.col("arrival_month") <= F.lit(through // 100)) & (F.col("arrival_day") <= F.lit(through)))
+
+def _read(spark: SparkSession, runs: list[str], part: str) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], SCHEMAS[part])
+    return spark.read.schema(SCHEMAS[part]).parquet(*[f"{run}/{part}" for run in runs])
+
+
+def applied_days(spark: SparkSession, store_dir: str) -> list[int]:
+    """Arrival days (yyyymmdd) already merged into the store, in order."""
+    return sorted(r[0] for r in _read(spark, finished_runs(spark, store_dir), "days").collect())
 
 
 def stored_rfm(spark: SparkSession, store_dir: str, through_day: int | None = None) -> DataFrame:
-    """The stored RFM table as it stood after day `through_day` (default: the last applied)."""
-    deltas = _read(spark, f"{store_dir.rstrip('/')}/deltas", DELTA_SCHEMA, through_day)
-    state = deltas.groupBy("customer_id").agg(*jobs.rfm_merge())
-    return jobs.rfm_from_state(state)
+    """The stored RFM table, or the table as it stood after day `through_day`."""
+    runs = finished_runs(spark, store_dir)
+    if through_day is None:
+        return jobs.rfm_from_state(_read(spark, runs[-1:], "customers"))
+    deltas = _read(spark, runs, "deltas").where(F.col("arrival_day") <= F.lit(through_day))
+    return jobs.rfm_from_state(deltas.groupBy("customer_id").agg(*jobs.rfm_merge()))
 
 
 def upsert_rfm(spark: SparkSession, lines: DataFrame, store_dir: str, max_days: int | None = None) -> DataFrame:
@@ -96,46 +79,42 @@ def upsert_rfm(spark: SparkSession, lines: DataFrame, store_dir: str, max_days:
     `max_days` limits how many pending days one run applies (one for a
     strictly daily schedule).
     """
-    root = store_dir.rstrip("/")
-    last = _last_applied(spark, root)
-    day = _arrival_day()
-    pending = lines if last is None else lines.where(day > F.lit(last))
-    if max_days is not None:
-        days = sorted(r[0] for r in pending.select(day.alias("d")).distinct().collect() if r[0] is not None)
-        if not days:
-            return stored_rfm(spark, root)
-        pending = pending.where(day <= F.lit(days[: max_days][-1]))
-
-    clean = cleaning.clean_sales_lines(pending).withColumn("arrival_day", _arrival_day())
-    per_day = clean.groupBy("customer_id", "invoice_no", "arrival_day").agg(
-        F.max("invoice_date").alias("last_purchase"),
-        F.sum(F.col("total_price").cast(MONEY)).alias("monetary"),
-    )
-    # An invoice counts on the first day any of its lines arrived, unless an applied day saw it.
-    first = per_day.groupBy("customer_id", "invoice_no").agg(F.min("arrival_day").alias("arrival_day"))
-    seen = _read(spark, f"{root}/invoices", PAIR_SCHEMA, None).select("customer_id", "invoice_no")
-    fresh = first.join(seen, ["customer_id", "invoice_no"], "left_anti")
-    new_counts = fresh.groupBy("customer_id", "arrival_day").agg(F.count("*").alias("frequency"))
-    deltas = (
-        per_day.groupBy("customer_id", "arrival_day")
-        .agg(F.max("last_purchase").alias("last_purchase"), F.sum("monetary").cast(MONEY).alias("monetary"))
-        .join(new_counts, ["customer_id", "arrival_day"], "left")
-        .select(
-            "customer_id", "last_purchase", "monetary",
-            F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), "arrival_day",
-        )
+    runs = finished_runs(spark, store_dir)
+    done = _read(spark, runs, "days").agg(F.max("arrival_day")).first()[0]
+    pending = lines
+    if done is not None and done != BEFORE_ALL:
+        next_day = dt.datetime.strptime(str(done), "%Y%m%d") + dt.timedelta(days=1)
+        pending = lines.where(F.col("ingested_at") >= ntz_literal(next_day))
+    elif done is not None:
+        pending = lines.where(F.col("ingested_at").isNotNull())
+    days = sorted(r[0] for r in pending.select(_arrival_day().alias("day")).distinct().collect())[:max_days]
+    if not days:
+        return stored_rfm(spark, store_dir)
+    run = f"{store_dir.rstrip('/')}/run={len(runs)}"
+
+    def write(part: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{run}/{part}")
+        return spark.read.parquet(f"{run}/{part}")
+
+    clean = cleaning.clean_sales_lines(pending.where(_arrival_day() <= F.lit(days[-1])))
+    invoice = ["customer_id", "invoice_no"]
+    per_day = write("lines", clean.groupBy(*invoice, _arrival_day().alias("arrival_day")).agg(
+        F.max("invoice_date").alias("last_purchase"), money_sum("total_price").alias("monetary")
+    ))
+    first = per_day.groupBy(*invoice).agg(F.min("arrival_day").alias("arrival_day"))
+    # The pairs of a new day are few: earlier ones are reduced to those before anything else is compared.
+    seen = _read(spark, runs, "invoices").select(*invoice).join(per_day.select(*invoice), invoice, "left_semi")
+    fresh = write("invoices", first.join(seen, invoice, "left_anti").select(*invoice, "arrival_day"))
+    parts = per_day.select("customer_id", "arrival_day", "last_purchase", "monetary", F.lit(0).cast("long").alias("frequency"))
+    counts = fresh.select(
+        "customer_id", "arrival_day", F.lit(None).cast("timestamp_ntz").alias("last_purchase"),
+        F.lit(0.0).alias("monetary"), F.lit(1).cast("long").alias("frequency"),
     )
-    month = (F.col("arrival_day") / 100).cast("int").alias("arrival_month")
-    for frame, name in ((fresh, "invoices"), (deltas, "deltas")):
-        # One writer per month: a catch-up over many days writes a file per month, not per task and day.
-        (
-            frame.select("*", month)
-            .repartition("arrival_month")
-            .write.mode("append")
-            .partitionBy("arrival_month")
-            .parquet(f"{root}/{name}")
-        )
-    return stored_rfm(spark, root)
+    deltas = write("deltas", parts.unionByName(counts).groupBy("customer_id", "arrival_day").agg(*jobs.rfm_merge()))
+    before = _read(spark, runs[-1:], "customers")
+    write("customers", before.unionByName(deltas.drop("arrival_day")).groupBy("customer_id").agg(*jobs.rfm_merge()))
+    write("days", spark.createDataFrame([(day,) for day in days], SCHEMAS["days"]).coalesce(1))
+    return stored_rfm(spark, store_dir)
 
 
 def upsert_rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -63,11 +63,11 @@ def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None, tok
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read headed CSV with a declared all-text schema; missing tokens become NULL.
 
-    `multi_line` allows quoted line breaks; each file is then read by one
-    task, so parallelism comes from the number of part files.
+    `multi_line` allows quoted line breaks, but then each file is read by one
+    task. Without it large files are split.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     df = (
@@ -81,42 +81,51 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_
     return null_missing_tokens(df)
 
 
-_CANDIDATE_TYPES = ("bigint", "double", "boolean", "timestamp_ntz")
+# Types a text column can turn out to have, in the order tried, and the texts each one takes.
+# A cast alone would accept more: `10D` as a number, `y` as a boolean.
+TYPE_TEXTS = {
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z",
+    "boolean": r"^(?i:true|false)\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
 
 
-def infer_types(df: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type all its values read as.
+def infer_types(df: DataFrame, times: bool = True) -> DataFrame:
+    """Cast each text column to the first type of TYPE_TEXTS that all its values read as.
 
-    One aggregation checks every column against long, double, boolean and
-    timestamp at once; columns with no value, or values of mixed kinds,
-    stay text.
+    One aggregation checks every column against all types at once. Columns with values of
+    mixed kinds stay text, those without a value become double. Dates and times stay text
+    without `times`.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    checks = []
-    for i, c in enumerate(text_cols):
-        for t in _CANDIDATE_TYPES:
-            ok = F.col(c).isNull() | F.trim(F.col(c)).try_cast(t).isNotNull()
-            checks.append(F.min(ok.cast("int")).alias(f"{i}_{t}"))
-        checks.append(F.count(F.col(c)).alias(f"{i}_n"))
+    types = {t: texts for t, texts in TYPE_TEXTS.items() if times or t != "timestamp_ntz"}
+
+    def read_as(column: str, kind: str) -> Column:
+        text = F.trim(F.col(column))
+        return F.when(text.rlike(types[kind]), text.try_cast(kind))
+
+    checks = [
+        F.coalesce(F.bool_and(F.col(c).isNull() | read_as(c, t).isNotNull()), F.lit(True)).alias(f"{i}_{t}")
+        for i, c in enumerate(text_cols) for t in types
+    ]
     if not checks:
         return df
+    checks += [F.count(F.col(c)).alias(f"{i}_n") for i, c in enumerate(text_cols)]
     row = df.agg(*checks).first()
     chosen = {}
     for i, c in enumerate(text_cols):
-        if not row[f"{i}_n"]:
-            continue
-        for t in _CANDIDATE_TYPES:
-            if row[f"{i}_{t}"] == 1:
-                chosen[c] = t
-                break
-    return df.select(*[F.trim(F.col(c)).try_cast(chosen[c]).alias(c) if c in chosen else F.col(c) for c in df.columns])
+        fitting = [t for t in types if row[f"{i}_{t}"]] if row[f"{i}_n"] else ["double"]
+        if fitting:
+            chosen[c] = fitting[0]
+    return df.select(*[read_as(c, chosen[c]).alias(c) if c in chosen else F.col(c) for c in df.columns])
 
 
-def read_csv(spark: SparkSession, path: str, infer: bool = True, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer: bool = True, multi_line: bool = False, times: bool = True) -> DataFrame:
     """Read a headed CSV folder or file; missing tokens become NULL, types inferred if asked.
 
     Fails when the path does not exist.
     """
     header = spark.read.options(**_OPTIONS).option("multiLine", "true" if multi_line else "false").csv(path)
     df = read_csv_text(spark, path, header.columns, multi_line)
-    return infer_types(df) if infer else df
+    return infer_types(df, times) if infer else df

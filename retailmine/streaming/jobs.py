@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
-    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -25,7 +24,7 @@ from pyspark.sql.types import (
 from retailmine.functions.numeric import ntz_literal
 from retailmine.functions.parsing import country_key
 from retailmine.operators import cleaning
-from retailmine.operators.rfm import MONEY, recency_days
+from retailmine.operators.rfm import money_sum, recency_days
 from retailmine.streaming import store
 
 # Declared schema of landed sales-line files (never inferred from the stream).
@@ -45,8 +44,6 @@ LINE_SCHEMA = StructType(
 )
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 
-MONEY_TYPE = DecimalType(38, 10)
-
 RFM_SCHEMA = StructType(
     [
         StructField("customer_id", StringType()),
@@ -116,13 +113,13 @@ def rfm_delta(spark: SparkSession, clean: DataFrame, pairs_root: str, batch_id:
     """Per customer in the batch: last purchase, money and invoices not seen before."""
     per_invoice = clean.groupBy("customer_id", "invoice_no").agg(
         F.max("invoice_date").alias("last_purchase"),
-        F.sum(F.col("total_price").cast(MONEY)).alias("monetary"),
+        money_sum("total_price").alias("monetary"),
     )
     fresh = store.new_keys(spark, pairs_root, batch_id, per_invoice.select("customer_id", "invoice_no"))
     flagged = per_invoice.join(fresh.withColumn("_new", F.lit(1)), ["customer_id", "invoice_no"], "left")
     return flagged.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
-        F.sum("monetary").cast(MONEY_TYPE).alias("monetary"),
+        money_sum("monetary").alias("monetary"),
         F.count("_new").alias("frequency"),
     )
 
@@ -131,7 +128,7 @@ def rfm_merge() -> list:
     """How customer accumulators combine across batches."""
     return [
         F.max("last_purchase").alias("last_purchase"),
-        F.sum("monetary").cast(MONEY_TYPE).alias("monetary"),
+        money_sum("monetary").alias("monetary"),
         F.sum("frequency").alias("frequency"),
     ]
 
@@ -146,7 +143,7 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
         "customer_id",
         recency_days(F.col("last_purchase"), reference).cast("bigint").alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"),
+        "monetary",
     )
 
 
@@ -177,7 +174,7 @@ def daily_merge() -> list:
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_invoices").alias("n_invoices"),
         F.sum("n_customers").alias("n_customers"),
-        F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
+        money_sum("revenue").alias("revenue"),
     ]
 
 DAILY_SCHEMA = StructType(
@@ -186,7 +183,7 @@ DAILY_SCHEMA = StructType(
         StructField("n_lines", LongType()),
         StructField("n_invoices", LongType()),
         StructField("n_customers", LongType()),
-        StructField("revenue", MONEY_TYPE),
+        StructField("revenue", DoubleType()),
     ]
 )
 
@@ -197,7 +194,7 @@ def daily_delta(spark: SparkSession, clean: DataFrame, state_root: str, batch_id
     invoices = store.new_keys(spark, f"{state_root}/invoices", batch_id, dated.select("sale_date", "invoice_no"))
     customers = store.new_keys(spark, f"{state_root}/customers", batch_id, dated.select("sale_date", "customer_id"))
     lines = dated.groupBy("sale_date").agg(
-        F.count("*").alias("n_lines"), F.sum(F.col("total_price").cast(MONEY)).cast(MONEY_TYPE).alias("revenue")
+        F.count("*").alias("n_lines"), money_sum("total_price").alias("revenue")
     )
     new_inv = invoices.groupBy("sale_date").agg(F.count("*").alias("n_invoices"))
     new_cust = customers.groupBy("sale_date").agg(F.count("*").alias("n_customers"))
@@ -225,8 +222,7 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, max_
 def run_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFrame:
     """Process everything available; returns the daily table after the last batch."""
     _run(start_daily_revenue(spark, source_dir, out_dir, **kw))
-    daily = store.latest(spark, f"{out_dir.rstrip('/')}/daily", DAILY_SCHEMA)
-    return daily.withColumn("revenue", F.col("revenue").cast("double"))
+    return store.latest(spark, f"{out_dir.rstrip('/')}/daily", DAILY_SCHEMA)
 
 
 # Item co-purchase counts -------------------------------------------------
@@ -303,12 +299,12 @@ def start_hourly_revenue(
     hourly = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "country_key")
-        .agg(F.count("*").alias("n_lines"), F.sum(F.col("total_price").cast(MONEY)).alias("revenue"))
+        .agg(F.count("*").alias("n_lines"), money_sum("total_price").alias("revenue"))
         .select(
             F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
             "country_key",
             "n_lines",
-            F.col("revenue").cast("double").alias("revenue"),
+            "revenue",
         )
     )
     return (

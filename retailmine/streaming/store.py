@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to `path` finished (its _SUCCESS marker exists)."""
+    marker, fs = _fs(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Ids of the batch folders under `root` whose write completed."""
     path, fs = _fs(spark, root)

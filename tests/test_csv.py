@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from retailmine.sources import csv
 
 
@@ -17,7 +20,7 @@ def test_round_trip_keeps_text(spark):
     df = spark.createDataFrame(rows, "a string, `b c` string, d string")
     path = tempfile.mkdtemp(prefix="csv-test-") + "/out"
     csv.write_csv(df, path)
-    back = csv.read_csv_text(spark, path, ["a", "b c", "d"]).collect()
+    back = csv.read_csv_text(spark, path, ["a", "b c", "d"], multi_line=True).collect()
     got = sorted((tuple(r) for r in back), key=repr)
     want = sorted([('x "q", y', "  padded  ", "Café ñandú"), ("line\nbreak", None, None), (None, None, "N/A ")], key=repr)
     assert got == want
@@ -29,6 +32,23 @@ def test_infer_types(spark):
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "double", "timestamp_ntz", "string"]
 
 
+def test_types_need_every_text_to_fit(spark):
+    columns = {  # made-up texts and the type each column gets
+        "code": (["10D", "20F"], "string"), "yes": (["y", "n"], "string"), "comma": (["1,5", "2"], "string"),
+        "flag": (["TRUE", "false"], "boolean"), "real": (["-1e3", "Infinity"], "double"), "whole": (["+7", "08"], "bigint"),
+        "day": (["2024-01-01", "2024-01-02"], "string"), "none": ([None, None], "double"),
+    }
+    df = spark.createDataFrame(list(zip(*(texts for texts, _ in columns.values()))), ", ".join(f"{c} string" for c in columns))
+    typed = csv.infer_types(df, times=False)
+    assert {f.name: f.dataType.simpleString() for f in typed.schema} == {c: kind for c, (_, kind) in columns.items()}
+    assert typed.first()[:6] == ("10D", "y", "1,5", True, -1000.0, 7)
+
+
+def test_a_missing_file_fails(spark):
+    with pytest.raises(AnalysisException):
+        csv.read_csv(spark, tempfile.mkdtemp(prefix="csv-test-") + "/absent")
+
+
 def test_generator_is_seeded_and_in_range(spark):
     from retailmine.sources.synthetic import HEALTH_SURVEY_RANGES, uniform_integers
 

@@ -18,6 +18,7 @@ def test_matches_numpy(spark, monkeypatch, buckets, slice_rows):
         "spread": np.concatenate([rng.normal(0, 1, 400), [1e9, -1e9, 1e-9]]),
         "one": np.array([7.5]),
         "two": np.array([1.0, 2.0]),
+        "extreme": np.array([-1.7e308, 5e-324, 0.0, 1.0, 3.0, 1.7e308, 1.7e308]),
     }
     rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("ties", None)]
     df = spark.createDataFrame(rows, "g string, value double")
@@ -27,3 +28,10 @@ def test_matches_numpy(spark, monkeypatch, buckets, slice_rows):
         want = np.quantile(vs, probs)
         assert got[g][0] == len(vs)
         assert np.allclose(got[g][1:], want, rtol=1e-12, atol=1e-12), g
+
+
+def test_infinite_values_and_nan_settle(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SLICE", 1)
+    df = spark.createDataFrame([("a", v) for v in [-np.inf, 1.0, 2.0, 3.0, np.inf, np.nan, np.nan]], "g string, value double")
+    got = quantiles.exact_quantiles(df, ["g"], [1 / 6, 0.5]).first()
+    assert (got.n, got.q0, got.q1) == (7, 1.0, 3.0)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from retailmine.operators import baskets as bk
@@ -133,3 +134,35 @@ def test_upsert_catch_up_keeps_every_daily_table(spark):
         arrived = lines.where(F.to_date("ingested_at") <= F.lit(day))
         got = upsert.stored_rfm(spark, root, int(day.strftime("%Y%m%d")))
         assert as_set(got) == as_set(rfm.rfm_table(cleaning.clean_sales_lines(arrived)))
+
+
+@pytest.mark.parametrize("part", ["lines", "invoices", "deltas", "customers", "days"])
+def test_upsert_goes_on_after_a_stop_before_any_write(spark, monkeypatch, part):
+    root = tempfile.mkdtemp(prefix="upsert-stop-")
+    lines = spark.createDataFrame(FIRST + SECOND, jobs.LINE_SCHEMA)
+    upsert.upsert_rfm(spark, lines, root, max_days=1)
+    write = DataFrameWriter.parquet
+
+    def stop(writer, path, *args, **options):
+        if path.endswith(f"/{part}"):
+            raise InterruptedError(path)
+        write(writer, path, *args, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DataFrameWriter, "parquet", stop)
+        upsert.upsert_rfm(spark, lines, root)
+    assert upsert.applied_days(spark, root) == [20240301]
+    got = upsert.upsert_rfm(spark, lines, root)
+    assert {r.customer_id: (r.frequency, r.monetary) for r in got.collect()} == {"7": (2, 22.0), "8": (1, 9.5)}
+    assert upsert.applied_days(spark, root) == [20240301, 20240304]
+
+
+def test_upsert_passes_days_without_usable_lines(spark):
+    root = tempfile.mkdtemp(prefix="upsert-empty-day-")
+    junk = ("A9", "P1", "mug", "x", "TBD", "1", "7", "Spain", "u.csv")  # made up
+    rows = [(*junk, None), (*junk, T(2024, 2, 28)), *FIRST, (*junk, T(2024, 3, 2)), *SECOND]
+    lines = spark.createDataFrame(rows, jobs.LINE_SCHEMA)
+    for n in range(1, 6):
+        got = upsert.upsert_rfm(spark, lines, root, max_days=1)
+        assert len(upsert.applied_days(spark, root)) == n
+    assert as_set(got) == as_set(rfm.rfm_table(cleaning.clean_sales_lines(lines)))
