@@ -16,14 +16,15 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmine.llm.shared import key_filter, may_hold
-
 #: Kinds of spans in the order in which ties are listed; the last two are words that disclose a value.
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
 
@@ -41,6 +42,8 @@ NEAR = 80
 #: Different surroundings in which a word must stand near a value.
 LEAST_SURROUNDINGS = 3
 GENERALISE, REMOVE = 0.5, 0.8
+#: Different words that a task counts before it passes the counts on.
+COUNTED_WORDS = 200_000
 
 
 def luhn(digits: str) -> bool:
@@ -117,21 +120,19 @@ def find_and_look_around(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("spans", pa.list_(SPAN)), ("near", pa.list_(VALUE))]))
 
 
-def documents_with(docs: DataFrame, words: DataFrame, text: str) -> DataFrame:
-    """Columns `word` and `n`: in how many texts each word of `words` occurs.
-
-    A filter of fixed size is all that is broadcast. The words of the texts that pass it
-    are counted and joined.
-    """
-    bits = key_filter(words.select("word"))
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, added up over a task as far as memory allows."""
+    counts: Counter[str] = Counter()
 
-    @F.arrow_udf("array<string>")
-    def candidates(texts: pa.Array) -> pa.Array:
-        found = [[w for w in set(WORD.findall((t or "").lower())) if may_hold(bits, w)] for t in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    seen = docs.select(F.explode(candidates(F.col(text))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return words.select("word").distinct().join(seen, "word")
+    for text in chain.from_iterable(b.column(0).to_pylist() for b in batches):
+        counts.update(set(WORD.findall((text or "").lower())))
+        if len(counts) >= COUNTED_WORDS:
+            yield counted()
+            counts.clear()
+    yield counted()
 
 
 def find_personal_data(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,7 +153,7 @@ def find_personal_data(docs: DataFrame, folder: str, key: str = "doc_id", text:
     together = by_row.groupBy("value", "word").agg(F.count("*").alias("both"), F.countDistinct("around").alias("k"))
     candidates = together.where(F.col("k") >= LEAST_SURROUNDINGS).persist()
     try:
-        n_word = documents_with(docs, candidates, text)
+        n_word = docs.select(text).mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
         n_value = values.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
         shared = F.log(F.col("both") * n_docs / (F.col("n_value") * F.col("n"))) / F.log(n_docs / F.col("n_value"))
         disclosing = candidates.join(n_word, "word").join(n_value, "value").withColumn("share", shared).where(F.col("share") >= GENERALISE)
