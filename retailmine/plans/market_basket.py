@@ -69,6 +69,11 @@ def mine_basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_basket_job(spark, lines, new_work_dir(spark, "baskets"))
 
 
+def rule_scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, confidence and lift of the ten highest-support rules with their labels, to draw them as points."""
+    return mine_basket_rules(spark, tables_dir).select("label", "support", "confidence", "lift")
+
+
 def basket_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed quantity per invoice and item."""
     return bk.basket_quantities(basket_lines(spark, tables_dir))

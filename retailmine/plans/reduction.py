@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmine.operators import reduction
+from retailmine.operators.logistic import logistic_probabilities
 from retailmine.sources.tables import read_table
 
 # The survey answers used as features, in table order, and the label.
@@ -68,6 +69,12 @@ def reduce_health_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def predict_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of a positive diagnosis for every complete survey row, by logistic regression on all features."""
+    scored = logistic_probabilities(survey_rows(spark, tables_dir), HEALTH_FEATURES, HEALTH_LABEL)
+    return scored.select("respondent_id", HEALTH_LABEL, "probability")
+
+
 def run_reduction(spark: SparkSession, tables_dir: str, k: int = 2) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Whole reduction job: (projected points, the k chosen features, explained variance ratios).
 

@@ -21,10 +21,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from retailmine.functions.numeric import ntz_literal
 from retailmine.operators import cleaning
-from retailmine.operators.rfm import money_sum
+from retailmine.operators.rfm import money_sum, recency_days
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
 from retailmine.streaming import jobs, store
@@ -73,6 +74,38 @@ def stored_rfm(spark: SparkSession, store_dir: str, through_day: int | None = No
     return jobs.rfm_from_state(deltas.groupBy("customer_id").agg(*jobs.rfm_merge()))
 
 
+def rfm_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored RFM table as it stood after each applied arrival day, restored from what each day added.
+
+    One row for each arrival day and customer known by then.
+    """
+    runs = finished_runs(spark, store_dir)
+    # As many rows as days, so one task can number them.
+    days = _read(spark, runs, "days").withColumn("n", F.row_number().over(Window.orderBy("arrival_day")))
+    n_days = days.count()
+    deltas = _read(spark, runs, "deltas").join(days, "arrival_day")
+    so_far = Window.partitionBy("customer_id").orderBy("n")  # at most one row a day
+    states = deltas.select(
+        "customer_id",
+        F.max("last_purchase").over(so_far).alias("last_purchase"),
+        F.sum("frequency").over(so_far).alias("frequency"),
+        money_sum("monetary", so_far).alias("monetary"),
+        "n",
+        (F.lead("n", 1, n_days + 1).over(so_far) - 1).alias("last"),  # the state holds until the customer's next day
+    )
+    states = states.withColumn("n", F.explode(F.sequence("n", "last")))
+    latest = days.join(deltas.groupBy("n").agg(F.max("last_purchase").alias("latest")), "n", "left")
+    reference = F.max("latest").over(Window.orderBy("n")) + F.expr("INTERVAL 1 DAY")
+    dated = latest.select("n", F.try_to_date(F.col("arrival_day").cast("string"), "yyyyMMdd").alias("day"), reference.alias("reference"))
+    return states.join(dated, "n").where("monetary >= 0 and day is not null").select(
+        F.col("day").alias("arrival_day"),
+        "customer_id",
+        recency_days(F.col("last_purchase"), F.col("reference")).cast("bigint").alias("recency"),
+        "frequency",
+        "monetary",
+    )
+
+
 def upsert_rfm(spark: SparkSession, lines: DataFrame, store_dir: str, max_days: int | None = None) -> DataFrame:
     """Apply the pending arrival days of `lines` in day order; returns the stored RFM table.
 
@@ -121,3 +154,10 @@ def upsert_rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM kept current by merging each arrival day's lines into a stored table."""
     lines = read_table(spark, tables_dir, "invoice_lines")
     return upsert_rfm(spark, lines, new_work_dir(spark, "rfm-store"))
+
+
+def rfm_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after each arrival day, to check that applying lines day by day is right every day."""
+    store_dir = new_work_dir(spark, "rfm-store")
+    upsert_rfm(spark, read_table(spark, tables_dir, "invoice_lines"), store_dir)
+    return rfm_history(spark, store_dir)

@@ -8,7 +8,7 @@ the resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -104,23 +104,29 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> tupl
     return clean, quarantine
 
 
-# Running RFM ---------------------------------------------------------------
+# First-seen keys -------------------------------------------------------------
+
+def with_first_seen(lines: DataFrame, *keys: list[str]) -> DataFrame:
+    """The stream's lines, and a row of its own for each combination of keys when it is first seen.
+
+    `first_of` says which of the `keys` such a row is for; its other columns are null. Spark's
+    state store remembers the combinations, so a batch only looks up those that it holds.
+    """
+    marked = lines.withColumn("first_of", F.lit(None).cast("int"))
+    for number, key in enumerate(keys):
+        first = lines.select(*key).dropna().dropDuplicates(key).withColumn("first_of", F.lit(number))
+        marked = marked.unionByName(first, allowMissingColumns=True)
+    return marked
 
-_PAIR_SCHEMA = StructType([StructField("customer_id", StringType()), StructField("invoice_no", StringType())])
 
+# Running RFM ---------------------------------------------------------------
 
-def rfm_delta(spark: SparkSession, clean: DataFrame, pairs_root: str, batch_id: int) -> DataFrame:
+def rfm_delta(batch: DataFrame) -> DataFrame:
     """Per customer in the batch: last purchase, money and invoices not seen before."""
-    per_invoice = clean.groupBy("customer_id", "invoice_no").agg(
+    return batch.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         money_sum("total_price").alias("monetary"),
-    )
-    fresh = store.new_keys(spark, pairs_root, batch_id, per_invoice.select("customer_id", "invoice_no"))
-    flagged = per_invoice.join(fresh.withColumn("_new", F.lit(1)), ["customer_id", "invoice_no"], "left")
-    return flagged.groupBy("customer_id").agg(
-        F.max("last_purchase").alias("last_purchase"),
-        money_sum("monetary").alias("monetary"),
-        F.count("_new").alias("frequency"),
+        F.count("first_of").alias("frequency"),
     )
 
 
@@ -150,14 +156,14 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
 def start_rfm(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Keep per-customer accumulators across batches and write the RFM table after each batch."""
     out = out_dir.rstrip("/")
+    clean = cleaning.clean_sales_lines(read_line_stream(spark, source_dir, max_files_per_trigger))
+    lines = clean.select("customer_id", "invoice_no", "invoice_date", "total_price")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = cleaning.clean_sales_lines(batch)
-        delta = rfm_delta(spark, clean, f"{out}/state/invoices", batch_id)
-        state = store.merge_state(spark, f"{out}/state/customers", batch_id, delta, ["customer_id"], rfm_merge())
+        state = store.merge_state(spark, f"{out}/state/customers", batch_id, rfm_delta(batch), ["customer_id"], rfm_merge())
         store.write_batch(rfm_from_state(state), f"{out}/rfm", batch_id)
 
-    return _start(read_line_stream(spark, source_dir, max_files_per_trigger), out, "rfm", handle)
+    return _start(with_first_seen(lines, ["customer_id", "invoice_no"]), out, "rfm", handle)
 
 
 def run_rfm(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFrame:
@@ -188,35 +194,26 @@ DAILY_SCHEMA = StructType(
 )
 
 
-def daily_delta(spark: SparkSession, clean: DataFrame, state_root: str, batch_id: int) -> DataFrame:
+def daily_delta(batch: DataFrame) -> DataFrame:
     """Per sale date in the batch: lines, money, and invoices and customers new to that date."""
-    dated = clean.withColumn("sale_date", F.to_date("invoice_date"))
-    invoices = store.new_keys(spark, f"{state_root}/invoices", batch_id, dated.select("sale_date", "invoice_no"))
-    customers = store.new_keys(spark, f"{state_root}/customers", batch_id, dated.select("sale_date", "customer_id"))
-    lines = dated.groupBy("sale_date").agg(
-        F.count("*").alias("n_lines"), money_sum("total_price").alias("revenue")
-    )
-    new_inv = invoices.groupBy("sale_date").agg(F.count("*").alias("n_invoices"))
-    new_cust = customers.groupBy("sale_date").agg(F.count("*").alias("n_customers"))
-    return lines.join(new_inv, "sale_date", "left").join(new_cust, "sale_date", "left").select(
-        "sale_date",
-        "n_lines",
-        F.coalesce("n_invoices", F.lit(0)).cast("bigint").alias("n_invoices"),
-        F.coalesce("n_customers", F.lit(0)).cast("bigint").alias("n_customers"),
-        "revenue",
+    return batch.groupBy("sale_date").agg(
+        F.count(F.when(F.col("first_of").isNull(), 1)).alias("n_lines"),
+        F.count(F.when(F.col("first_of") == 0, 1)).alias("n_invoices"),
+        F.count(F.when(F.col("first_of") == 1, 1)).alias("n_customers"),
+        money_sum("total_price").alias("revenue"),
     )
 
 
 def start_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 64) -> StreamingQuery:
     """Keep a table of totals per sale date, updated by each batch (late lines included)."""
     out = out_dir.rstrip("/")
+    clean = cleaning.clean_sales_lines(read_line_stream(spark, source_dir, max_files_per_trigger))
+    lines = clean.select(F.to_date("invoice_date").alias("sale_date"), "invoice_no", "customer_id", "total_price")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = cleaning.clean_sales_lines(batch)
-        delta = daily_delta(spark, clean, f"{out}/state", batch_id)
-        store.merge_state(spark, f"{out}/daily", batch_id, delta, ["sale_date"], daily_merge())
+        store.merge_state(spark, f"{out}/daily", batch_id, daily_delta(batch), ["sale_date"], daily_merge())
 
-    return _start(read_line_stream(spark, source_dir, max_files_per_trigger), out, "daily", handle)
+    return _start(with_first_seen(lines, ["sale_date", "invoice_no"], ["sale_date", "customer_id"]), out, "daily", handle)
 
 
 def run_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFrame:
@@ -276,6 +273,24 @@ def run_item_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, **k
 
 # Watermarked hourly revenue ----------------------------------------------
 
+def _postdated() -> Column:
+    return F.coalesce(F.col("invoice_date") > F.col("ingested_at"), F.lit(False))
+
+
+def start_postdated_lines(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 64) -> StreamingQuery:
+    """Keep the lines dated after their arrival in `postdated`, for someone to correct."""
+    out = out_dir.rstrip("/")
+    clean = cleaning.clean_sales_lines(read_line_stream(spark, source_dir, max_files_per_trigger))
+    return (
+        clean.where(_postdated())
+        .writeStream.format("parquet")
+        .option("path", f"{out}/postdated")
+        .option("checkpointLocation", f"{out}/_checkpoints/postdated")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_hourly_revenue(
     spark: SparkSession,
     source_dir: str,
@@ -287,11 +302,12 @@ def start_hourly_revenue(
 
     Event time is the sale time. Lines arriving after their hour was
     finalised (sale time older than the latest seen minus `lateness`) are
-    dropped by the watermark, so every hour is written exactly once.
+    dropped by the watermark, so every hour is written exactly once. Lines dated after their
+    arrival take no part, as one wrong year would end every hour; see `start_postdated_lines`.
     """
     out = out_dir.rstrip("/")
     clean = cleaning.clean_sales_lines(read_line_stream(spark, source_dir, max_files_per_trigger))
-    timed = clean.select(
+    timed = clean.where(~_postdated()).select(
         F.col("invoice_date").cast("timestamp").alias("event_time"),
         country_key("country").alias("country_key"),
         "total_price",
@@ -318,6 +334,7 @@ def start_hourly_revenue(
 
 
 def run_hourly_revenue(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFrame:
-    """Process everything available; returns the finalised hours."""
+    """Process everything available; returns the finalised hours. Postdated lines go to a table beside them."""
+    _run(start_postdated_lines(spark, source_dir, out_dir))
     _run(start_hourly_revenue(spark, source_dir, out_dir, **kw))
     return spark.read.parquet(f"{out_dir.rstrip('/')}/hourly")

@@ -68,3 +68,25 @@ def test_chi2_scores_match_sql(spark, small_tables):
     got = rows_of([(r.feature, r.position, r.score) for r in job.chi2_scores(spark, small_tables).collect()])
     want = rows_of(duck(small_tables).execute(job.CHI2_SCORE_SQL).fetchall())
     assert got == want
+
+
+def test_diagnosis_probabilities_maximise_the_likelihood(spark, small_tables):
+    from retailmine.plans import reduction as job
+
+    rows = job.survey_rows(spark, small_tables).toPandas()
+    scored = job.predict_diagnosis(spark, small_tables).toPandas()
+    assert len(scored) == len(rows) and scored["probability"].between(0, 1).all()
+    # At the maximum, the probabilities reproduce the sums of the constant and of every feature.
+    x, y = rows[list(job.HEALTH_FEATURES)].to_numpy(float), rows[job.HEALTH_LABEL].to_numpy(float)
+    p = scored["probability"].to_numpy()
+    assert (scored["respondent_id"].to_numpy() == rows["respondent_id"].to_numpy()).all()
+    assert p.sum() == pytest.approx(y.sum(), rel=1e-6)
+    assert np.allclose(p @ x, y @ x, rtol=1e-6)
+
+
+def test_diagnosis_with_one_label_or_no_rows(spark):
+    from retailmine.operators.logistic import logistic_probabilities
+
+    rows = spark.createDataFrame([(1.0, 1), (2.0, 1)], "x double, y long")
+    assert [r.probability for r in logistic_probabilities(rows, ["x"], "y").collect()] == [1.0, 1.0]
+    assert logistic_probabilities(rows.limit(0), ["x"], "y").count() == 0

@@ -113,6 +113,24 @@ def test_hourly_revenue_drops_lines_after_watermark(spark, dirs):
     assert all(n == 1 for _, n in got)
 
 
+def test_hourly_revenue_sets_postdated_lines_aside(spark, dirs):
+    landing, out = dirs
+    line = ("P1", "mug", "1")
+    rows = [  # made up: one sale is dated 70 years after it arrived
+        ("C1", *line, "2094-03-01 10:10:00", "5.0", "7", "Spain", "u.csv", T(2024, 3, 1, 11)),
+        ("C2", *line, "2024-03-01 10:10:00", "5.0", "7", "Spain", "u.csv", T(2024, 3, 1, 11)),
+        ("C3", *line, "2024-03-02 10:10:00", "5.0", "7", "Spain", "u.csv", T(2024, 3, 2, 11)),
+        ("C4", *line, "2024-03-03 10:10:00", "5.0", "7", "Spain", "u.csv", T(2024, 3, 3, 11)),
+    ]
+    for number, row in enumerate(rows):
+        land(spark, landing, str(number), [row])
+        for f in os.listdir(os.path.join(landing, str(number))):
+            os.utime(os.path.join(landing, str(number), f), (1_000_000 + number * 100,) * 2)
+    hours = {r.hour_start for r in jobs.run_hourly_revenue(spark, landing, out, max_files_per_trigger=1).collect()}
+    assert hours == {T(2024, 3, 1, 10), T(2024, 3, 2, 10)}
+    assert [r.invoice_no for r in spark.read.parquet(f"{out}/postdated").collect()] == ["C1"]
+
+
 def test_upsert_day_by_day_equals_full_table(spark):
     root = tempfile.mkdtemp(prefix="upsert-test-")
     lines = spark.createDataFrame(FIRST + SECOND, jobs.LINE_SCHEMA)
@@ -133,7 +151,9 @@ def test_upsert_catch_up_keeps_every_daily_table(spark):
     for day in sorted({r[-1].date() for r in FIRST + SECOND}):
         arrived = lines.where(F.to_date("ingested_at") <= F.lit(day))
         got = upsert.stored_rfm(spark, root, int(day.strftime("%Y%m%d")))
-        assert as_set(got) == as_set(rfm.rfm_table(cleaning.clean_sales_lines(arrived)))
+        want = as_set(rfm.rfm_table(cleaning.clean_sales_lines(arrived)))
+        assert as_set(got) == want
+        assert as_set(upsert.rfm_history(spark, root).where(F.col("arrival_day") == day).drop("arrival_day")) == want
 
 
 @pytest.mark.parametrize("part", ["lines", "invoices", "deltas", "customers", "days"])
