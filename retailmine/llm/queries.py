@@ -135,9 +135,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = passages.repeated_passages(docs, new_work_dir(spark, "passages"))
-    length = F.col("end") - F.col("start")
     other = found.select(
-        F.col("source").alias("doc_id"), F.col("source_start").alias("start"), (F.col("source_start") + length).alias("end"), F.col("doc_id").alias("source")
+        F.col("source").alias("doc_id"), F.col("source_start").alias("start"), F.col("source_end").alias("end"), F.col("doc_id").alias("source")
     )
     places = found.select("doc_id", "start", "end", "source").union(other).groupBy("doc_id", "start", "end").agg(F.min("source").alias("source"))
     listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"), F.min("source").alias("first_source"))
