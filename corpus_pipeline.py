@@ -22,8 +22,8 @@ def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs, new_work_dir(spark, "near-duplicates"))
+    """Keeps one document of each group of near-duplicates, which share four fifths of their runs of words or more."""
+    groups = near_duplicates.group_near_duplicates(docs, new_work_dir(spark, "near-duplicates"), percent=80)
     return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from retailmine.llm.components import connected_components
 
-#: 36 bands of 7 coordinates miss one in a million pairs with a similarity of 0.85.
-BANDS, ROWS = 36, 7
-COORDINATES = BANDS * ROWS
+#: Bands and coordinates in each, by the lowest percentage they serve: 36 of 7 miss one in a million
+#: pairs with a similarity of 0.85, and 42 of 6 miss three in a million with 0.8.
+BANDS = {85: (36, 7), 80: (42, 6)}
+COORDINATES = 252
 RUN = 5
 
 #: Runs in a tile of texts compared at once; each text counts for 256 more, so a tile has 1,024 at most.
@@ -68,22 +69,23 @@ def sketch(elements: np.ndarray) -> np.ndarray:
             return filled
 
 
-def band_keys(filled: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a sketch."""
-    keys = np.arange(BANDS, dtype="uint64")
-    for column in filled.reshape(BANDS, ROWS).T:
+def band_keys(filled: np.ndarray, percent: int) -> np.ndarray:
+    """One 64-bit key for each band of a sketch, for pairs that are similar by `percent` or more."""
+    bands, rows = next(shape for least, shape in BANDS.items() if percent >= least)
+    keys = np.arange(bands, dtype="uint64")
+    for column in filled.reshape(bands, rows).T:
         keys = mixed(keys * _GOLDEN + column)
     return keys.view("int64")
 
 
-def with_sketches(docs: DataFrame, text: str = "text") -> DataFrame:
+def with_sketches(docs: DataFrame, percent: int, text: str = "text") -> DataFrame:
     """Adds `n_shingles`, `set_id` (a digest of the set of runs) and `bands`; the last two are null without words."""
 
     @F.arrow_udf("struct<n_shingles:long,set_id:binary,bands:array<long>>")
     def describe(texts: pa.Array) -> pa.Array:
         sets = [word_runs(t) for t in texts.to_pylist()]
         digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        bands = [band_keys(sketch(s)) if len(s) else None for s in sets]
+        bands = [band_keys(sketch(s), percent) if len(s) else None for s in sets]
         columns = pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(columns, ["n_shingles", "set_id", "bands"])
 
@@ -155,16 +157,16 @@ def group_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, key:
     """Adds `n_shingles`, `component_id` and `kept` to the ids of `docs`, one row for each row.
 
     Documents are linked if 100 * intersection >= `percent` * union of their sets of runs,
-    for a `percent` of at least 85. `component_id` is the smallest key that links lead
+    for a `percent` of at least 80. `component_id` is the smallest key that links lead
     to, and `kept` marks the document with that key. Texts that are null or without
     words are linked with nothing. Rows with a null key stay, with a null component.
     `folder` must be new and reachable by every executor; tables are written there.
     """
-    if percent < 85:
-        raise ValueError("the bands find pairs from 85 percent on")
+    if percent < min(BANDS):
+        raise ValueError(f"the bands find pairs from {min(BANDS)} percent on")
     spark = docs.sparkSession
     named = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    with_sketches(named).drop("text").write.parquet(f"{folder}/sketches")
+    with_sketches(named, percent).drop("text").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     known = sketches.where("id is not null and set_id is not null")
     copies = known.groupBy("set_id").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"))

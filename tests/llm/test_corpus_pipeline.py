@@ -20,3 +20,11 @@ def test_stages_run_on_an_empty_table(spark, tmp_path):
     empty.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_with_a_similarity_of_four_fifths_are_near_duplicates(spark):
+    # Invented words; two of a hundred are changed in the copy, which leaves 86 of 106 runs in common.
+    words = [f"w{i}" for i in range(100)]
+    copy = [*words[:30], "changed", *words[31:60], "changed", *words[61:]]
+    docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(copy)), (2, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == {0, 2}

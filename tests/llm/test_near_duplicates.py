@@ -12,12 +12,12 @@ def runs(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     """Size of each document's set and the smallest id it is connected with."""
     sets = {i: runs(t) for i, t in rows}
     group = {i: i for i in sets}
     for a, b in combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
@@ -36,8 +36,8 @@ def made_up_families(seed=3):
     return [(int(i), rows[j]) for i, j in enumerate(draw.permutation(len(rows)))]
 
 
-def grouped(frame, folder):
-    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.group_near_duplicates(frame, str(folder)).collect()}
+def grouped(frame, folder, **options):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.group_near_duplicates(frame, str(folder), **options).collect()}
 
 
 def test_groups_equal_brute_force(spark, tmp_path, monkeypatch, small_tables):
@@ -51,6 +51,13 @@ def test_groups_equal_brute_force(spark, tmp_path, monkeypatch, small_tables):
     assert grouped(stored, tmp_path / "c") == brute_force([(r.doc_id, r.text) for r in stored.collect()])
 
 
+def test_lower_similarity_equals_brute_force(spark, tmp_path):
+    rows = made_up_families(seed=4)
+    assert brute_force(rows, 80) != brute_force(rows)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert grouped(frame, tmp_path / "a", percent=80) == brute_force(rows, 80)
+
+
 def test_odd_and_empty_tables(spark, tmp_path, odd_documents):
     found = near.group_near_duplicates(odd_documents, str(tmp_path / "a"))
     assert found.count() >= odd_documents.count()
