@@ -2,12 +2,12 @@
 
 Emails, IP addresses, card and phone numbers are found by their form. A reader may
 still guess a hidden value from the words around it, so words count too: if a word
-occurs near one value far more often than chance, it carries a large share of the
+occurs in the texts with one value far more often than chance, it carries a large share of the
 information in that value (their pointwise mutual information over the value's own
 information content). Words above one threshold are generalised, above a higher one
-removed, wherever they stand near that value.
+removed, wherever they stand in a text with that value.
 
-Only words near found values are candidates, and they must be near the same value in
+All words of these texts are candidates, but they and the value must occur together in
 several different surroundings, as copies of one text prove nothing. How often a candidate
 occurs at all is counted over every document.
 """
@@ -18,13 +18,15 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.llm.shared import key_filter, may_hold
+
 #: Kinds of spans in the order in which ties are listed; the last two are words that disclose a value.
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
 
@@ -37,12 +39,12 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 
-#: Characters on either side of a value in which words are near it.
-NEAR = 80
-#: Different surroundings in which a word must stand near a value.
+#: Characters on either side of a value, and words on either side of a word, that are its surroundings.
+NEAR, NEAR_WORDS = 80, 5
+#: Different surroundings in which a word and a value must occur together.
 LEAST_SURROUNDINGS = 3
 GENERALISE, REMOVE = 0.5, 0.8
-#: Different words that a task counts before it passes the counts on.
+#: Different words, or pairs of a value and a word, that a task counts before it passes the counts on.
 COUNTED_WORDS = 200_000
 
 
@@ -84,40 +86,78 @@ def find_values(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_words(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """For each value its own text, a digest of its surroundings and the words near it, outside all values."""
-    hidden = np.zeros(len(text) + 1, bool)
-    for start, _, end in spans:
-        hidden[start:end] = True
-    near = []
-    for start, _, end in spans:
-        words = [
-            {"word": m[0].lower(), "start": m.start(), "end": m.end()}
-            for m in WORD.finditer(text, max(0, start - NEAR), end + NEAR)
-            if not hidden[m.start() : m.end()].any()
-        ]
-        around = zlib.crc32(" ".join(w["word"] for w in words).encode())
-        near.append({"value": text[start:end].lower(), "surroundings": around, "words": words})
-    return near
+def open_words(text: str, spans: list[dict]) -> list[tuple[str, int, int]]:
+    """(word, start, end) of each word that no value covers."""
+    change = [0] * (len(text) + 1)
+    for span in spans:
+        change[span["start"]] += 1
+        change[span["end"]] -= 1
+    covered = list(accumulate((depth > 0 for depth in accumulate(change)), initial=0))
+    return [(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text) if covered[m.start()] == covered[m.end()]]
+
+
+def surroundings(text: str, spans: list[dict], frequent: Broadcast) -> tuple[dict[str, int], list[tuple[str, int, int]]]:
+    """A digest of what surrounds each value that may be frequent, and the words of the text if there is such a value."""
+    held = [(v, s) for s in spans if may_hold(frequent, v := text[s["start"] : s["end"]].lower())]
+    if not held:
+        return {}, []
+    words, around = open_words(text, spans), {}
+    for value, span in held:
+        near = [w for w, start, end in words if end > span["start"] - NEAR and start < span["end"] + NEAR]
+        digest = zlib.crc32(" ".join(near).encode())
+        around[value] = min(digest, around.get(value, digest))
+    return around, words
 
 
 SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-NEARBY = pa.struct([("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-VALUE = pa.struct([("value", pa.string()), ("surroundings", pa.int64()), ("words", pa.list_(NEARBY))])
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-VALUES = "array<struct<value:string,surroundings:long,words:array<struct<word:string,start:int,end:int>>>>"
 
 
-def find_and_look_around(texts: pa.Array) -> pa.Array:
-    """The values of each text and the words near them."""
-    rows = []
-    for text in texts.to_pylist():
-        spans = find_values(text)
-        rows.append({
-            "spans": [dict(zip(("start", "kind", "end"), s)) for s in spans],
-            "near": nearby_words(text, spans) if spans else [],
-        })
-    return pa.array(rows, pa.struct([("spans", pa.list_(SPAN)), ("near", pa.list_(VALUE))]))
+def find_spans(texts: pa.Array) -> pa.Array:
+    """The values of each text."""
+    return pa.array([[dict(zip(("start", "kind", "end"), s)) for s in find_values(t)] for t in texts.to_pylist()], pa.list_(SPAN))
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """In how many texts each frequent value and word occur together, and in which surroundings, of which a few are enough."""
+    counts: dict[tuple[str, str], tuple[int, tuple[int, ...]]] = {}
+
+    def counted() -> pa.RecordBatch:
+        values, words = ([pair[i] for pair in counts] for i in (0, 1))
+        n, around = ([c[i] for c in counts.values()] for i in (0, 1))
+        columns = [pa.array(values, pa.string()), pa.array(words, pa.string()), pa.array(n, pa.int64()), pa.array(around, pa.list_(pa.int64()))]
+        return pa.record_batch(columns, ["value", "word", "n", "around"])
+
+    for row in chain.from_iterable(b.to_pylist() for b in batches):
+        values, places = surroundings(row["text"], row["spans"], frequent)
+        words = [w for w, _, _ in places]
+        first = {w: i for i, w in reversed(list(enumerate(words)))}
+        near = {w: " ".join(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]).encode() for w, i in first.items()}
+        for value, digest in values.items():
+            for word, beside in near.items():
+                n, around = counts.get((value, word), (0, ()))
+                if len(around) < LEAST_SURROUNDINGS and (both := zlib.crc32(beside, digest)) not in around:
+                    around = (*around, both)
+                counts[value, word] = n + 1, around
+            if len(counts) >= COUNTED_WORDS:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
+def find_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast, disclosing: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Every place of a word that may disclose a value of its text."""
+    names = "row", "value", "word", "start", "end"
+    schema = pa.schema(list(zip(names, (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int32()))))
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            values, places = surroundings(row["text"], row["spans"], frequent)
+            words = {w for w, _, _ in places}
+            for value in values:
+                telling = {w for w in words if may_hold(disclosing, f"{value} {w}")}
+                found += [(row["row"], value, *place) for place in places if place[0] in telling]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, f)) for f in found], schema)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,28 +182,31 @@ def find_personal_data(docs: DataFrame, folder: str, key: str = "doc_id", text:
     `folder` must be new and reachable by every executor.
     """
     spark = docs.sparkSession
-    find = F.arrow_udf(find_and_look_around, f"struct<spans:{SPANS},near:{VALUES}>")
-    found = docs.select(F.col(key), F.monotonically_increasing_id().alias("row"), find(F.col(text)).alias("f"))
-    found.select(key, "row", "f.spans", "f.near").write.parquet(folder)
+    found = docs.select(F.col(key), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    found = found.withColumn("spans", F.arrow_udf(find_spans, SPANS)("text"))
+    found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))).write.parquet(folder)
     stored = spark.read.parquet(folder)
     n_docs = stored.count()
-    values = stored.select("row", F.explode("near").alias("v")).select("row", "v.*")
-    words = values.select("row", "value", "surroundings", F.explode("words").alias("w")).select("row", "value", "surroundings", "w.*")
-    by_row = words.groupBy("value", "word", "row").agg(F.min("surroundings").alias("around"))
-    together = by_row.groupBy("value", "word").agg(F.count("*").alias("both"), F.countDistinct("around").alias("k"))
-    candidates = together.where(F.col("k") >= LEAST_SURROUNDINGS).persist()
-    try:
-        n_word = docs.select(text).mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        n_value = values.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-        shared = F.log(F.col("both") * n_docs / (F.col("n_value") * F.col("n"))) / F.log(n_docs / F.col("n_value"))
-        disclosing = candidates.join(n_word, "word").join(n_value, "value").withColumn("share", shared).where(F.col("share") >= GENERALISE)
-        kind = F.when(F.col("share") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
-        more = words.join(disclosing.select("value", "word", kind.alias("kind")), ["value", "word"])
-        more = more.groupBy("row", "start", "end").agg(F.max("kind").alias("kind"))
-        more = more.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
-        more.write.parquet(f"{folder}-words")
-    finally:
-        candidates.unpersist()
+    holding = stored.where("text is not null").select("row", "text", "spans")
+    listed = F.array_distinct(F.transform("spans", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"]))))
+    n_value = holding.select(F.explode(listed).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
+    n_value.where(F.col("n_value") >= LEAST_SURROUNDINGS).write.parquet(f"{folder}-values")  # the others can't have as many surroundings
+    n_value = spark.read.parquet(f"{folder}-values")
+    frequent = key_filter(n_value.select("value"))
+    pairs = holding.mapInArrow(lambda b: count_pairs(b, frequent), "value string, word string, n long, around array<long>")
+    together = pairs.groupBy("value", "word").agg(F.sum("n").alias("both"), F.flatten(F.collect_list("around")).alias("around"))
+    candidates = together.where(F.size(F.array_distinct("around")) >= LEAST_SURROUNDINGS).drop("around")
+    n_word = docs.select(text).mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    shared = F.log(F.col("both") * n_docs / (F.col("n_value") * F.col("n"))) / F.log(n_docs / F.col("n_value"))
+    disclosing = candidates.join(n_value, "value").join(n_word, "word").withColumn("share", shared).where(F.col("share") >= GENERALISE)
+    kind = F.when(F.col("share") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
+    disclosing.select("value", "word", kind.alias("kind")).write.parquet(f"{folder}-disclosing")
+    disclosing = spark.read.parquet(f"{folder}-disclosing")
+    telling = key_filter(disclosing.select(F.concat_ws(" ", "value", "word")))
+    places = holding.mapInArrow(lambda b: find_pairs(b, frequent, telling), "row long, value string, word string, start int, end int")
+    more = places.join(disclosing, ["value", "word"]).groupBy("row", "start", "end").agg(F.max("kind").alias("kind"))
+    more = more.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
+    more.write.parquet(f"{folder}-words")
     more = spark.read.schema(f"row long, more {SPANS}").parquet(f"{folder}-words")
     spans = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPANS))))
     return stored.select(key, "row", "spans").join(more, "row", "left").select(key, spans.alias("spans"))

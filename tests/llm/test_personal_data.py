@@ -69,6 +69,23 @@ def test_words_that_disclose_a_value_are_found_and_go(spark, tmp_path):
     assert not any("Projectx" in t or "boss" in t for t in clean.values()) and "[email] hello" in clean[0]
 
 
+def test_words_far_from_a_value_are_tested_and_go_everywhere(spark, tmp_path):
+    # Invented words and address; `projectx` stands at both ends of long texts with the address in their middle.
+    draw = random.Random(9)
+
+    def text(n):
+        return ["w" + "".join(draw.choices("abcdefgh", k=2)) for _ in range(n)]
+
+    rows = [(i, " ".join(text(90))) for i in range(60)]
+    for i in range(6):
+        rows[i] = i, " ".join(["Projectx", *text(45), "boss@firm.example", *text(45), "projectx", "end"])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = pd_.find_personal_data(docs, str(tmp_path / "a"))
+    clean = {r.doc_id: r.text for r in pd_.redact_texts(docs, found).collect()}
+    assert not any("projectx" in t.lower() or "boss" in t for t in clean.values())
+    assert all(clean[i] == t for i, t in rows[6:])
+
+
 def test_odd_and_empty_tables(spark, tmp_path, odd_documents):
     for name, frame in (("a", odd_documents), ("b", odd_documents.limit(0))):
         found = pd_.find_personal_data(frame, str(tmp_path / name))
