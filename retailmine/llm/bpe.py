@@ -7,16 +7,14 @@ negative rank, with identity normalisation. sentencepiece then joins, again and
 again, the neighbouring pair of lowest rank, which is what byte-level BPE does.
 
 A text is first cut into pre-tokens by the split pattern, and no merge
-crosses them. Decoding maps ids back to pieces and pieces back to bytes.
+crosses them. Decoding maps ids back to pieces and pieces back to bytes. Each distinct
+word is split and encoded once (see `chunks`).
 """
 
 from __future__ import annotations
 
 import base64
-import re
-from array import array
-from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +22,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.llm.chunks import ChunkTable, after_letters, id_lists, slices
 from retailmine.llm.shared import built
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A space between two other characters always starts a pre-token, so texts can be cut before it first.
-WORD_GAP = re.compile(r"(?<=\S)(?= \S)")
-
-#: Words whose ids one Python worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
-
-
 def byte_characters() -> list[str]:
     """One printable character for each byte: itself where printable, else one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -69,8 +61,22 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-def packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def word_begins(data: np.ndarray) -> np.ndarray:
+    """Marks places where a pre-token begins for certain, so that chunks are mostly words.
+
+    These are a space between two characters that are no white space, a line break between such and what
+    follows it, and punctuation after a letter. Characters from blocks that hold white space beyond ASCII (UTF-8 bytes C2 and E1 to E3) count as such.
+    """
+    black = (data > 0x20) & (data != 0x7F)
+    unsure = np.flatnonzero((data == 0xC2) | (data >= 0xE1) & (data <= 0xE3))
+    for ahead in range(3):
+        black[unsure[unsure + ahead < len(data)] + ahead] = False
+    line, gap = data == 0x0A, (data == 0x0A) | (data == 0x20)
+    gap[1:] &= black[:-1]
+    gap[:-1] &= black[1:]
+    begins = gap | after_letters(data)
+    begins[1:] |= (line & gap)[:-1]
+    return begins
 
 
 class ByteBpe:
@@ -80,50 +86,35 @@ class ByteBpe:
         from sentencepiece import SentencePieceProcessor
 
         self.pieces = SentencePieceProcessor(model_proto=model)
-        self.letters = byte_characters()
-        value = {c: b for b, c in enumerate(self.letters)}
+        letters = byte_characters()
+        value = {c: b for b, c in enumerate(letters)}
         names = [self.pieces.id_to_piece(i) for i in range(len(self.pieces) - 1)]
-        self.token_bytes = [bytes(map(value.__getitem__, name)) for name in names]
-        self.whole = {token: i for i, token in enumerate(self.token_bytes)}
+        self.token_bytes = pa.array([bytes(map(value.__getitem__, name)) for name in names], pa.binary())
+        self.whole = {name: [i] for i, name in enumerate(names)}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.by_latin = {b: c for b, c in enumerate(self.letters)}
-        # Ids as the bytes of 32-bit integers, which join fast and take little memory.
-        self.words: dict[str, bytes] = {}
-        self.pretokens: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Remembers the ids of words, each the ids of its matches of the split pattern."""
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self.words = {}
-        if len(self.pretokens) > CACHED_WORDS:
-            self.pretokens = {}
-        parts = {w: self.split.findall(w) for w in words}
-        data = {p: p.encode() for p in set(chain.from_iterable(parts.values())).difference(self.pretokens)}
+        self.by_latin = {b: c for b, c in enumerate(letters)}
+        self.table = ChunkTable(self.merge, word_begins)
+
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word: those of its matches of the split pattern."""
+        parts = [[w] if w.removeprefix(" ").isalpha() else self.split.findall(w) for w in words]
+        pretokens = list(set(chain.from_iterable(parts)))
+        letters = "".join(pretokens).encode().decode("latin-1").translate(self.by_latin)
+        ends = list(accumulate(map(len, map(str.encode, pretokens)), initial=0))
+        texts = [letters[start:end] for start, end in pairwise(ends)]
         # A pre-token that is a token stands for itself; the others are merged.
-        self.pretokens.update((p, packed([self.whole[d]])) for p, d in data.items() if d in self.whole)
-        merged = [p for p, d in data.items() if d not in self.whole]
-        texts = [data[p].decode("latin-1").translate(self.by_latin) for p in merged]
-        self.pretokens.update(zip(merged, map(packed, self.pieces.encode(texts, num_threads=1))))
-        for word, found in parts.items():
-            self.words[word] = b"".join(map(self.pretokens.__getitem__, found))
-
-    def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text. Words are told apart with the space before them, as the split pattern has it."""
-        for at in range(0, len(texts), 16):
-            cut = [WORD_GAP.split(t) for t in texts[at : at + 16]]
-            if new := set(chain.from_iterable(cut)).difference(self.words):
-                before = self.words
-                self.learn(new)
-                if self.words is not before:  # it began afresh
-                    self.learn(set(chain.from_iterable(cut)).difference(self.words))
-            for words in cut:
-                yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), "int32")
-
-    def encode(self, text: str) -> list[int]:
-        return next(self.encode_batch([text])).tolist()
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        known = {p: self.whole[t] for p, t in zip(pretokens, texts) if t in self.whole}
+        merged = [(p, t) for p, t in zip(pretokens, texts) if p not in known]
+        known.update(zip((p for p, _ in merged), self.pieces.encode([t for _, t in merged], num_threads=1)))
+        return [known[p[0]] if len(p) == 1 else [*chain.from_iterable(map(known.__getitem__, p))] for p in parts]
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for; a null list stands for none."""
+        tokens = self.token_bytes.take(lists.flatten())
+        _, ends, data = tokens.buffers()
+        at = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+        ends = np.frombuffer(ends, "int32")[tokens.offset :][at] if len(tokens) else np.zeros(len(at), "int32")
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(np.ascontiguousarray(ends)), data or pa.py_buffer(b"")])
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -135,10 +126,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = built(shared, ByteBpe)
-        found = list(codec.encode_batch([t or "" for t in texts.to_pylist()]))
-        ends = np.cumsum([0, *map(len, found)], dtype="int32")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, "int32")])))
+        return pa.concat_arrays([id_lists(*built(shared, ByteBpe).table.ids(part)) for part in slices(texts)] or [pa.array([], pa.list_(pa.int32()))])
 
     # Without the mark, Spark would encode again for each expression that uses the ids.
     return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
@@ -150,15 +138,24 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids", out: str =
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = built(shared, ByteBpe)
-        return pa.array([codec.decode(x.values.tolist() if x.is_valid else []) for x in lists], pa.binary())
+        return built(shared, ByteBpe).decode(lists)
 
     return docs.withColumn(out, decode(F.col(ids)))
 
 
-def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encodes each text by the ranks in `rank_file` and decodes the ids: adds `token_ids` and `decoded`."""
-    model = serialise_model(read_ranks(rank_file))
-    return decode_ids(encode_texts(docs, model), model)
+def round_trip(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """Encodes each text by the ranks in `rank_file` and decodes the ids: adds `token_ids` and `decoded`.
 
+    Both happen in one pass, so the ids needn't return to Python.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(serialise_model(read_ranks(rank_file)))
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+    def code(texts: pa.Array) -> pa.Array:
+        codec = built(shared, ByteBpe)
+        lists = [id_lists(*codec.table.ids(part)) for part in slices(texts)] or [pa.array([], pa.list_(pa.int32()))]
+        columns = pa.concat_arrays(lists), pa.concat_arrays([codec.decode(x) for x in lists])
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
+    coded = docs.withColumn("_coded", code.asNondeterministic()(F.col(text)))
+    return coded.withColumns({c: F.col("_coded")[c] for c in ("token_ids", "decoded")}).drop("_coded")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmine.llm import bpe, decontamination, language, near_duplicates, passages, personal_data, placement, quality, sequences, toxicity
+from retailmine.llm import bpe, decontamination, language, near_duplicates, passages, personal_data, pieces, placement, quality, sequences, toxicity
 from retailmine.llm.shared import ship_package
 from retailmine.sources import tables
 from retailmine.sources.workspace import new_work_dir
@@ -45,6 +45,19 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of SentencePiece ids, digest of the ids and digest of the decoded text of each document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        coded = pieces.round_trip(docs, file.read())
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether the fixed rules and its group's spread keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")

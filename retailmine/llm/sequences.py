@@ -12,34 +12,40 @@ the corpus, so a repeated task leaves nothing double.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from retailmine.llm.chunks import ChunkTable, after_letters, slices
 from retailmine.llm.shared import built
 
 LENGTH = 1024
 #: Sequences in one record batch.
 BATCH = 512
-#: Words whose ids one Python worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+#: Marks that may join the letter before them in one character; capital and small letters differ in which.
+COMBINING = r"[\x{0300}-\x{036F}]"
 
 
-#: A lone full stop or comma after a letter; it is a token of its own, so a space before it changes nothing.
-LONE_STOP = re.compile(r"\.(?<=[a-zA-Zß-öø-ÿ]\.)(?=[ \n]|$)")
-LONE_COMMA = re.compile(r",(?<=[a-zA-Zß-öø-ÿ],)(?=[ \n]|$)")
+def word_begins(data: np.ndarray) -> np.ndarray:
+    """Marks the beginning and the end of spaces and line breaks, and punctuation after a letter, which is no part of its word.
+
+    Punctuation isn't marked beside a capital sigma (UTF-8 bytes CE and A3), whose lower case depends on the letters around.
+    """
+    blank = (data == 0x20) | (data == 0x0A)
+    begins = np.zeros(len(data), bool) if ((data[:-1] == 0xCE) & (data[1:] == 0xA3)).any() else after_letters(data)
+    begins[1:] |= blank[1:] != blank[:-1]
+    return begins
 
 
 class WordTokenizer:
-    """A tokenizer that never joins words across white space, with a memory of the words it has met.
+    """A tokenizer that never joins words across white space, with a table of the words it has met (see `chunks`).
 
     It must mark the last token of a word with `</w>`.
     """
@@ -52,36 +58,32 @@ class WordTokenizer:
         self.size = self.tokenizer.get_vocab_size()
         rules = self.tokenizer.normalizer
         self.lowers = rules is not None and rules.normalize_str("A") == "a"
-        self.last = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
-        self.known: dict[str, bytes] = {"": b""}  # ids as the bytes of 32-bit integers
+        self.last = np.zeros(self.size, bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.table = ChunkTable(self.segment, word_begins)
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[str]) -> None:
+    def segment(self, words: list[str]) -> list[list[int]]:
         """Words of letters are encoded as one text, which is faster, and told apart by their last tokens."""
+        known: dict[str, list[int]] = {}
         letters = [w for w in words if w.isalpha()]
         joined = self.ids([" ".join(letters)])[0]
-        ends = [i + 1 for i, token in enumerate(joined) if token in self.last]
-        if len(ends) != len(letters):
-            letters, ends = [], []
-        for word, start, end in zip(letters, [0, *ends], ends):
-            self.known[word] = array("I", joined[start:end]).tobytes()
-        others = list(words.difference(letters))
-        self.known.update(zip(others, (array("I", i).tobytes() for i in self.ids(others))))
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            text = text or ""
-            if self.lowers and text.isascii():
-                text = text.lower()
-            words = LONE_COMMA.sub(" ,", LONE_STOP.sub(" .", text)).replace("\n", " ").split(" ")
-            if new := set(words).difference(self.known):
-                if len(self.known) + len(new) > CACHED_WORDS:
-                    self.known = {"": b""}
-                    new = set(words).difference(self.known)
-                self.learn(new)
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "uint32")
+        ends = np.flatnonzero(self.last[joined]) + 1
+        if len(ends) == len(letters):
+            known = {w: joined[start:end] for w, start, end in zip(letters, [0, *ends.tolist()], ends.tolist())}
+        others = [w for w in words if w not in known]
+        known.update(zip(others, self.ids(others)))
+        return [known[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; null is read as empty."""
+        for part in slices(texts.fill_null("")):
+            if self.lowers:
+                part = pc.if_else(pc.match_substring_regex(part, COMBINING), part, pc.ascii_lower(part))
+            ids, ends = self.table.ids(part)
+            yield from np.split(ids.view("uint32"), ends[1:-1])
 
 
 def sequence_schema(vocabulary: int, length: int) -> pa.Schema:
@@ -168,7 +170,7 @@ def write_sequences(
             writer = SequenceWriter(sink, sequence_schema(coder.size, length))
             for batch in batches:
                 ids.append(batch.column(0))
-                for found in coder.encode(batch.column(1).to_pylist()):
+                for found in coder.encode(batch.column(1)):
                     counts.append(len(found) + 1)
                     writer.add(np.append(found, np.uint32(end_id)))
             writer.close()
