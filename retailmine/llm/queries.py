@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmine.llm import bpe, decontamination, language, near_duplicates, passages, personal_data, pieces, placement, quality, sequences, toxicity
+from retailmine.llm import bpe, decontamination, filter_audit, language, near_duplicates, passages, personal_data, pieces, placement, quality, sequences, toxicity
 from retailmine.llm.shared import ship_package
 from retailmine.sources import tables
 from retailmine.sources.workspace import new_work_dir
@@ -45,6 +45,14 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters on texts remove in each of their orders, by language, with the good and the toxic documents lost."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    docs = filter_audit.read_stream(spark, f"{tables_dir.rstrip('/')}/documents.parquet").select("doc_id", "text", "lang")
+    counts = filter_audit.count_failures(docs, filter_audit.failed_rules(F.col("text")), "E", new_work_dir(spark, "filter-audit"), labels)
+    return filter_audit.report_orders(counts, "ABCDE")
+
+
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of SentencePiece ids, digest of the ids and digest of the decoded text of each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
