@@ -49,7 +49,8 @@ def read_stream(spark: SparkSession, path: str, batches: int = 4) -> DataFrame:
     """The Parquet files at `path` as a stream that ends after about `batches` micro-batches."""
     stored = spark.read.parquet(path)
     files = -(-len(stored.inputFiles()) // batches)
-    return spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, files)).parquet(path)
+    pattern = f"{path[:-1]}[{path[-1]}]"  # streams take the path of a single file only as a pattern
+    return spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, files)).parquet(pattern)
 
 
 def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,3 +70,10 @@ def test_without_marks_and_on_an_empty_table(spark, tmp_path, odd_documents):
         counts = filter_audit.count_failures(docs, {"A": F.length("text") < 3}, "B", str(tmp_path / f"{name}-work"))
         report = filter_audit.report_orders(counts, "AB")
         assert report.count() == 4 * parts and "good_lost" not in report.columns
+
+
+def test_a_table_of_a_single_file(spark, small_tables):
+    report = queries.filter_interactions(spark, small_tables)
+    totals = report.where("step = 5 and filter_order = 'ABCDE'").agg(F.count("part"), F.sum(F.col("kept") + F.col("removed") + F.col("redundant"))).first()
+    parts = {r.lang for r in spark.read.parquet(f"{small_tables}/documents.parquet").select("lang").collect()}
+    assert totals[0] == len(parts) and totals[1] > 0
