@@ -4,7 +4,7 @@ Emails, IP addresses, card and phone numbers are found by their form. A reader m
 still guess a hidden value from the words around it, so words count too: if a word
 occurs in the texts with one value far more often than chance, it carries a large share of the
 information in that value (their pointwise mutual information over the value's own
-information content). Words above one threshold are generalised, above a higher one
+information content). Words above one threshold are generalised (to a name or a word), above a higher one
 removed, wherever they stand in a text with that value.
 
 All words of these texts are candidates, but they and the value must occur together in
@@ -16,16 +16,18 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmine.llm.shared import key_filter, may_hold
+from retailmine.llm.chunks import slices
+from retailmine.llm.shared import frequency_sketch, key_filter, magnitude_of, may_hold
 
 #: Kinds of spans in the order in which ties are listed; the last two are words that disclose a value.
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
@@ -44,8 +46,8 @@ NEAR, NEAR_WORDS = 80, 5
 #: Different surroundings in which a word and a value must occur together.
 LEAST_SURROUNDINGS = 3
 GENERALISE, REMOVE = 0.5, 0.8
-#: Different words, or pairs of a value and a word, that a task counts before it passes the counts on.
-COUNTED_WORDS = 200_000
+#: Different words, and pairs of a value and a word, that a task counts before it passes the counts on.
+COUNTED_WORDS, COUNTED_PAIRS = 200_000, 100_000
 
 
 def luhn(digits: str) -> bool:
@@ -98,13 +100,14 @@ def open_words(text: str, spans: list[dict]) -> list[tuple[str, int, int]]:
 
 def surroundings(text: str, spans: list[dict], frequent: Broadcast) -> tuple[dict[str, int], list[tuple[str, int, int]]]:
     """A digest of what surrounds each value that may be frequent, and the words of the text if there is such a value."""
-    held = [(v, s) for s in spans if may_hold(frequent, v := text[s["start"] : s["end"]].lower())]
+    held = [(v, s) for s in spans if magnitude_of(frequent, v := text[s["start"] : s["end"]].lower())]
     if not held:
         return {}, []
     words, around = open_words(text, spans), {}
+    starts, ends = ([w[i] for w in words] for i in (1, 2))
     for value, span in held:
-        near = [w for w, start, end in words if end > span["start"] - NEAR and start < span["end"] + NEAR]
-        digest = zlib.crc32(" ".join(near).encode())
+        near = words[bisect_right(ends, span["start"] - NEAR) : bisect_left(starts, span["end"] + NEAR)]
+        digest = zlib.crc32(" ".join(w for w, _, _ in near).encode())
         around[value] = min(digest, around.get(value, digest))
     return around, words
 
@@ -115,11 +118,25 @@ SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 def find_spans(texts: pa.Array) -> pa.Array:
     """The values of each text."""
-    return pa.array([[dict(zip(("start", "kind", "end"), s)) for s in find_values(t)] for t in texts.to_pylist()], pa.list_(SPAN))
+    found = [pa.array([[dict(zip(("start", "kind", "end"), s)) for s in find_values(t)] for t in part.to_pylist()], pa.list_(SPAN)) for part in slices(texts)]
+    return pa.concat_arrays([pa.array([], pa.list_(SPAN)), *found])
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """In how many texts each frequent value and word occur together, and in which surroundings, of which a few are enough."""
+def rows_of(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[dict]:
+    """Rows of all batches, of which only a few megabytes are Python objects at a time."""
+    for batch in batches:
+        at = 0
+        for part in slices(batch.column(text)):
+            yield from batch.slice(at, len(part)).to_pylist()
+            at += len(part)
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast, terms: Broadcast, n_docs: int) -> Iterator[pa.RecordBatch]:
+    """In how many texts each frequent value and word occur together, and in which surroundings, of which a few are enough.
+
+    A word in n texts can carry half of the information in a value that m texts have only if n * n <= m * n_docs.
+    Other words, and those in very few texts, are left out; `frequent` and `terms` hold the magnitudes of m and n.
+    """
     counts: dict[tuple[str, str], tuple[int, tuple[int, ...]]] = {}
 
     def counted() -> pa.RecordBatch:
@@ -128,36 +145,37 @@ def count_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Itera
         columns = [pa.array(values, pa.string()), pa.array(words, pa.string()), pa.array(n, pa.int64()), pa.array(around, pa.list_(pa.int64()))]
         return pa.record_batch(columns, ["value", "word", "n", "around"])
 
-    for row in chain.from_iterable(b.to_pylist() for b in batches):
+    for row in rows_of(batches):
         values, places = surroundings(row["text"], row["spans"], frequent)
         words = [w for w, _, _ in places]
         first = {w: i for i, w in reversed(list(enumerate(words)))}
-        near = {w: " ".join(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]).encode() for w, i in first.items()}
+        most = max((2 ** magnitude_of(frequent, v) * n_docs for v in values), default=0)
+        near = {
+            w: " ".join(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]).encode()
+            for w, i in first.items() if (m := magnitude_of(terms, w)) and 4 ** (m - 1) <= most
+        }
         for value, digest in values.items():
             for word, beside in near.items():
                 n, around = counts.get((value, word), (0, ()))
                 if len(around) < LEAST_SURROUNDINGS and (both := zlib.crc32(beside, digest)) not in around:
                     around = (*around, both)
                 counts[value, word] = n + 1, around
-            if len(counts) >= COUNTED_WORDS:
+            if len(counts) >= COUNTED_PAIRS:
                 yield counted()
                 counts.clear()
     yield counted()
 
 
-def find_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast, disclosing: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Every place of a word that may disclose a value of its text."""
+def find_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast, words: Broadcast, pairs: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Every place of a word that may disclose a value of its text; `words` and `pairs` hold those that do."""
     names = "row", "value", "word", "start", "end"
     schema = pa.schema(list(zip(names, (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int32()))))
-    for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            values, places = surroundings(row["text"], row["spans"], frequent)
-            words = {w for w, _, _ in places}
-            for value in values:
-                telling = {w for w in words if may_hold(disclosing, f"{value} {w}")}
-                found += [(row["row"], value, *place) for place in places if place[0] in telling]
-        yield pa.RecordBatch.from_pylist([dict(zip(names, f)) for f in found], schema)
+    for row in rows_of(batches):
+        values, places = surroundings(row["text"], row["spans"], frequent)
+        telling = [p for p in places if may_hold(words, p[0])]
+        found = [dict(zip(names, (row["row"], v, *p))) for v in values for p in telling if may_hold(pairs, f"{v} {p[0]}")]
+        if found:
+            yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,65 +185,75 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> pa.RecordBatch:
         return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    for text in chain.from_iterable(b.column(0).to_pylist() for b in batches):
-        counts.update(set(WORD.findall((text or "").lower())))
+    for row in rows_of(batches):
+        counts.update(set(WORD.findall((row["text"] or "").lower())))
         if len(counts) >= COUNTED_WORDS:
             yield counted()
             counts.clear()
     yield counted()
 
 
-def find_personal_data(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Column `key` and `spans` (start, kind as position in KINDS, end; sorted) for each row of `docs`.
+def find_personal_data(docs: DataFrame, folder: str, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """The rows of `docs` with `spans` (start, kind as position in KINDS, end; sorted) in the place of their text, or beside it.
 
-    Null and empty texts have no spans. Offsets count code points, ends are exclusive.
+    Null and empty texts have no spans. Offsets count code points, ends are exclusive. Every row is judged by
+    itself, whatever its other columns hold; one named `spans` is replaced.
     `folder` must be new and reachable by every executor.
     """
-    spark = docs.sparkSession
-    found = docs.select(F.col(key), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    found = found.withColumn("spans", F.arrow_udf(find_spans, SPANS)("text"))
-    found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))).write.parquet(folder)
+    spark, own = docs.sparkSession, [c for c in docs.columns if c not in (text, "spans")]
+    named = docs.select(*[F.col(c).alias(f"own{i}") for i, c in enumerate(own)], F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    found = named.withColumn("spans", F.arrow_udf(find_spans, SPANS)("text"))
+    found.withColumn("text", F.when(F.lit(keep_text) | (F.size("spans") > 0), F.col("text"))).write.parquet(folder)
     stored = spark.read.parquet(folder)
     n_docs = stored.count()
-    holding = stored.where("text is not null").select("row", "text", "spans")
+    holding = stored.where(F.size("spans") > 0).select("row", "text", "spans")
     listed = F.array_distinct(F.transform("spans", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"]))))
     n_value = holding.select(F.explode(listed).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
-    n_value.where(F.col("n_value") >= LEAST_SURROUNDINGS).write.parquet(f"{folder}-values")  # the others can't have as many surroundings
+    # Rarer values can't have as many surroundings, and one that every text holds tells nothing.
+    n_value.where((F.col("n_value") >= LEAST_SURROUNDINGS) & (F.col("n_value") < n_docs)).write.parquet(f"{folder}-values")
     n_value = spark.read.parquet(f"{folder}-values")
-    frequent = key_filter(n_value.select("value"))
-    pairs = holding.mapInArrow(lambda b: count_pairs(b, frequent), "value string, word string, n long, around array<long>")
+    n_word = docs.select(F.col(text).alias("text")).mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    n_word.where(F.col("n") >= LEAST_SURROUNDINGS).write.parquet(f"{folder}-terms")
+    n_word = spark.read.parquet(f"{folder}-terms")
+    frequent, terms = frequency_sketch(n_value, largest=True), frequency_sketch(n_word)
+    pairs = holding.mapInArrow(lambda b: count_pairs(b, frequent, terms, n_docs), "value string, word string, n long, around array<long>")
     together = pairs.groupBy("value", "word").agg(F.sum("n").alias("both"), F.flatten(F.collect_list("around")).alias("around"))
     candidates = together.where(F.size(F.array_distinct("around")) >= LEAST_SURROUNDINGS).drop("around")
-    n_word = docs.select(text).mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     shared = F.log(F.col("both") * n_docs / (F.col("n_value") * F.col("n"))) / F.log(n_docs / F.col("n_value"))
     disclosing = candidates.join(n_value, "value").join(n_word, "word").withColumn("share", shared).where(F.col("share") >= GENERALISE)
     kind = F.when(F.col("share") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
     disclosing.select("value", "word", kind.alias("kind")).write.parquet(f"{folder}-disclosing")
     disclosing = spark.read.parquet(f"{folder}-disclosing")
-    telling = key_filter(disclosing.select(F.concat_ws(" ", "value", "word")))
-    places = holding.mapInArrow(lambda b: find_pairs(b, frequent, telling), "row long, value string, word string, start int, end int")
+    words, telling = key_filter(disclosing.select("word")), key_filter(disclosing.select(F.concat_ws(" ", "value", "word")))
+    places = holding.mapInArrow(lambda b: find_pairs(b, frequent, words, telling), "row long, value string, word string, start int, end int")
     more = places.join(disclosing, ["value", "word"]).groupBy("row", "start", "end").agg(F.max("kind").alias("kind"))
     more = more.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more"))
     more.write.parquet(f"{folder}-words")
+    for shared_table in (frequent, terms, words, telling):
+        shared_table.destroy()
     more = spark.read.schema(f"row long, more {SPANS}").parquet(f"{folder}-words")
     spans = F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPANS))))
-    return stored.select(key, "row", "spans").join(more, "row", "left").select(key, spans.alias("spans"))
+    texts = [F.col("text").alias(text)] if keep_text else []
+    return stored.join(more, "row", "left").select(*[F.col(f"own{i}").alias(c) for i, c in enumerate(own)], *texts, spans.alias("spans"))
 
 
-def redact_texts(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Puts a mark for its kind in the place of each span, as `find_personal_data` returned them.
+def redact_personal_data(docs: DataFrame, folder: str, text: str = "text") -> DataFrame:
+    """The documents with a mark for its kind in the place of each span that `find_personal_data` finds.
 
-    Of spans that overlap, the first stands for all. Removed words leave no mark.
-    `key` must be unique; rows without spans stay as they are.
+    Of spans that overlap, the first stands for all. Removed words leave no mark. Other rows and columns stay as they are.
     """
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([redacted(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+        done, at = [pa.array([], pa.string())], 0
+        for part in slices(texts):
+            done.append(pa.array(list(map(redacted, part.to_pylist(), spans.slice(at, len(part)).to_pylist())), pa.string()))
+            at += len(part)
+        return pa.concat_arrays(done)
 
-    spans = found.where(F.size("spans") > 0).select(key, F.col("spans").alias("_spans"))
-    joined = docs.join(spans, key, "left").withColumn(text, redact(F.col(text), F.col("_spans")))
-    return joined.select(docs.columns)
+    found = find_personal_data(docs.withColumnRenamed("spans", "_own_spans"), folder, text, keep_text=True)
+    clean = found.withColumn(text, redact(F.col(text), F.col("spans"))).drop("spans")
+    return clean.withColumnRenamed("_own_spans", "spans").select(docs.columns)
 
 
 def redacted(text: str | None, spans: list[dict] | None) -> str | None:
@@ -235,6 +263,7 @@ def redacted(text: str | None, spans: list[dict] | None) -> str | None:
     for span in spans:
         if span["start"] >= done:
             kind = KINDS[span["kind"]]
-            parts += [text[done : span["start"]], "" if kind == "removed" else "[word]" if kind == "generalised" else f"[{kind}]"]
+            general = "[name]" if text[span["start"]].isupper() else "[word]"
+            parts += [text[done : span["start"]], "" if kind == "removed" else general if kind == "generalised" else f"[{kind}]"]
         done = max(done, span["end"])
     return "".join([*parts, text[done:]])

@@ -71,3 +71,32 @@ def passes(bits: Broadcast, key: Column) -> Column:
         return pa.array([k is not None and may_hold(bits, k) for k in keys.to_pylist()], pa.bool_())
 
     return test(key.cast("string"))
+
+
+#: Places of a frequency sketch; a megabyte, whatever the number of keys.
+SKETCH_PLACES = 2**20
+
+
+def frequency_sketch(counts: DataFrame, largest: bool = False) -> Broadcast:
+    """A table of fixed size with the magnitude of each key's count, for `magnitude_of`.
+
+    `counts` has a key and a count. Of the keys that share a place the smallest magnitude is kept, or the largest.
+    """
+    key, n = (F.col(c) for c in counts.columns)
+    magnitude = (F.floor(F.log2(n)) + 1).cast("long")
+    places = counts.groupBy((F.crc32(key.cast("string")) % SKETCH_PLACES).alias("place")).agg((F.max if largest else F.min)(magnitude).alias("m"))
+    words = np.zeros(SKETCH_PLACES // 8, "int64")
+    packed = places.groupBy(F.expr("place div 8").alias("at")).agg(F.expr("bit_or(shiftleft(m, cast(8 * (place % 8) as int)))"))
+    for at, word in packed.collect():
+        words[at] = word
+    return counts.sparkSession.sparkContext.broadcast(words)
+
+
+def magnitude_of(sketch: Broadcast, key: str) -> int:
+    """The bits in the key's count, or in that of another in its place; 0 for keys that were not counted."""
+    return int(built(sketch, lambda words: words.view("uint8"))[zlib.crc32(key.encode()) % SKETCH_PLACES])
+
+
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The documents with the columns `needed`, and all of their own in column `_document`, where operators leave them alone."""
+    return docs.select(*needed, F.struct(*docs.columns).alias("_document"))

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -64,7 +65,7 @@ def test_words_that_disclose_a_value_are_found_and_go(spark, tmp_path):
     texts = {r.doc_id: r.text for r in docs.collect()}
     hidden = {(texts[r.doc_id][s.start : s.end], pd_.KINDS[s.kind]) for r in found.collect() for s in r.spans}
     assert hidden == {("boss@firm.example", "email"), ("Projectx", "removed")}
-    clean = {r.doc_id: r.text for r in pd_.redact_texts(docs, found).collect()}
+    clean = {r.doc_id: r.text for r in pd_.redact_personal_data(docs, str(tmp_path / "b")).collect()}
     assert len(clean) == 60 and all((clean[i] == t) == (i >= 6) for i, t in texts.items())
     assert not any("Projectx" in t or "boss" in t for t in clean.values()) and "[email] hello" in clean[0]
 
@@ -80,8 +81,7 @@ def test_words_far_from_a_value_are_tested_and_go_everywhere(spark, tmp_path):
     for i in range(6):
         rows[i] = i, " ".join(["Projectx", *text(45), "boss@firm.example", *text(45), "projectx", "end"])
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = pd_.find_personal_data(docs, str(tmp_path / "a"))
-    clean = {r.doc_id: r.text for r in pd_.redact_texts(docs, found).collect()}
+    clean = {r.doc_id: r.text for r in pd_.redact_personal_data(docs, str(tmp_path / "b")).collect()}
     assert not any("projectx" in t.lower() or "boss" in t for t in clean.values())
     assert all(clean[i] == t for i, t in rows[6:])
 
@@ -92,3 +92,43 @@ def test_odd_and_empty_tables(spark, tmp_path, odd_documents):
         assert found.count() == frame.count()
         assert found.where("size(spans) > 0").count() == 0
     assert pd_.redacted("a b", None) == "a b" and pd_.redacted(None, None) is None
+
+
+def test_rows_are_redacted_by_themselves(spark, tmp_path):
+    # An invented address that stands in every text, with null and repeated ids and columns that operators also make.
+    rows = [(i, f"note {i} for a@firm.example", i, [i]) for i in (None, 5, 5, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long, spans array<long>")
+    clean = pd_.redact_personal_data(docs, str(tmp_path / "a")).collect()
+    assert sorted(map(str, clean)) == sorted(str(type(clean[0])(**{"doc_id": i, "text": f"note {i} for [email]", "row": i, "spans": [i]})) for i, *_ in rows)
+
+
+def plain_disclosures(texts):
+    """(value, word) pairs that carry half of a value's information or more, over all texts; the surroundings all differ."""
+    values = {i: {t[s:e].lower() for s, _, e in pd_.find_values(t)} for i, t in enumerate(texts)}
+    words = {i: {w for w, _, _ in pd_.open_words(t, [{"start": s, "end": e} for s, _, e in pd_.find_values(t)])} for i, t in enumerate(texts)}
+    every = {i: set(pd_.WORD.findall(t.lower())) for i, t in enumerate(texts)}
+    found = set()
+    for value in set().union(*values.values()):
+        own = {i for i in values if value in values[i]}
+        for word in set().union(*(words[i] for i in own)):
+            both, n = sum(word in words[i] for i in own), sum(word in w for w in every.values())
+            if 3 <= both and len(own) < len(texts) and math.log(both * len(texts) / (len(own) * n)) / math.log(len(texts) / len(own)) >= pd_.GENERALISE:
+                found.add((value, word))
+    return found
+
+
+def test_disclosing_words_equal_plain_counts(spark, tmp_path):
+    # Invented words and addresses; each address has words of its own that other texts also use, more or less often.
+    draw = random.Random(11)
+    texts = []
+    for i in range(300):
+        topic = draw.randrange(12)
+        words = [f"w{draw.choice('abcdefgh')}{draw.choice('abcdefgh')}{draw.choice('abcdefgh')}" for _ in range(25)]
+        words += [f"topic{'abcdefghijkl'[topic if draw.random() < 0.8 else draw.randrange(12)]}" for _ in range(2)]
+        texts.append(" ".join([*words, f"box{topic}@firm.example"][:: draw.choice((1, -1))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = set()
+    for row in pd_.find_personal_data(docs, str(tmp_path / "a")).collect():
+        value = next(texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == 0)
+        found |= {(value, texts[row.doc_id][s.start : s.end].lower()) for s in row.spans if s.kind > 3}
+    assert found == plain_disclosures(texts) and len(found) > 5
