@@ -23,6 +23,12 @@ SLICE_BYTES = 2**21
 MOST_CHUNKS, MOST_HELD = 300_000, 2**23
 
 
+def text_values(texts: pa.Array) -> Iterator[str | None]:
+    """The texts as Python strings, of which only a few megabytes are there at a time."""
+    for part in slices(texts):
+        yield from part.to_pylist()
+
+
 #: For each byte: whether it is an ASCII letter, and whether it is ASCII punctuation other than an apostrophe.
 LETTER, PUNCTUATION = (np.isin(np.arange(256), [*map(ord, text)]) for text in (ascii_letters, set(punctuation) - {"'"}))
 

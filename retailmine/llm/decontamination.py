@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.llm.chunks import text_values
 from retailmine.llm.shared import built
 
 #: Lower-cases A-Z and turns every other ASCII character that is no digit or letter into a space.
@@ -139,7 +140,7 @@ def searcher(block: Broadcast) -> Callable[[Column], Column]:
     def search(texts: pa.Array) -> pa.Array:
         passages = built(block, PassageSearch)
         found = []
-        for text in texts.to_pylist():
+        for text in text_values(texts):
             words = words_of(text)
             found.append({"n_words": len(words), "hits": passages.find(words)})
         return pa.array(found, pa.struct([("n_words", pa.int64()), ("hits", HIT_TYPE)]))

@@ -16,15 +16,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmine.llm.shared import built
+from retailmine.llm.chunks import slices
+from retailmine.llm.shared import built, sampled_texts
 
 UNDETERMINED = "und"
+FOUND = [("lang", pa.string()), ("score", pa.float64())]
 HIDDEN = 8
 SEGMENT = 64
 #: Segments that run through the network together; their states fit a core's cache.
 SIDE_BY_SIDE = 1024
 
 
+def transposed(x: np.ndarray) -> np.ndarray:
+    """With the last two axes swapped."""
+    return x.swapaxes(-1, -2)
+
+
 @dataclass
 class ByteTagger:
     """Weights of both directions: inputs (2 x 3H x 256), recurrent (2 x 3H x H), output (2 x L x H) and bias (L x 1).
@@ -97,9 +104,8 @@ class ByteTagger:
         error = self.position_probabilities(states)
         error[:, target, np.arange(n)] -= 1
         error *= (weight / weight.sum()).T[:, None, :]
-        turned = lambda x: x.swapaxes(-1, -2)
-        d_output = np.stack([(error @ turned(s)).sum(0) for s in (states[:, 0], states[::-1, 1])])
-        d_states = np.stack([turned(self.output[0]) @ error, turned(self.output[1]) @ error[::-1]], axis=1)
+        d_output = np.stack([(error @ transposed(s)).sum(0) for s in (states[:, 0], states[::-1, 1])])
+        d_states = np.stack([transposed(self.output[0]) @ error, transposed(self.output[1]) @ error[::-1]], axis=1)
         d_recurrent, d_own = np.zeros_like(self.recurrent), np.empty((len(trace), 2, 3 * h, n), "float32")
         carried = np.zeros((2, h, n), "float32")
         for step in range(len(trace) - 1, -1, -1):
@@ -109,8 +115,8 @@ class ByteTagger:
             d_gates = [carried * (before - new) * keep * (1 - keep), d_new * past * reset * (1 - reset)]
             d_own[step] = np.concatenate([*d_gates, d_new], axis=1)
             d_past = np.concatenate([*d_gates, d_new * reset], axis=1)
-            d_recurrent += d_past @ turned(before)
-            carried = carried * keep + turned(self.recurrent) @ d_past
+            d_recurrent += d_past @ transposed(before)
+            carried = carried * keep + transposed(self.recurrent) @ d_past
         d_inputs = np.empty_like(self.inputs)
         for direction in (0, 1):
             rows = np.concatenate([t[0][direction] for t in trace])
@@ -139,14 +145,19 @@ class ByteTagger:
 
 
 def train_tagger(texts: list[str], languages: list[str], steps: int = 350, batch: int = 160, seed: int = 7) -> ByteTagger:
-    """A tagger trained on excerpts with their languages, each language equally often."""
-    names = sorted(set(languages))
+    """A tagger trained on excerpts with their languages, each language equally often.
+
+    Blank excerpts teach nothing; a language needs one that isn't. If there are more languages than a batch has
+    places, they take turns, and the steps grow with their number.
+    """
+    names = sorted({own for t, own in zip(texts, languages) if t.strip()})
+    steps = max(steps, 50 * -(-len(names) // batch))
     tagger, draw = ByteTagger.random(names, seed), np.random.default_rng(seed)
     data = [t.encode() for t in texts]
     by_language = [[d for d, own in zip(data, languages) if own == name and d.strip()] for name in names]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in tagger.weights]
     for step in range(1, steps + 1):
-        target = np.arange(batch) % len(names)
+        target = (np.arange(batch) + (step - 1) * batch) % len(names)
         chosen = [by_language[t][draw.integers(len(by_language[t]))] for t in target]
         starts = [draw.integers(max(1, len(d) - SEGMENT + 1)) for d in chosen]
         parts = [d[s : s + draw.integers(8, SEGMENT + 1)] for d, s in zip(chosen, starts)]
@@ -161,23 +172,18 @@ def train_tagger(texts: list[str], languages: list[str], steps: int = 350, batch
 
 
 def learn_languages(docs: DataFrame, per_language: int = 1500, text: str = "text", lang: str = "lang") -> ByteTagger | None:
-    """Trains on about `per_language` documents of each language, chosen by a hash of the text.
+    """Trains on about `per_language` different texts of each language, chosen by a hash.
 
-    One excerpt of 200 characters is taken of each. Rows without a language or text
-    are left out; None when no row is left.
+    One excerpt of 200 characters is taken of each, from a place where the text isn't blank. Rows without a language or
+    text are left out; None when no row is left.
     """
-    rows = docs.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(F.col(text).alias("t"), F.col(lang).alias("l"))
-    counts = {r["l"]: r["count"] for r in rows.groupBy("l").count().collect()}
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, per_language / n))])
-    mark = F.xxhash64("t")
-    chosen = rows.where(F.pmod(mark, F.lit(1_000_003)) < share[F.col("l")] * 1_000_003)
-    start = F.pmod(mark, F.greatest(F.lit(1), F.length("t") - 200)).cast("int") + 1
-    excerpts = sorted(map(tuple, chosen.select("l", F.substring("t", start, F.lit(200)).alias("t")).collect()))
-    if not excerpts:
-        return None
-    return train_tagger([t for _, t in excerpts], [name for name, _ in excerpts])
+    rows = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"[^\s\x00-\x20]")).select(F.col(text).alias("t"), F.col(lang).alias("l"))
+    start = F.pmod(F.xxhash64("t"), F.greatest(F.lit(1), F.length("t") - 200)).cast("int") + 1
+    drawn, head = F.substring("t", start, F.lit(200)), F.substring(F.regexp_replace("t", r"^[\s\x00-\x20]+", ""), 1, 200)
+    excerpt = F.when(drawn.rlike(r"[^\s\x00-\x20]"), drawn).otherwise(head)
+    chosen = sampled_texts(rows, "t", "l", per_language).select("l", excerpt.alias("t"))
+    excerpts = sorted(map(tuple, chosen.collect()))
+    return train_tagger([t for _, t in excerpts], [name for name, _ in excerpts]) if excerpts else None
 
 
 def predict_language(docs: DataFrame, tagger: ByteTagger | None, text: str = "text") -> DataFrame:
@@ -190,6 +196,9 @@ def predict_language(docs: DataFrame, tagger: ByteTagger | None, text: str = "te
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.struct(FOUND)), *map(predict_slice, slices(texts))])
+
+    def predict_slice(texts: pa.Array) -> pa.Array:
         values, tagger = texts.to_pylist(), built(shared, lambda x: x)
         lettered = [tagger is not None and any(map(str.isalpha, t or "")) for t in values]
         names, scores = [UNDETERMINED] * len(values), np.zeros(len(values))

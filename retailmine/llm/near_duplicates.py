@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.llm.chunks import text_values
 from retailmine.llm.components import connected_components
 
 #: Bands and coordinates in each, by the lowest percentage they serve: 36 of 7 miss one in a million
@@ -83,10 +84,12 @@ def with_sketches(docs: DataFrame, percent: int, text: str = "text") -> DataFram
 
     @F.arrow_udf("struct<n_shingles:long,set_id:binary,bands:array<long>>")
     def describe(texts: pa.Array) -> pa.Array:
-        sets = [word_runs(t) for t in texts.to_pylist()]
-        digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        bands = [band_keys(sketch(s), percent) if len(s) else None for s in sets]
-        columns = pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))
+        sizes, digests, bands = [], [], []
+        for runs in map(word_runs, text_values(texts)):
+            sizes.append(len(runs))
+            digests.append(xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None)
+            bands.append(band_keys(sketch(runs), percent) if len(runs) else None)
+        columns = pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(columns, ["n_shingles", "set_id", "bands"])
 
     made = ("n_shingles", "set_id", "bands")
@@ -143,7 +146,10 @@ def verified_links(docs: DataFrame, families: DataFrame, percent: int, id_type:
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         tile = np.array(table["tile"].to_pylist())
         ids, sets = table["id"].to_pylist(), [word_runs(t) for t in table["text"].to_pylist()]
-        pick = lambda values, t: [values[i] for i in np.flatnonzero(tile == t)]
+
+        def pick(values: list, t: int) -> list:
+            return [values[i] for i in np.flatnonzero(tile == t)]
+
         left = pick(ids, low)
         right = left if low == high else pick(ids, high)
         ties = joined_texts(left, right, linked(pick(sets, low), pick(sets, high), percent)) if left and right else []

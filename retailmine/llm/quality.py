@@ -82,7 +82,10 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def measures() -> dict[str, Column]:
     """The transformed statistics of a document with at least one word."""
-    per_word = lambda name: F.col(name) / F.col("n_words")
+
+    def per_word(name: str) -> Column:
+        return F.col(name) / F.col("n_words")
+
     return {
         "word_length": F.log(per_word("word_chars")),
         "symbols": F.log1p(10 * per_word("n_symbols")),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmine.llm import bpe, decontamination, filter_audit, language, near_duplicates, passages, personal_data, pieces, placement, quality, sequences, toxicity
-from retailmine.llm.shared import ship_package
+from retailmine.llm.shared import key_filter, passes, ship_package
 from retailmine.sources import tables
 from retailmine.sources.workspace import new_work_dir
 
@@ -106,7 +106,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where((remainder(5) != 0) & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     learnt = docs.where(~F.col("held_out"))
-    toxic = learnt.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    known = labels.where("toxic = 1").select("doc_id").distinct()
+    toxic = learnt.where(passes(key_filter(known), F.col("doc_id"))).join(known, "doc_id", "left_semi")  # few other texts are shuffled
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(toxic, learnt, prior))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -137,7 +138,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, new_work_dir(spark, "personal-data"))
     kinds = F.lit(list(personal_data.KINDS))
-    listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
+
     base = F.filter("spans", lambda s: s["kind"] < 4)
     return found.select(
         "doc_id",

@@ -100,3 +100,17 @@ def magnitude_of(sketch: Broadcast, key: str) -> int:
 def packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The documents with the columns `needed`, and all of their own in column `_document`, where operators leave them alone."""
     return docs.select(*needed, F.struct(*docs.columns).alias("_document"))
+
+
+def sampled_texts(docs: DataFrame, text: str, group: str, most_rows: int) -> DataFrame:
+    """About `most_rows` different texts of each group, chosen by a hash; all of a group that has fewer.
+
+    Copies count once, so a text that is everywhere neither fills the sample nor keeps others out.
+    """
+    marked = docs.withColumn("_mark", F.xxhash64(text))
+    sizes = marked.groupBy(group).agg(F.count_distinct("_mark").alias("n")).where(F.col(group).isNotNull()).collect()
+    if not sizes:
+        return docs.limit(0)
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row[group], min(1.0, most_rows / row["n"]))])
+    chosen = marked.where(F.pmod("_mark", F.lit(1_000_003)) < share[F.col(group)] * 1_000_003)
+    return chosen.dropDuplicates([group, "_mark"]).drop("_mark")

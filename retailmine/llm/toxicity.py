@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.llm.chunks import text_values
 from retailmine.llm.decontamination import words_of
-from retailmine.llm.shared import built
+from retailmine.llm.shared import built, sampled_texts
 
 
 @dataclass
@@ -61,17 +62,16 @@ def distinct_words(text: str = "text"):
 def learn_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, most_rows: int = 4000, most_words: int = 400, text: str = "text"
 ) -> WordClassifier:
-    """Fits the classifier on samples of about `most_rows` documents of each kind, chosen by a hash of the text.
+    """Fits the classifier on samples of about `most_rows` different texts of each kind, chosen by a hash.
 
     `prior` is the share of toxic documents in `unlabelled`. Without toxic
     documents every text scores the prior.
     """
     samples = []
     for kind, docs in ((1, toxic), (0, unlabelled)):
-        docs = docs.where(F.length(text) > 0).select(F.col(text).alias("text"))
-        part = min(1.0, most_rows / max(1, docs.count()))
-        chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < part * 1_000_003)
-        samples.append(chosen.select(F.lit(kind).alias("kind"), distinct_words().alias("words")))
+        docs = docs.where(F.length(text) > 0).select(F.lit(kind).alias("kind"), F.col(text).alias("text"))
+        chosen = sampled_texts(docs, "text", "kind", most_rows)
+        samples.append(chosen.select("kind", distinct_words().alias("words")))
     sample = samples[0].unionByName(samples[1]).persist()
     try:
         sizes = {r["kind"]: r["count"] for r in sample.groupBy("kind").count().collect()}
@@ -104,6 +104,6 @@ def score_toxicity(docs: DataFrame, classifier: WordClassifier, text: str = "tex
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         own = built(shared, lambda x: x)
-        return pa.array([own.score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array([own.score(t) for t in text_values(texts)], pa.float64())
 
     return docs.withColumn(out, score(F.col(text)))

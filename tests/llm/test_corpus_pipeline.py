@@ -28,3 +28,20 @@ def test_texts_with_a_similarity_of_four_fifths_are_near_duplicates(spark):
     copy = [*words[:30], "changed", *words[31:60], "changed", *words[61:]]
     docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(copy)), (2, "another text")], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
+def test_columns_that_stages_also_make_and_null_ids_stay_as_they_are(spark, tmp_path):
+    # Invented documents with an address each; two have no id and two share one.
+    words = [[f"{a}{b}{c}{i}" for a in "bkm" for b in "aeiou" for c in ("th", "nd")] for i in range(5)]
+    rows = [(i, " ".join([*w, f"to a{w[0]}@mail.example"]), None, "web", 1, 0.123, 7, "own", "x") for i, w in zip((None, None, 3, 3, 4), words)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, score double, n_words int, hits string, lang_pred string"
+    docs = spark.createDataFrame([*rows, (9, "Plain words only, in English.", "en", "web", 3, 0.5, 1, "own", "x")], columns)
+    benchmark = spark.createDataFrame([], "item_id string, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == [c.split()[0] for c in columns.split(", ")]
+        docs = spark.createDataFrame(docs.collect(), columns)
+    kept = docs.where("source = 'web' and doc_id is null or doc_id < 9").collect()
+    assert len(kept) == 5 and all(r.text.endswith("to [email]") for r in kept)
+    assert {(r.score, r.n_words, r.hits, r.lang_pred, r.lang) for r in kept} == {(0.123, 7, "own", "x", "en")}

@@ -45,3 +45,21 @@ def test_nothing_to_learn_from(spark, odd_documents):
     found = language.predict_language(odd_documents, None)
     assert {r.lang_pred for r in found.collect()} == {"und"}
     assert language.predict_language(odd_documents.limit(0), None).count() == 0
+
+
+def test_blank_texts_and_many_copies_teach_no_language(spark):
+    # Invented texts: one language has blank texts only, and one text is everywhere.
+    rows = [*made_up_texts(30, 3), *[("\n\t \n" * i, "blank") for i in range(1, 9)], *[("ba ko the", "aa")] * 500, ("\n" * 900 + "ßik zu", "bb")]
+    tagger = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert tagger.languages == ["aa", "bb"]
+    assert language.train_tagger([" ", "ab"], ["x", "y"]).languages == ["y"]
+
+
+def test_more_languages_than_a_batch_has_places():
+    # Each invented language has one letter of its own.
+    names = [f"l{i:03d}" for i in range(200)]
+    texts = [chr(0x4E00 + 40 * i) * 30 for i in range(200)]
+    tagger = language.train_tagger(texts, names)
+    assert tagger.languages == names
+    found = tagger.document_probabilities(texts).argmax(1)
+    assert (found >= 160).sum() > 20  # languages beyond the first batch are predicted too

@@ -47,7 +47,10 @@ def test_long_runs_take_little_time():
 def made_up_texts():
     """Invented addresses and words; `projectx` stands near one address only, in different surroundings."""
     draw = random.Random(5)
-    word = lambda: "w" + "".join(draw.choices("abcdefgh", k=2))
+
+    def word():
+        return "w" + "".join(draw.choices("abcdefgh", k=2))
+
     rows = []
     for i in range(60):
         words = [word() for _ in range(30)]

@@ -17,7 +17,10 @@ def made_up_texts(n, bad, seed):
 
 
 def test_toxic_texts_are_found_from_positives_and_unlabelled_text(spark, odd_documents):
-    frame = lambda rows: spark.createDataFrame(rows, "text string, toxic int")
+
+    def frame(rows):
+        return spark.createDataFrame(rows, "text string, toxic int")
+
     model = toxicity.learn_toxicity(frame(made_up_texts(300, 1.0, 1)), frame(made_up_texts(1500, 0.2, 2)), 0.2)
     scored = toxicity.score_toxicity(frame(made_up_texts(200, 0.3, 3)), model).collect()
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.97
