@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from retailmine.llm import bpe, decontamination, language, near_duplicates, personal_data
 from retailmine.llm.queries import read_table, tokenizer_file
+from retailmine.llm.shared import packed
 from retailmine.sources.workspace import new_work_dir
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told; those without text or letters go."""
-    named = language.predict_language(docs, language.learn_languages(docs))
-    return named.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Keeps documents whose language can be told, which fills an empty `lang`; those without text or letters go."""
+    named = language.predict_language(packed(docs, "text"), language.learn_languages(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    known = F.coalesce(F.col("_document.lang"), F.col("lang_pred"))
+    return named.select(*[known.alias(c) if c == "lang" else F.col("_document")[c].alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +31,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that share no run of ten words with a benchmark item."""
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    found = decontamination.find_passages(packed(docs, "text"), read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("hits") == 0).select("_document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps every document, with marks in the place of personal data; `n_chars` follows the new text."""
-    found = personal_data.find_personal_data(docs, new_work_dir(spark, "personal-data"))
-    clean = personal_data.redact_texts(docs, found)
+    clean = personal_data.redact_personal_data(docs, new_work_dir(spark, "personal-data"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
