@@ -29,8 +29,8 @@ COMBINED = 100_000
 #: What a row stands for: documents that may be the first with their text, copies, and documents that are none.
 MAYBE_FIRST, COPY, NO_COPY = range(3)
 
-ROW = pa.schema([("text_id", pa.binary()), ("id", pa.int64()), ("cell", pa.string()), ("kind", pa.int32()), ("n", pa.int64())])
-ROW_TYPE = "text_id binary, id long, cell string, kind int, n long"
+ROW = pa.schema([("text_id", pa.string()), ("id", pa.int64()), ("cell", pa.string()), ("kind", pa.int32()), ("n", pa.int64())])
+ROW_TYPE = "text_id string, id long, cell string, kind int, n long"
 
 
 def failed_rules(text: Column) -> dict[str, Column]:
@@ -59,12 +59,12 @@ def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     So a text that a third of all documents share sends one row from each task. Documents that have
     one id are no copies of each other, and one without an id is no copy of any.
     """
-    first: dict[bytes, tuple[int, Counter[str]]] = {}
+    first: dict[str, tuple[int, Counter[str]]] = {}
     known: Counter[tuple[str, int]] = Counter()
 
     def passed_on() -> pa.RecordBatch:
         rows = [(text, own, cell, MAYBE_FIRST, n) for text, (own, cells) in first.items() for cell, n in cells.items()]
-        rows += [(cell.encode(), 0, cell, kind, n) for (cell, kind), n in known.items()]
+        rows += [(cell, 0, cell, kind, n) for (cell, kind), n in known.items()]
         first.clear()
         known.clear()
         return pa.record_batch([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(ROW)], schema=ROW)
@@ -88,29 +88,29 @@ def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the documents of a micro-batch with one text change in the counts; the state is the smallest id and its cells."""
+    """What a micro-batch's documents change in the counts. The state has the smallest id and its cells for each text of the key."""
     changes: Counter[tuple[str, int]] = Counter()
-    least, cells = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
-    for own, cell, kind, n in chain.from_iterable(zip(*(f[c].tolist() for c in ("id", "cell", "kind", "n"))) for f in frames):
+    texts: dict[str, tuple[int, dict[str, int]]] = json.loads(state.get[0]) if state.exists else {}
+    for text, own, cell, kind, n in chain.from_iterable(zip(*(f[c].tolist() for c in ROW.names)) for f in frames):
+        least, cells = texts.get(text, (own, {}))
         if kind != MAYBE_FIRST:
             changes[cell, kind] += n
-        elif least is not None and own > least:
+        elif own > least:
             changes[cell, COPY] += n
         else:
-            if own != least:
+            if own < least:
                 for earlier, m in cells.items():
                     changes[earlier, NO_COPY] -= m
                     changes[earlier, COPY] += m
-                least, cells = own, {}
-            cells[cell] = cells.get(cell, 0) + n
+                cells = {}
+            texts[text] = own, cells | {cell: cells.get(cell, 0) + n}
             changes[cell, NO_COPY] += n
-    if least is not None:
-        state.update((least, json.dumps(cells)))
+    state.update((json.dumps(texts),))
     yield pd.DataFrame([(*k, n) for k, n in changes.items() if n], columns=["cell", "kind", "n"])
 
 
 def count_failures(
-    docs: DataFrame, rules: dict[str, Column], copies: str, folder: str, marks: DataFrame | None = None,
+    docs: DataFrame, rules: dict[str, Column], copies: str, folder: str, marks: DataFrame | None = None, state_keys: int = 10_000,
     key: str = "doc_id", text: str = "text", part: str = "lang",
 ) -> DataFrame:
     """Reads a stream of documents to its end and counts them by part and failures.
@@ -118,20 +118,20 @@ def count_failures(
     Returns part, failed (the letters of the filters that a document fails, in order), n, and for each column of
     `marks` after its first, the key, how many of the documents have a 1 there. `rules` are
     conditions on column `text` by letter; `copies` is the letter of the filter on repeated texts. Null texts
-    are empty, null parts ''. The state is kept below `folder`, which must be new and reachable by every executor.
+    are empty, null parts ''. The texts share `state_keys` keys of the state store; let each have some dozens.
+    The state is kept below `folder`, which must be new and reachable by every executor.
     """
     spark, names = docs.sparkSession, marks.columns[1:] if marks else []
     whole = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(part, F.lit("")).alias("part"), F.coalesce(text, F.lit("")).alias(text))
     failed = F.concat(*[F.when(rule, letter).otherwise("") for letter, rule in sorted(rules.items())])
-    facts = whole.select("id", "part", F.unhex(F.sha2(text, 256)).alias("text_id"), failed.alias("failed"))
+    facts = whole.select("id", "part", F.substring(F.sha2(text, 256), 1, 32).alias("text_id"), failed.alias("failed"))
     if names:
         marked = marks.groupBy(F.col(marks.columns[0]).cast("long").alias("id")).agg(*[F.max(F.col(n).cast("int")).alias(n) for n in names])
         facts = facts.join(marked, "id", "left")
     cell = F.to_json(F.struct("part", "failed", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]))
     rows = facts.select("text_id", "id", cell.alias("cell")).mapInArrow(combine, ROW_TYPE)
-    changes = rows.groupBy("text_id").applyInPandasWithState(
-        count_changes, "cell string, kind int, n long", "least long, cells string", "append", GroupStateTimeout.NoTimeout
-    )
+    keyed = rows.withColumn("key", F.crc32("text_id") % max(1, state_keys)).groupBy("key")
+    changes = keyed.applyInPandasWithState(count_changes, "cell string, kind int, n long", "texts string", "append", GroupStateTimeout.NoTimeout)
     query = changes.writeStream.format("parquet").option("path", f"{folder}/changes").option("checkpointLocation", f"{folder}/state")
     query.trigger(availableNow=True).start().awaitTermination()
     stored = spark.read.schema("cell string, kind int, n long").parquet(f"{folder}/changes").groupBy("cell", "kind").agg(F.sum("n").alias("n"))

@@ -49,7 +49,9 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five filters on texts remove in each of their orders, by language, with the good and the toxic documents lost."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
     docs = filter_audit.read_stream(spark, f"{tables_dir.rstrip('/')}/documents.parquet").select("doc_id", "text", "lang")
-    counts = filter_audit.count_failures(docs, filter_audit.failed_rules(F.col("text")), "E", new_work_dir(spark, "filter-audit"), labels)
+    keys = read_table(spark, tables_dir, "documents").count() // 64
+    folder = new_work_dir(spark, "filter-audit")
+    counts = filter_audit.count_failures(docs, filter_audit.failed_rules(F.col("text")), "E", folder, labels, keys)
     return filter_audit.report_orders(counts, "ABCDE")
 
 
