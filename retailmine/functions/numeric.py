@@ -44,3 +44,17 @@ def ntz_literal(value) -> Column:
     driver's local time zone and then shifted into the session's.
     """
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def fraction_key(part: str, whole: str, digits: int = 4) -> Column:
+    """A key that orders the fractions part / whole, between 0 and 1, exactly, for counts below 2^40.
+
+    It holds the first digits of the fraction to the base of 2^20; two different
+    fractions of such counts differ within the first four.
+    """
+    rest, found = F.col(part).cast("long"), []
+    for _ in range(digits):
+        scaled = F.shiftleft(rest, 20)
+        found.append(F.floor((scaled - F.pmod(scaled, F.col(whole))) / F.col(whole)))
+        rest = F.pmod(scaled, F.col(whole).cast("long"))
+    return F.array(*found)

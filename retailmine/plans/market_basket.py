@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmine.functions.parsing import country_key
+from retailmine.functions.parsing import country_key, customer_key
 from retailmine.operators import baskets as bk
-from retailmine.operators import cleaning, itemsets
+from retailmine.operators import cleaning, itemsets, recommend
 from retailmine.plans.sales import BASKET_LINES_SQL
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir
@@ -107,6 +107,15 @@ def rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mine_rules(baskets(spark, tables_dir).checkpoint()).select(*RULE_COLUMNS)
 
 
+def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each customer, the items still sold that they never bought but that the rules suggest from what they have."""
+    lines = basket_lines(spark, tables_dir)
+    named = lines.select(customer_key("customer_id").alias("customer_id"), F.col("description").alias("item"))
+    bought = named.dropna().distinct().checkpoint()
+    sold = read_table(spark, tables_dir, "products").where("is_active").select(F.col("description").alias("item"))
+    return recommend.recommend_items(mine_rules(bk.baskets_from_lines(lines).checkpoint()), bought, sold)
+
+
 def rules_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten rules by support within each (upper-cased) country's own baskets."""
     lines = basket_lines(spark, tables_dir).withColumn("country_key", country_key("country"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from retailmine.operators.segment_model import SegmentModel, count_moves
 from retailmine.plans import market_basket, sales, segmentation
 
 
@@ -73,3 +76,34 @@ def test_monthly_snapshots_end_at_rfm_table(spark, small_tables):
     final = {tuple(r)[1:] for r in snaps.where(snaps.snapshot_month == last).collect()}
     table = {tuple(r) for r in sales.rfm_table(spark, small_tables).collect()}
     assert final == table
+
+
+def test_moves_between_segments_follow_from_the_stored_model(spark, small_tables):
+    moves = segmentation.segment_migration(spark, small_tables).collect()
+    snapshots = sales.rfm_monthly_snapshots(spark, small_tables).groupBy("snapshot_month").count().collect()
+    before, after = {}, {}
+    for row in moves:
+        after.setdefault(row.snapshot_month, Counter())[row.to_cluster] += row.customers
+        if row.from_cluster is not None:
+            before.setdefault(row.snapshot_month, Counter())[row.from_cluster] += row.customers
+    assert {m: c.total() for m, c in after.items()} == {r.snapshot_month: r["count"] for r in snapshots}
+    months = sorted(after)
+    for last, month in zip(months, months[1:]):
+        assert all(before[month][c] <= n for c, n in after[last].items())
+    profiles = segmentation.cluster_profiles(spark, small_tables).collect()
+    assert after[months[-1]] == {p.cluster: p["size"] for p in profiles}
+
+
+def test_stored_model_scores_as_before(spark, segmented, tmp_path):
+    model = segmentation.fit_segments(segmented.rfm)
+    model.save(spark, str(tmp_path / "model"))
+    stored = SegmentModel.load(spark, str(tmp_path / "model"))
+    assert stored == model
+    assert sorted(stored.assign(segmented.rfm).collect()) == sorted(segmented.clustered.collect())
+
+
+def test_absent_months_have_no_cluster_before(spark):
+    rows = [("a", "2024-01-01", 1), ("a", "2024-02-01", 2), ("a", "2024-04-01", 2), ("b", "2024-02-01", 0)]
+    frame = spark.createDataFrame(rows, "customer_id string, m string, cluster int").selectExpr("customer_id", "date(m) AS m", "cluster")
+    found = {(str(r.m)[:7], r.from_cluster, r.to_cluster): r.customers for r in count_moves(frame, "m", "customer_id").collect()}
+    assert found == {("2024-01", None, 1): 1, ("2024-02", 1, 2): 1, ("2024-04", None, 2): 1, ("2024-02", None, 0): 1}
