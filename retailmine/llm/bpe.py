@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmine.llm.chunks import ChunkTable, after_letters, id_lists, slices
+from retailmine.llm.chunks import ChunkTable, add_by_slice, after_letters, id_lists, slices
 from retailmine.llm.shared import built
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -150,12 +150,9 @@ def round_trip(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame
     """
     shared = docs.sparkSession.sparkContext.broadcast(serialise_model(read_ranks(rank_file)))
 
-    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
-    def code(texts: pa.Array) -> pa.Array:
+    def code(texts: pa.Array) -> list[pa.Array]:
         codec = built(shared, ByteBpe)
-        lists = [id_lists(*codec.table.ids(part)) for part in slices(texts)] or [pa.array([], pa.list_(pa.int32()))]
-        columns = pa.concat_arrays(lists), pa.concat_arrays([codec.decode(x) for x in lists])
-        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+        lists = id_lists(*codec.table.ids(texts))
+        return [lists, codec.decode(lists)]
 
-    coded = docs.withColumn("_coded", code.asNondeterministic()(F.col(text)))
-    return coded.withColumns({c: F.col("_coded")[c] for c in ("token_ids", "decoded")}).drop("_coded")
+    return add_by_slice(docs, text, code, "token_ids array<int>, decoded binary")

@@ -16,11 +16,32 @@ from string import ascii_letters, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once, if a single text has no more.
 SLICE_BYTES = 2**21
 #: Distinct chunks, and characters and ids in them, that a table holds before it starts afresh.
-MOST_CHUNKS, MOST_HELD = 300_000, 2**23
+MOST_CHUNKS, MOST_HELD = 150_000, 2**22
+
+
+def add_by_slice(docs: DataFrame, text: str, make: Callable[[pa.Array], list[pa.Array]], made: str) -> DataFrame:
+    """Adds the columns that `make` gives for a slice of texts, replacing columns of their names.
+
+    `made` has their names and types. Rows leave a task slice by slice, so its results never lie in memory together.
+    """
+    new = StructType.fromDDL(made)
+    own = [f for f in docs.schema.fields if f.name not in new.names]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(text)):
+                rows = batch.slice(at, len(part))
+                yield pa.record_batch([*(rows.column(f.name) for f in own), *make(part)], [*(f.name for f in own), *new.names])
+                at += len(part)
+
+    return docs.mapInArrow(work, StructType([*own, *new.fields]))
 
 
 def text_values(texts: pa.Array) -> Iterator[str | None]:

@@ -117,9 +117,10 @@ def search_blocks(benchmark: DataFrame, length: int, block_words: int = BLOCK_WO
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, length: int = 10, text: str = "text", block_words: int = BLOCK_WORDS
+    docs: DataFrame, benchmark: DataFrame, length: int = 10, text: str = "text", block_words: int = BLOCK_WORDS,
+    n_words: str = "n_words", hits: str = "hits",
 ) -> DataFrame:
-    """Adds `n_words` and `hits`, the word ranges of each document that occur in a benchmark item.
+    """Adds columns `n_words` and `hits`, the word ranges of each document that occur in a benchmark item.
 
     `benchmark` has columns item_id and text. Repeated items count once for each
     item_id; a null item_id is read as ''. Null, empty and wordless texts
@@ -129,8 +130,8 @@ def find_passages(
     found = [searcher(context.broadcast(block)) for block in search_blocks(benchmark, length, block_words)]
     names = [f"_found{i}" for i in range(len(found))]
     searched = docs.withColumns({name: search(F.col(text)) for name, search in zip(names, found)})
-    hits = F.concat(*[F.col(name)["hits"] for name in names])
-    return searched.withColumns({"n_words": F.col(names[0])["n_words"], "hits": hits}).drop(*names)
+    every = F.concat(*[F.col(name)["hits"] for name in names])
+    return searched.withColumns({n_words: F.col(names[0])["n_words"], hits: every}).drop(*names)
 
 
 def searcher(block: Broadcast) -> Callable[[Column], Column]:

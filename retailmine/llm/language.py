@@ -186,8 +186,8 @@ def learn_languages(docs: DataFrame, per_language: int = 1500, text: str = "text
     return train_tagger([t for _, t in excerpts], [name for name, _ in excerpts]) if excerpts else None
 
 
-def predict_language(docs: DataFrame, tagger: ByteTagger | None, text: str = "text") -> DataFrame:
-    """Adds `lang_pred` and `score`, the pooled probability of the predicted language.
+def predict_language(docs: DataFrame, tagger: ByteTagger | None, text: str = "text", lang: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Adds the predicted language as column `lang` and its pooled probability as `score`.
 
     A null text, a text without a letter, and any text when there is no tagger get
     `und` and 0. Every byte of the text is read.
@@ -212,4 +212,4 @@ def predict_language(docs: DataFrame, tagger: ByteTagger | None, text: str = "te
 
     found: Column = F.col("_language")
     named = docs.withColumn("_language", predict(F.col(text)))
-    return named.withColumns({"lang_pred": found["lang"], "score": found["score"]}).drop("_language")
+    return named.withColumns({lang: found["lang"], score: found["score"]}).drop("_language")

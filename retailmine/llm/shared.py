@@ -97,11 +97,6 @@ def magnitude_of(sketch: Broadcast, key: str) -> int:
     return int(built(sketch, lambda words: words.view("uint8"))[zlib.crc32(key.encode()) % SKETCH_PLACES])
 
 
-def packed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The documents with the columns `needed`, and all of their own in column `_document`, where operators leave them alone."""
-    return docs.select(*needed, F.struct(*docs.columns).alias("_document"))
-
-
 def sampled_texts(docs: DataFrame, text: str, group: str, most_rows: int) -> DataFrame:
     """About `most_rows` different texts of each group, chosen by a hash; all of a group that has fewer.
 
