@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from retailmine.llm import bpe, decontamination, language, near_duplicates, personal_data
 from retailmine.llm.queries import read_table, tokenizer_file
-from retailmine.llm.shared import packed
 from retailmine.sources.workspace import new_work_dir
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose language can be told, which fills an empty `lang`; those without text or letters go."""
-    named = language.predict_language(packed(docs, "text"), language.learn_languages(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    known = F.coalesce(F.col("_document.lang"), F.col("lang_pred"))
-    return named.select(*[known.alias(c) if c == "lang" else F.col("_document")[c].alias(c) for c in docs.columns])
+    tagger = language.learn_languages(docs)
+    named = language.predict_language(docs, tagger, lang="_predicted", score="_score").where(F.col("_predicted") != language.UNDETERMINED)
+    return named.withColumn("lang", F.coalesce("lang", "_predicted")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +30,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that share no run of ten words with a benchmark item."""
-    found = decontamination.find_passages(packed(docs, "text"), read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select("_document.*")
+    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), n_words="_n_words", hits="_hits")
+    return found.where(F.size("_hits") == 0).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
