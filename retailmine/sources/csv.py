@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from retailmine.sources.csv_records import read_records
+from retailmine.sources.workspace import new_work_dir
+
 # Text read as a missing value (besides the empty field), matched exactly.
 MISSING_TOKENS = (
     "#N/A",
@@ -66,19 +69,17 @@ def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None, tok
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read headed CSV with a declared all-text schema; missing tokens become NULL.
 
-    `multi_line` allows quoted line breaks, but then each file is read by one
-    task. Without it large files are split.
+    `multi_line` allows quoted line breaks. Large files are split among tasks either way; with it the lines
+    are written once below the checkpoint folder (see `csv_records`).
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = (
-        spark.read.options(**_OPTIONS)
-        .option("multiLine", "true" if multi_line else "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(schema)
-        .csv(path)
-    )
-    return null_missing_tokens(df)
+    options = {**_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": str(multi_line).lower()}
+    if not multi_line:
+        schema = StructType([StructField(c, StringType(), True) for c in columns])
+        return null_missing_tokens(spark.read.options(**options).schema(schema).csv(path))
+    records = read_records(spark, path, new_work_dir(spark, "csv-lines"))
+    fields = ", ".join(f"c{i} string" for i in range(len(columns)))
+    parsed = records.select(F.from_csv("record", fields, {**options, "header": "false"}).alias("r"))
+    return null_missing_tokens(parsed.select(*[F.col(f"r.c{i}").alias(c) for i, c in enumerate(columns)]))
 
 
 # Types a text column can turn out to have, in the order tried, and the texts each one takes.
@@ -102,8 +103,7 @@ def infer_types(df: DataFrame, times: bool = True) -> DataFrame:
     types = {t: texts for t, texts in TYPE_TEXTS.items() if times or t != "timestamp_ntz"}
 
     def read_as(column: str, kind: str) -> Column:
-        text = F.trim(F.col(column))
-        return F.when(text.rlike(types[kind]), text.try_cast(kind))
+        return F.when(F.col(column).rlike(types[kind]), F.col(column).try_cast(kind))
 
     checks = [
         F.coalesce(F.bool_and(F.col(c).isNull() | read_as(c, t).isNotNull()), F.lit(True)).alias(f"{i}_{t}")
