@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from retailmine.functions.numeric import round_half_even
 from retailmine.operators.quantiles import exact_quantiles
+from retailmine.operators.running import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -95,15 +95,13 @@ def boxplot_stats(long: DataFrame, keys: Sequence[str] = ("measure",), value: st
     A whisker is the furthest value within 1.5 IQR of the box, never inside
     the box; outliers lie strictly beyond the whiskers. Values below the
     lower whisker are exactly those below the lower fence, so one pass over
-    the values with the quartiles attached gives whiskers and counts.
+    the values with the quartiles attached gives whiskers and counts. The quartiles
+    of few groups are broadcast, so that the values stay where they are.
     """
     v = F.col(value)
     q = quartiles(long, keys, value)
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(
-        *keys, "n", "q1", "median", "q3",
-        (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"),
-    )
+    fences = q.withColumns({"_lo": F.col("q1") - 1.5 * iqr, "_hi": F.col("q3") + 1.5 * iqr})
     joined = long.where(v.isNotNull()).join(fences, list(keys)) if keys else None
     if joined is None:
         raise ValueError("boxplot_stats needs at least one key column")
@@ -124,8 +122,8 @@ def histogram_table(values: DataFrame, value: str, width: int = 5) -> DataFrame:
     """Frequency table of integer values in bins [lo, lo + width), empty bins kept.
 
     Bins run from floor(min / width) * width to floor(max / width) * width.
-    Counts come from one grouped aggregation; the bin grid and the running
-    count involve only the bin rows, whose number is set by the value range.
+    Counts come from one grouped aggregation. The value range sets the number of
+    bins, which are spread over tasks, the running count included.
     """
     v = F.col(value).cast("bigint")
     present = values.where(v.isNotNull()).select(v.alias("v"))
@@ -144,16 +142,15 @@ def histogram_table(values: DataFrame, value: str, width: int = 5) -> DataFrame:
     table = grid.join(counts, "bin_low", "left").select(
         "bin_low", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
     )
-    running = Window.orderBy("bin_low").rowsBetween(Window.unboundedPreceding, 0)
     high = F.col("bin_low") + F.lit(width)
-    return table.select(
+    return running_total(table, "bin_low", "count", "cumulative").select(
         "bin_low",
         high.alias("bin_high"),
         F.concat(F.col("bin_low").cast("string"), F.lit("–"), (high - 1).cast("string")).alias("label"),
         ((F.col("bin_low") + high) / 2.0).alias("midpoint"),
         "count",
         round_half_even(F.col("count") / F.lit(float(n)) * 100.0, 2).alias("percent"),
-        F.sum("count").over(running).cast("bigint").alias("cumulative"),
+        F.col("cumulative").cast("bigint").alias("cumulative"),
     )
 
 

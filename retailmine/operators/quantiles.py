@@ -9,6 +9,10 @@ settled when its bucket holds a single distinct value, or when it holds at
 most SLICE values, which are then counted by value and read directly. Only
 bucket counts (targets x BUCKETS rows) and bounded slices reach the driver.
 
+That suits few groups of any size. With more than MOST_GROUPS groups, whose figures would not fit
+the driver, the distinct values are sorted by group instead, in partitions of which each knows how many values of its
+first group lie in earlier ones. So ranks are found where the values are.
+
 Quantiles interpolate linearly between the order statistics at positions
 floor(p*(n-1)) and ceil(p*(n-1)), as numpy and Spark's `percentile` do.
 """
@@ -21,10 +25,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from retailmine.operators.running import in_stretches
 
 BUCKETS = 1024
 SLICE = 4096
 LARGEST = sys.float_info.max
+#: Groups whose figures are collected; with more, ranks are found from sorted partitions.
+MOST_GROUPS = 10_000
 #: Sought intervals are broadcast up to this many, and joined by shuffling beyond.
 BROADCAST_ROWS = 100_000
 
@@ -116,11 +125,17 @@ def order_statistics(
 def exact_quantiles(
     long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value"
 ) -> DataFrame:
-    """Per key: n and the exact, linearly interpolated quantile for each p (columns q0, q1, ...)."""
+    """Per key: n and the exact, linearly interpolated quantile for each p (columns q0, q1, ...).
+
+    The result is small enough to be broadcast if there are MOST_GROUPS groups at most, and is marked so.
+    """
     spark = long.sparkSession
     keys = list(keys)
     v = F.col(value).cast("double")
-    extent = long.where(v.isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).collect()
+    groups = long.where(v.isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+    extent = groups.limit(MOST_GROUPS + 1).collect()
+    if len(extent) > MOST_GROUPS:
+        return quantiles_of_many(long, keys, probs, value)
     counts = {_key(r, keys): r["n"] for r in extent}
     bounds = {_key(r, keys): (r["lo"], r["hi"]) for r in extent}
     ranks: dict[tuple, set[int]] = {}
@@ -144,4 +159,29 @@ def exact_quantiles(
         + ["n long"]
         + [f"q{i} double" for i in range(len(probs))]
     )
-    return spark.createDataFrame(rows, schema)
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def quantiles_of_many(long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value") -> DataFrame:
+    """As `exact_quantiles`, for any number of groups: nothing but the sorted partitions' own figures is brought together."""
+    keys, v = list(keys), F.col(value).cast("double")
+    counted = long.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_k"))
+    placed = in_stretches(counted, *keys, "_v")
+    # A group has one row for each stretch that it lies in.
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(*keys, "_stretch").agg(F.sum("_k").alias("_sum")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_stretch").alias("_part"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"), F.sum("_sum").over(group).alias("n"),
+    )
+    own = Window.partitionBy(*keys, "_stretch").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    ranked = placed.withColumn("_upto", F.sum("_k").over(own)).join(parts, [*same, F.col("_stretch") == F.col("_part")])
+    end, places = F.col("_upto") + F.col("_before"), [(F.col("n") - 1) * p for p in probs]
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < end) & (rank >= end - F.col("_k")), F.col("_v")))
+
+    found = ranked.groupBy(*keys, "n").agg(*[at(f(x)).alias(f"_{side}{i}") for i, x in enumerate(places) for side, f in (("lo", F.floor), ("hi", F.ceil))])
+    between = [F.col(f"_lo{i}") + (x - F.floor(x)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, x in enumerate(places)]
+    return found.select(*keys, "n", *[F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(b).alias(f"q{i}") for i, b in enumerate(between)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retailmine.operators import describe
+from retailmine.operators.running import running_total
 from retailmine.sources.columns import resolve_columns
 
 
@@ -69,3 +70,19 @@ def test_resolve_columns_by_alias_order():
     assert resolve_columns(["x"], roles=["sales"])["sales"] is None
     with pytest.raises(ValueError, match="sales"):
         resolve_columns(["x"], roles=["sales"], required=True)
+
+
+def test_box_plot_leaves_the_values_where_they_are(spark):
+    frame = describe.boxplot_stats(long_of(spark, range(100)))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_running_total_over_many_partitions(spark):
+    rows = spark.range(0, 50_000, 1, 9).selectExpr("id * 7 % 50000 AS at", "id % 5 AS n")
+    found = running_total(rows, "at", "n", "total").orderBy("at").collect()
+    want = 0
+    for row in found:
+        want += row.n
+        assert row.total == want
+    assert len(found) == 50_000 and running_total(rows.limit(0), "at", "n", "total").count() == 0
