@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmine.llm import bpe, decontamination, filter_audit, language, near_duplicates, passages, personal_data, pieces, placement, quality, sequences, toxicity
-from retailmine.llm.shared import key_filter, passes, ship_package
+from retailmine.llm.shared import key_filter, passes, prepare_session
 from retailmine.sources import tables
 from retailmine.sources.workspace import new_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of the folder, for a session whose executors have this package."""
-    ship_package(spark)
+    """A table of the folder, for a session that is ready for texts."""
+    prepare_session(spark)
     return tables.read_table(spark, tables_dir, name)
 
 

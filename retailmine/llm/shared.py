@@ -32,6 +32,18 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+#: Texts in one batch between Spark and Python, if the session keeps Spark's default of 10,000, which suits short rows.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Readies a session for work on texts: ships this package and makes the batches that tasks hold in memory smaller."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def built(shared: Any, make: Callable[[Any], T]) -> T:
     """`make` applied to a broadcast value, once in each worker process."""
     if shared not in _built:
