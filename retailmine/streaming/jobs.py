@@ -8,9 +8,13 @@ the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -224,45 +228,42 @@ def run_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, **kw)
 
 # Item co-purchase counts -------------------------------------------------
 
-_MEMBER_SCHEMA = StructType([StructField("invoice_no", StringType()), StructField("item", StringType())])
 PAIR_SCHEMA = StructType(
     [StructField("item_a", StringType()), StructField("item_b", StringType()), StructField("n_baskets", LongType())]
 )
 
 
-def pair_delta(spark: SparkSession, members: DataFrame, members_root: str, batch_id: int) -> DataFrame:
-    """Pair counts added by the batch's new (invoice, item) memberships.
+def add_items(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The items that are new to an invoice and those it had before; the state is its item set."""
+    earlier = set(state.get[0]) if state.exists else set()
+    fresh = set().union(*(frame["item"] for frame in frames)) - earlier
+    if fresh:
+        state.update((sorted(earlier | fresh),))
+        yield pd.DataFrame({"fresh": [sorted(fresh)], "earlier": [sorted(earlier)]})
 
-    A pair gains a basket when at least one of its items is new to that
-    invoice: new x earlier items of the same invoice, and new x new.
-    """
-    fresh = store.new_keys(spark, members_root, batch_id, members)
-    earlier = store.read_before(spark, members_root, batch_id, _MEMBER_SCHEMA)
-    touched = earlier.join(fresh.select("invoice_no").distinct(), "invoice_no", "left_semi")
-    a, b = fresh.alias("a"), touched.alias("b")
-    new_old = a.join(b, "invoice_no").select(
-        F.least("a.item", "b.item").alias("item_a"), F.greatest("a.item", "b.item").alias("item_b")
-    )
-    x, y = fresh.alias("x"), fresh.alias("y")
-    new_new = x.join(y, "invoice_no").where(F.col("x.item") < F.col("y.item")).select(
-        F.col("x.item").alias("item_a"), F.col("y.item").alias("item_b")
-    )
-    return new_old.unionByName(new_new).groupBy("item_a", "item_b").agg(F.count("*").alias("n_baskets"))
+
+def pair_delta(changes: DataFrame) -> DataFrame:
+    """Pair counts added by `add_items`: a pair gains a basket when at least one of its items is new to it."""
+    first = changes.select("fresh", "earlier", F.explode("fresh").alias("x"))
+    others = F.concat("earlier", F.filter("fresh", lambda y: y > F.col("x")))
+    pairs = first.select("x", F.explode(others).alias("y"))
+    return pairs.groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b")).agg(F.count("*").alias("n_baskets"))
 
 
 def start_item_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 64) -> StreamingQuery:
-    """Keep each invoice's item set and the pair counts up to date as lines arrive."""
+    """Keep the pair counts up to date as lines arrive. Each invoice's item set is in Spark's state store, so a batch reads only its own."""
     out = out_dir.rstrip("/")
+    lines = cleaning.basket_lines(cleaning.clean_basket_lines(read_line_stream(spark, source_dir, max_files_per_trigger)))
+    members = lines.select("invoice_no", F.col("description").alias("item")).groupBy("invoice_no")
+    changes = members.applyInPandasWithState(
+        add_items, "fresh array<string>, earlier array<string>", "items array<string>", "append", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = cleaning.basket_lines(cleaning.clean_basket_lines(batch))
-        members = lines.select("invoice_no", F.col("description").alias("item"))
-        delta = pair_delta(spark, members, f"{out}/state/members", batch_id)
-        store.merge_state(
-            spark, f"{out}/pairs", batch_id, delta, ["item_a", "item_b"], [F.sum("n_baskets").alias("n_baskets")]
-        )
+        merged = [F.sum("n_baskets").alias("n_baskets")]
+        store.merge_state(spark, f"{out}/pairs", batch_id, pair_delta(batch), ["item_a", "item_b"], merged)
 
-    return _start(read_line_stream(spark, source_dir, max_files_per_trigger), out, "pairs", handle)
+    return _start(changes, out, "pairs", handle)
 
 
 def run_item_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFrame:
