@@ -144,11 +144,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
 
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     base = F.filter("spans", lambda s: s["kind"] < 4)
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-          for i, kind in enumerate(personal_data.KINDS[:4])],
+        *[number_of(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])],
         joined_sha256(listed(base)).alias("base_sha256"),
         F.array_join(listed(F.col("spans")), ",").alias("spans"),
     )
