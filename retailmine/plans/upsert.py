@@ -7,7 +7,8 @@ order. Every run writes one folder, `run=<number>`, with
 * `invoices`: the (customer, invoice) pairs never seen before, with the day
   they were first seen, so an invoice whose lines arrive on several days counts once;
 * `deltas`: what each arrival day adds to each customer;
-* `customers`: the stored table, one row per customer, after the last day;
+* `customers`: the rows of the stored table that changed, in parts by a hash of the customer;
+* `parts`: the parts written, which replace those of earlier runs, so a run with few customers writes few of them;
 * `days`: the arrival days applied, with or without usable lines.
 
 `days` is written last and makes the run count. A run that stopped earlier is
@@ -36,8 +37,12 @@ SCHEMAS = {
     "invoices": "customer_id string, invoice_no string, arrival_day int",
     "deltas": f"customer_id string, {TOTALS}, arrival_day int",
     "customers": f"customer_id string, {TOTALS}",
+    "parts": "part int, run int",
 }
 
+#: Parts of the stored table; the same for all runs of a store.
+PARTS = 128
+
 #: Lines without an arrival time count as there before the first day; a later run takes no more of them.
 BEFORE_ALL = 0
 
@@ -60,6 +65,17 @@ def _read(spark: SparkSession, runs: list[str], part: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[part]).parquet(*[f"{run}/{part}" for run in runs])
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(PARTS)).cast("int").alias("part")
+
+
+def _customers(spark: SparkSession, runs: list[str], parts: set[int] | None = None) -> DataFrame:
+    """The stored table, or some of its parts: each as the last run that changed it wrote it."""
+    latest = _read(spark, runs, "parts").groupBy("part").agg(F.max("run").alias("run")).collect()
+    paths = [f"{runs[r['run']]}/customers/part={r['part']}" for r in latest if parts is None or r["part"] in parts]
+    return spark.read.schema(SCHEMAS["customers"]).parquet(*paths) if paths else _read(spark, [], "customers")
+
+
 def applied_days(spark: SparkSession, store_dir: str) -> list[int]:
     """Arrival days (yyyymmdd) already merged into the store, in order."""
     return sorted(r[0] for r in _read(spark, finished_runs(spark, store_dir), "days").collect())
@@ -69,7 +85,7 @@ def stored_rfm(spark: SparkSession, store_dir: str, through_day: int | None = No
     """The stored RFM table, or the table as it stood after day `through_day`."""
     runs = finished_runs(spark, store_dir)
     if through_day is None:
-        return jobs.rfm_from_state(_read(spark, runs[-1:], "customers"))
+        return jobs.rfm_from_state(_customers(spark, runs))
     deltas = _read(spark, runs, "deltas").where(F.col("arrival_day") <= F.lit(through_day))
     return jobs.rfm_from_state(deltas.groupBy("customer_id").agg(*jobs.rfm_merge()))
 
@@ -144,8 +160,10 @@ def upsert_rfm(spark: SparkSession, lines: DataFrame, store_dir: str, max_days:
         F.lit(0.0).alias("monetary"), F.lit(1).cast("long").alias("frequency"),
     )
     deltas = write("deltas", parts.unionByName(counts).groupBy("customer_id", "arrival_day").agg(*jobs.rfm_merge()))
-    before = _read(spark, runs[-1:], "customers")
-    write("customers", before.unionByName(deltas.drop("arrival_day")).groupBy("customer_id").agg(*jobs.rfm_merge()))
+    touched = {r["part"] for r in deltas.select(_part()).distinct().collect()}
+    merged = _customers(spark, runs, touched).unionByName(deltas.drop("arrival_day")).groupBy("customer_id").agg(*jobs.rfm_merge())
+    merged.select("*", _part()).repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{run}/customers")
+    write("parts", spark.createDataFrame([(part, len(runs)) for part in touched], SCHEMAS["parts"]).coalesce(1))
     write("days", spark.createDataFrame([(day,) for day in days], SCHEMAS["days"]).coalesce(1))
     return stored_rfm(spark, store_dir)
 

@@ -144,6 +144,22 @@ def test_upsert_day_by_day_equals_full_table(spark):
     assert as_set(upsert.upsert_rfm(spark, lines, root)) == before
 
 
+def test_a_day_with_one_customer_writes_one_part(spark):
+    root = tempfile.mkdtemp(prefix="upsert-parts-")
+    day, later = dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 3, 2, 12)
+
+    def line(customer, invoice, arrived):
+        return invoice, "P1", "Mug", "1", "2024-03-01 10:00:00", "2", str(customer), "Spain", "f", arrived
+
+    rows = [line(i, f"n{i}", day) for i in range(300)] + [line(7, "again", later)]
+    lines = spark.createDataFrame(rows, jobs.LINE_SCHEMA)
+    upsert.upsert_rfm(spark, lines, root, max_days=1)
+    got = upsert.upsert_rfm(spark, lines, root, max_days=1)
+    written = [[d for d in os.listdir(f"{root}/run={run}/customers") if d.startswith("part=")] for run in (0, 1)]
+    assert len(written[0]) > 50 and len(written[1]) == 1
+    assert as_set(got) == as_set(rfm.rfm_table(cleaning.clean_sales_lines(lines)))
+
+
 def test_upsert_catch_up_keeps_every_daily_table(spark):
     root = tempfile.mkdtemp(prefix="upsert-log-")
     lines = spark.createDataFrame(FIRST + SECOND, jobs.LINE_SCHEMA)
@@ -156,7 +172,7 @@ def test_upsert_catch_up_keeps_every_daily_table(spark):
         assert as_set(upsert.rfm_history(spark, root).where(F.col("arrival_day") == day).drop("arrival_day")) == want
 
 
-@pytest.mark.parametrize("part", ["lines", "invoices", "deltas", "customers", "days"])
+@pytest.mark.parametrize("part", ["lines", "invoices", "deltas", "customers", "parts", "days"])
 def test_upsert_goes_on_after_a_stop_before_any_write(spark, monkeypatch, part):
     root = tempfile.mkdtemp(prefix="upsert-stop-")
     lines = spark.createDataFrame(FIRST + SECOND, jobs.LINE_SCHEMA)
