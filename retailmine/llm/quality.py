@@ -27,11 +27,14 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 STATISTICS_TYPE = pa.struct([(name, pa.int64()) for name in STATISTICS])
 
 #: Spread below which differences of a measure never count as unusual, in its own unit.
-FLOORS = {"word_length": 0.06, "symbols": 0.25, "dup_lines": 0.5, "repeats": 0.35}
+FLOORS = {"_word_length": 0.06, "_symbols": 0.25, "_dup_lines": 0.5, "_repeats": 0.35}
 MEASURES = tuple(FLOORS)
 
-#: Share of a group's documents whose spread is made smallest.
-CORE_SHARE = 0.75
+#: Share of a group's documents whose spread is made smallest, and the part of the whole spread that
+#: the inner three quarters of normal vectors of four measures have.
+CORE_SHARE, CORE_SPREAD = 0.75, 0.6728
+#: Starts of the search for the smallest spread: the medians, and documents drawn at random.
+STARTS = 12
 
 #: Squared distance that one in 100,000 normal vectors of four measures exceeds.
 CUTOFF = 28.47
@@ -87,19 +90,19 @@ def measures() -> dict[str, Column]:
         return F.col(name) / F.col("n_words")
 
     return {
-        "word_length": F.log(per_word("word_chars")),
-        "symbols": F.log1p(10 * per_word("n_symbols")),
-        "dup_lines": F.log1p(100 * per_word("n_dup_lines")),
-        "repeats": F.log1p(10 * per_word("n_repeat_words")),
+        "_word_length": F.log(per_word("word_chars")),
+        "_symbols": F.log1p(10 * per_word("n_symbols")),
+        "_dup_lines": F.log1p(100 * per_word("n_dup_lines")),
+        "_repeats": F.log1p(10 * per_word("n_repeat_words")),
     }
 
 
 def core_of(cells: pd.DataFrame, share: float = CORE_SHARE) -> tuple[np.ndarray, np.ndarray]:
     """Centre and covariance of the tightest `share` of the weight in `cells`.
 
-    `cells` has n, the sums s0.. and the products p00, p01.. of each cell.
-    Concentration steps start from the medians and take the cells nearest by the last
-    estimate, until they have taken the same cells before.
+    `cells` has n, the sums s0.. and the products p00, p01.. of each cell. Concentration steps go on from each
+    start; of what they find, the covariance with the smallest determinant counts. It is scaled up to that of all
+    normal vectors.
     """
     d = len(MEASURES)
     cells = cells.sort_values([f"s{i}" for i in range(d)])
@@ -107,26 +110,34 @@ def core_of(cells: pd.DataFrame, share: float = CORE_SHARE) -> tuple[np.ndarray,
     sums = cells[[f"s{i}" for i in range(d)]].to_numpy("float64")
     products = cells[[f"p{min(i, j)}{max(i, j)}" for i in range(d) for j in range(d)]].to_numpy("float64")
     middle, floor = sums / n[:, None], np.diag(np.square(list(FLOORS.values())))
-    centre = np.empty(d)
+    medians = np.empty(d)
     for i in range(d):
         order = np.argsort(middle[:, i], kind="stable")
-        centre[i] = middle[order[np.searchsorted(np.cumsum(n[order]), n.sum() / 2)], i]
-    spread, seen = floor, set()
-    while True:
-        away = middle - centre
-        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away)
-        order = np.argsort(distance, kind="stable")
-        core = np.sort(order[: np.searchsorted(np.cumsum(n[order]), share * n.sum()) + 1])
-        weight = n[core].sum()
-        centre = sums[core].sum(0) / weight
-        spread = products[core].sum(0).reshape(d, d) / weight - np.outer(centre, centre) + floor
-        if (taken := core.tobytes()) in seen:
-            return centre, spread
-        seen.add(taken)
+        medians[i] = middle[order[np.searchsorted(np.cumsum(n[order]), n.sum() / 2)], i]
+
+    def concentrated(centre: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Takes the cells nearest by the last estimate until they were taken before."""
+        spread, seen = floor, set()
+        while True:
+            away = middle - centre
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away)
+            order = np.argsort(distance, kind="stable")
+            core = np.sort(order[: np.searchsorted(np.cumsum(n[order]), share * n.sum()) + 1])
+            weight = n[core].sum()
+            centre = sums[core].sum(0) / weight
+            own = products[core].sum(0).reshape(d, d) / weight - np.outer(centre, centre)
+            spread = own / CORE_SPREAD + floor
+            if (taken := core.tobytes()) in seen:
+                return np.linalg.det(spread), centre, spread
+            seen.add(taken)
+
+    drawn = np.random.default_rng(1).choice(len(n), STARTS - 1, p=n / n.sum())
+    found = [concentrated(start) for start in (medians, *middle[np.unique(drawn)])]
+    return min(found, key=lambda f: f[0])[1:]
 
 
 def group_estimates(vectors: DataFrame, groups: list[str]) -> DataFrame:
-    """One row for each group: its columns, `centre` and `inverse` (row by row) of the covariance."""
+    """One row for each group: its columns, `_centre` and `_inverse` (row by row) of the covariance."""
     d = range(len(MEASURES))
     cell = [F.floor(F.col(m) / FLOORS[m] * 2).alias(f"_c{i}") for i, m in enumerate(MEASURES)]
     cells = vectors.groupBy(*groups, *cell).agg(
@@ -140,14 +151,14 @@ def group_estimates(vectors: DataFrame, groups: list[str]) -> DataFrame:
         return pd.DataFrame([[*key, centre, np.linalg.inv(spread).ravel()]])
 
     names = [f"{g} {vectors.schema[g].dataType.simpleString()}" for g in groups]
-    return cells.groupBy(*groups).applyInPandas(estimate, ", ".join([*names, "centre array<double>", "inverse array<double>"]))
+    return cells.groupBy(*groups).applyInPandas(estimate, ", ".join([*names, "_centre array<double>", "_inverse array<double>"]))
 
 
 def squared_distance() -> Column:
-    """Squared Mahalanobis distance of the measures from `centre`."""
+    """Squared Mahalanobis distance of the measures from `_centre`."""
     d = range(len(MEASURES))
-    away = [F.col(m) - F.col("centre")[i] for i, m in enumerate(MEASURES)]
-    terms = [away[i] * away[j] * F.col("inverse")[i * len(MEASURES) + j] for i in d for j in d]
+    away = [F.col(m) - F.col("_centre")[i] for i, m in enumerate(MEASURES)]
+    terms = [away[i] * away[j] * F.col("_inverse")[i * len(MEASURES) + j] for i in d for j in d]
     return sum(terms[1:], terms[0])
 
 
@@ -167,7 +178,7 @@ def judge_documents(documents: DataFrame, groups: tuple[str, ...] = ("lang", "so
         *[F.when(~failed, m).alias(name) for name, m in measures().items()],
     )
     estimates = group_estimates(measured.where(~F.col("base_failed")), keys).select(
-        *[F.col(k).alias(f"{k}e") for k in keys], "centre", "inverse"
+        *[F.col(k).alias(f"{k}e") for k in keys], "_centre", "_inverse"
     )
     same = [F.col(k).eqNullSafe(F.col(f"{k}e")) for k in keys]
     joined = measured.join(estimates, same, "left").withColumn("distance", F.when(~F.col("base_failed"), squared_distance()))

@@ -1,5 +1,8 @@
 import re
 
+import numpy as np
+import pandas as pd
+
 from retailmine.llm import quality
 
 
@@ -34,3 +37,41 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
 def test_odd_and_empty_tables(odd_documents):
     assert quality.judge_documents(quality.with_statistics(odd_documents)).count() == odd_documents.count()
     assert quality.judge_documents(quality.with_statistics(odd_documents.limit(0))).count() == 0
+
+
+def as_cells(vectors):
+    """Each vector as a cell of its own."""
+    d = range(vectors.shape[1])
+    columns = {"n": np.ones(len(vectors))} | {f"s{i}": vectors[:, i] for i in d}
+    return pd.DataFrame(columns | {f"p{i}{j}": vectors[:, i] * vectors[:, j] for i in d for j in d if i <= j})
+
+
+def distances(vectors, centre, spread):
+    away = vectors - centre
+    return np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away)
+
+
+def test_about_one_normal_vector_in_100_000_is_rejected(monkeypatch):
+    monkeypatch.setattr(quality, "STARTS", 3)
+    vectors = np.random.default_rng(5).multivariate_normal(np.arange(4), 9 * (np.eye(4) + 0.5), 200_000)
+    beyond = distances(vectors, *quality.core_of(as_cells(vectors))) > quality.CUTOFF
+    assert beyond.sum() <= 10
+
+
+def test_the_tightest_group_is_found_from_any_start():
+    # A fifth of the vectors lie together far away, and pull the medians.
+    draw = np.random.default_rng(6)
+    vectors = np.concatenate([draw.normal(0, 1, (800, 4)), draw.normal(30, 0.1, (200, 4))])
+    centre, spread = quality.core_of(as_cells(vectors))
+    assert np.abs(centre).max() < 0.2
+    far = distances(vectors, centre, spread) > quality.CUTOFF
+    assert far[800:].all() and far[:800].sum() <= 2
+
+
+def test_other_columns_do_no_harm(spark):
+    # Invented texts; the other columns have names that the operator might use itself.
+    words = [f"w{'abcdefghij'[i % 10]}{i}" for i in range(80)]
+    rows = [(i, " ".join(words[i % 20 :]), "en", "web", 1, 2, 3.0) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, symbols int, centre int, distance double")
+    judged = quality.judge_documents(quality.with_statistics(docs))
+    assert judged.where("kept and symbols = 1 and centre = 2").count() == 40
