@@ -7,8 +7,9 @@ from fractions import Fraction
 
 import pytest
 
+from retailmine.functions.parsing import customer_key
 from retailmine.operators import itemsets
-from retailmine.plans import market_basket
+from retailmine.plans import market_basket, sales, segmentation
 
 
 def python_frequent(baskets: list[frozenset], min_support: float, min_count: int = 2) -> dict[tuple, int]:
@@ -61,3 +62,28 @@ def test_frequent_itemsets_and_rules_on_real_baskets(spark, data_root, folder):
         if Fraction(n_ac, want[tuple(x for j, x in enumerate(items) if mask >> j & 1)]) >= Fraction(1, 10)
     )
     assert len(rules) == n_rules
+
+
+def test_rules_of_each_segment_equal_a_count_of_its_own_baskets(spark, small_tables):
+    """The ten rules of highest support in each customer segment, mined in plain Python from that segment's baskets."""
+    rfm = sales.rfm_table(spark, small_tables)
+    clusters = segmentation.fit_segments(rfm).assign(rfm)
+    found = {(r["cluster"], r["rank"]): r for r in segmentation.segment_rules(spark, market_basket.basket_lines(spark, small_tables), clusters).collect()}
+    segment, baskets = {r.customer_id: r.cluster for r in clusters.collect()}, {}
+    for line in market_basket.basket_lines(spark, small_tables).withColumn("key", customer_key("customer_id")).collect():
+        if line.key in segment:
+            baskets.setdefault(segment[line.key], {}).setdefault(line.invoice_no, set()).add(line.description)
+    want = {}
+    for cluster, own in baskets.items():
+        counts, n, rules = python_frequent(list(map(frozenset, own.values())), 0.002), len(own), []
+        for items, n_ac in counts.items():
+            for mask in range(1, 2 ** len(items) - 1):
+                a, c = (tuple(x for j, x in enumerate(items) if mask >> j & 1 == side) for side in (1, 0))
+                if 10 * n_ac >= counts[a] and n_ac * n > counts[a] * counts[c]:
+                    rules.append((-n_ac, [x.encode() for x in a], [x.encode() for x in c], n_ac / n, n_ac / counts[a]))
+        for rank, (_, a, c, support, confidence) in enumerate(sorted(rules)[:10], 1):
+            want[cluster, rank] = [x.decode() for x in a], [x.decode() for x in c], support, confidence
+    assert want and found.keys() == want.keys()
+    for key, (a, c, support, confidence) in want.items():
+        row = found[key]
+        assert (row.antecedents, row.consequents) == (a, c) and (row.support, row.confidence) == pytest.approx((support, confidence))
