@@ -56,8 +56,12 @@ def baskets_from_lines(
     quantity: str = "quantity",
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Baskets straight from basket lines (quantities summed per item first)."""
-    q = basket_quantities(lines, invoice, item, quantity, group_cols)
+    """Baskets straight from basket lines (quantities summed per item first).
+
+    The lines are dealt by basket once, which serves the sums as well as the arrays.
+    """
+    needed = lines.dropna(subset=[invoice, item]).select(*group_cols, invoice, item, quantity)
+    q = basket_quantities(needed.repartition(*group_cols, invoice), invoice, item, quantity, group_cols)
     return basket_items(q, invoice, item, quantity, group_cols)
 
 

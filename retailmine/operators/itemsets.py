@@ -1,12 +1,13 @@
 """Frequent itemsets and association rules, mined with DataFrame joins.
 
-The miner is level-wise and exact. Level 1 counts items per group; level k
-extends every frequent (k-1)-itemset found in a basket with each frequent
-item of the same basket that sorts after its last item, counts the
-candidates, and keeps those reaching the group's threshold. Only the
-memberships (basket, frequent itemset) are carried to the next level, so no
-basket is ever expanded into all of its subsets, and every step is a join
-or an aggregation that Spark partitions by (group, basket) or by itemset.
+The miner is level-wise and exact. Level 1 counts items per group and numbers
+the frequent ones; from then on a basket is a sorted array of such numbers.
+Each basket goes on from level to level as one row for every frequent itemset
+that it holds, with the items that may still extend it: those numbered after its last one.
+Level k counts each itemset with each of its extensions, and keeps those
+reaching the group's threshold. So no basket is expanded into all of its subsets,
+and as counts are combined before they are shuffled, what is shuffled follows
+the number of different candidates rather than that of baskets.
 
 Optional group columns (a country, a customer segment) mine every group
 separately in the same jobs, each against its own basket count.
@@ -20,12 +21,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from retailmine.sources.workspace import checkpoint_root
+from retailmine.sources.workspace import stored
 
 
 def _fraction(x: float) -> Fraction:
@@ -66,7 +66,6 @@ def frequent_itemsets(
     """
     groups = list(group_cols)
     share = _fraction(min_support)
-    checkpoint_root(baskets.sparkSession)
 
     if groups:
         totals = basket_counts(baskets, groups)
@@ -85,47 +84,59 @@ def frequent_itemsets(
 
     members = baskets.select(*groups, basket_col, F.explode(items_col).alias("item"))
     level = with_threshold(members.groupBy(*groups, "item").agg(F.count("*").alias("n_baskets")))
-    level = level.where(F.col("n_baskets") >= F.col("needed")).select(
-        *groups, F.array("item").alias("items"), "n_baskets", "n_total"
+    # A number stands for one itemset of one group, so later levels need no group columns to tell them apart.
+    number = F.monotonically_increasing_id().alias("number")
+    level = stored(
+        level.where(F.col("n_baskets") >= F.col("needed")).select(
+            number, *groups, F.array("item").alias("items"), "n_baskets", "n_total", "needed"
+        ),
+        "itemsets",
     )
-    level = level.checkpoint()
     found = [level]
+    singles = level.select(F.col("number").alias("next"), *groups, F.col("items")[0].alias("item"))
 
-    # Memberships of frequent single items: (group, basket, item).
-    frequent_items = level.select(*groups, F.col("items")[0].alias("item"))
-    singles = members.join(frequent_items, [*groups, "item"], "left_semi").checkpoint()
-    current = singles.select(*groups, basket_col, F.array("item").alias("items"), F.col("item").alias("last"))
+    held = members.join(singles, [*groups, "item"]).groupBy(*groups, basket_col)
+    coded = stored(held.agg(F.array_sort(F.collect_list("next")).alias("rest")).select("rest"), "baskets")
+    # One row per basket and frequent itemset in it, with the frequent items after its last one.
+    current = _extended(coded.select(F.posexplode("rest").alias("at", "number"), "rest"))
 
     k = 1
     while (max_len is None or k < max_len) and not level.isEmpty():
         k += 1
-        ext = singles.select(*groups, basket_col, F.col("item").alias("next"))
-        candidates = current.join(ext, [*groups, basket_col]).where(F.col("next") > F.col("last"))
-        candidates = candidates.select(
-            *groups, basket_col, F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        counted = candidates.groupBy(*groups, "items").agg(F.count("*").alias("n_baskets"))
-        level = with_threshold(counted)
-        level = level.where(F.col("n_baskets") >= F.col("needed")).select(
-            *groups, "items", "n_baskets", "n_total"
-        ).checkpoint()
+        candidates = current.select("number", F.explode("rest").alias("next"))
+        counted = candidates.groupBy("number", "next").agg(F.count("*").alias("n"))
+        shorter = level.select("number", *groups, "items", "n_total", "needed")
+        frequent = counted.join(shorter, "number").where(F.col("n") >= F.col("needed"))
+        level = stored(
+            frequent.join(singles.select("next", "item"), "next").select(
+                number, F.col("number").alias("shorter"), "next", *groups,
+                F.array_append("items", F.col("item")).alias("items"), F.col("n").alias("n_baskets"), "n_total", "needed",
+            ),
+            "itemsets",
+        )
         found.append(level)
-        # The memberships carried to the next level; checkpointed to cut the lineage of the loop.
-        current = candidates.join(level.select(*groups, "items"), [*groups, "items"], "left_semi").checkpoint()
-        candidates.unpersist()
+        placed = current.select(F.col("number").alias("shorter"), F.posexplode("rest").alias("at", "next"), "rest")
+        longer = placed.join(level.select("shorter", "next", "number"), ["shorter", "next"])
+        current = stored(_extended(longer), "baskets")
 
-    result = found[0]
+    result = found[0].drop("number", "needed")
     for part in found[1:]:
-        result = result.unionByName(part)
+        result = result.unionByName(part.select(result.columns))
     return result.select(
         *groups,
-        "items",
+        F.array_sort("items").alias("items"),
         F.col("n_baskets").cast("bigint").alias("n_baskets"),
         (F.col("n_baskets") / F.col("n_total")).alias("support"),
         "n_total",
     )
 
 
+def _extended(placed: DataFrame) -> DataFrame:
+    """Itemsets of baskets with the items of `rest` after position `at`; those without any are done."""
+    after = F.slice("rest", F.col("at") + 2, F.size("rest"))
+    return placed.where(F.col("at") + 1 < F.size("rest")).select("number", after.alias("rest"))
+
+
 def association_rules(
     itemsets: DataFrame,
     min_confidence: float = 0.1,

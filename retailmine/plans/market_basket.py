@@ -12,7 +12,7 @@ from retailmine.operators import baskets as bk
 from retailmine.operators import cleaning, itemsets, recommend
 from retailmine.plans.sales import BASKET_LINES_SQL
 from retailmine.sources.tables import read_table
-from retailmine.sources.workspace import new_work_dir
+from retailmine.sources.workspace import new_work_dir, stored
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 
@@ -91,7 +91,7 @@ def basket_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Itemsets of any length in at least 0.2% of baskets (and at least 2)."""
-    freq = itemsets.frequent_itemsets(baskets(spark, tables_dir).checkpoint())
+    freq = itemsets.frequent_itemsets(stored(baskets(spark, tables_dir), "baskets"))
     return freq.select("items", "n_baskets", "support")
 
 
