@@ -120,7 +120,7 @@ def rules_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten rules by support within each (upper-cased) country's own baskets."""
     lines = basket_lines(spark, tables_dir).withColumn("country_key", country_key("country"))
     groups = ["country_key"]
-    basket_df = bk.baskets_from_lines(lines, group_cols=groups).checkpoint()
+    basket_df = stored(bk.baskets_from_lines(lines, group_cols=groups), "baskets")
     rules = mine_rules(basket_df, group_cols=groups)
     top = itemsets.top_rules(rules, 10, groups)
     return top.select("country_key", F.col("rank").cast("int").alias("rank"), *RULE_COLUMNS)
