@@ -57,7 +57,7 @@ def run_basket_job(
     path = f"{out_dir.rstrip('/')}/basket_lines"
     cleaning.clean_basket_lines(lines).write.mode("overwrite").parquet(path)
     clean = cleaning.basket_lines(spark.read.parquet(path))
-    basket_df = bk.baskets_from_lines(clean).checkpoint()
+    basket_df = stored(bk.baskets_from_lines(clean), "baskets")
     rules = mine_rules(basket_df, min_support, min_confidence, min_lift)
     top = itemsets.top_rules(rules, top_n)
     return top.select(*RULE_COLUMNS, itemsets.rule_label().alias("label"))
