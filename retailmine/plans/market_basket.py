@@ -104,7 +104,7 @@ def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rules_by_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules with lift strictly above one."""
-    return mine_rules(baskets(spark, tables_dir).checkpoint()).select(*RULE_COLUMNS)
+    return mine_rules(stored(baskets(spark, tables_dir), "baskets")).select(*RULE_COLUMNS)
 
 
 def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
