@@ -111,9 +111,9 @@ def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each customer, the items still sold that they never bought but that the rules suggest from what they have."""
     lines = basket_lines(spark, tables_dir)
     named = lines.select(customer_key("customer_id").alias("customer_id"), F.col("description").alias("item"))
-    bought = named.dropna().distinct().checkpoint()
+    bought = stored(named.dropna().distinct(), "bought")
     sold = read_table(spark, tables_dir, "products").where("is_active").select(F.col("description").alias("item"))
-    return recommend.recommend_items(mine_rules(bk.baskets_from_lines(lines).checkpoint()), bought, sold)
+    return recommend.recommend_items(mine_rules(stored(bk.baskets_from_lines(lines), "baskets")), bought, sold)
 
 
 def rules_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items in at least about 1% of baskets, found in bounded memory."""
-    return bk.approx_frequent_items(baskets(spark, tables_dir).checkpoint())
+    return bk.approx_frequent_items(stored(baskets(spark, tables_dir), "baskets"))
 
 
 # DuckDB statements of what the basket queries return, over the raw tables.
