@@ -127,3 +127,9 @@ def test_profile_zscores_across_clusters(spark):
 def test_elbow_range():
     assert clustering.elbow_ks(4, 6) == [2, 3]
     assert clustering.elbow_ks(2, 6) == []
+
+
+def test_tiles_copy_few_rows_of_many_points():
+    # All pairs of two million points meet, yet each point is copied a hundred times at most, and has its sums 20 times.
+    anchors, points = silhouette.tile_counts(2_000_000, 2_000_000)
+    assert anchors + points <= 100 and points <= 20
