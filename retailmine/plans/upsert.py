@@ -113,7 +113,8 @@ def rfm_history(spark: SparkSession, store_dir: str) -> DataFrame:
     latest = days.join(deltas.groupBy("n").agg(F.max("last_purchase").alias("latest")), "n", "left")
     reference = F.max("latest").over(Window.orderBy("n")) + F.expr("INTERVAL 1 DAY")
     dated = latest.select("n", F.try_to_date(F.col("arrival_day").cast("string"), "yyyyMMdd").alias("day"), reference.alias("reference"))
-    return states.join(dated, "n").where("monetary >= 0 and day is not null").select(
+    # A row for each day, so the many states needn't be dealt anew to meet it.
+    return states.join(F.broadcast(dated), "n").where("monetary >= 0 and day is not null").select(
         F.col("day").alias("arrival_day"),
         "customer_id",
         recency_days(F.col("last_purchase"), F.col("reference")).cast("bigint").alias("recency"),
