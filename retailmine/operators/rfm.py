@@ -20,6 +20,7 @@ from pyspark.sql.window import Window, WindowSpec
 
 from retailmine.functions.numeric import ntz_literal
 from retailmine.functions.parsing import country_key
+from retailmine.sources.workspace import stored
 
 MONEY = "decimal(38,10)"
 
@@ -118,46 +119,41 @@ def rfm_monthly_snapshots(clean: DataFrame) -> DataFrame:
     per-(customer, month) aggregates and running totals over months within
     each customer, never by re-reading the lines once per month.
     """
-    lines = clean.select(
-        "customer_id",
-        "invoice_no",
-        "invoice_date",
-        "total_price",
-        F.trunc("invoice_date", "month").alias("month"),
-    )
-    # An invoice counts in frequency from the first month it appears in.
-    first_seen = lines.groupBy("customer_id", "invoice_no").agg(F.min("month").alias("month"))
-    new_invoices = first_seen.groupBy("customer_id", "month").agg(F.count("*").alias("new_invoices"))
-    monthly = lines.groupBy("customer_id", "month").agg(
-        F.max("invoice_date").alias("last_in_month"),
-        money_sum("total_price").alias("spent"),
+    month = F.trunc("invoice_date", "month").alias("month")
+    # The lines are read once; all that follows needs only a row for each invoice and month.
+    invoices = stored(
+        clean.groupBy("customer_id", "invoice_no", month).agg(
+            F.max("invoice_date").alias("last_in_month"), money_sum("total_price").alias("spent")
+        ),
+        "invoice-months",
     )
-    monthly = monthly.join(new_invoices, ["customer_id", "month"], "left")
-
-    span = lines.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+    span = invoices.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     if span is None or span["lo"] is None:
         raise ValueError("no valid sale to build snapshots from")
     last_month = span["hi"]
 
-    # Month grid per customer, from their first month to the last sale month.
-    starts = monthly.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    grid = starts.select(
-        "customer_id",
-        F.explode(
-            F.sequence(F.col("first_month"), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month"),
+    # An invoice counts in frequency from the first month it appears in.
+    earlier = F.lag("month").over(Window.partitionBy("customer_id", "invoice_no").orderBy("month"))
+    monthly = invoices.withColumn("is_new", earlier.isNull()).groupBy("customer_id", "month").agg(
+        F.max("last_in_month").alias("last_in_month"),
+        money_sum("spent").alias("spent"),
+        F.count_if("is_new").alias("new_invoices"),
     )
-    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    running = grid.join(monthly, ["customer_id", "month"], "left").select(
+    so_far = Window.partitionBy("customer_id").orderBy("month")  # one row a month
+    following = F.lead("month").over(so_far)
+    running = monthly.select(
         "customer_id",
+        F.max("last_in_month").over(so_far).alias("last_purchase"),
+        F.sum("new_invoices").over(so_far).alias("frequency"),
+        money_sum("spent", so_far).alias("monetary"),
         "month",
-        F.max("last_in_month").over(w).alias("last_purchase"),
-        F.sum(F.coalesce("new_invoices", F.lit(0))).over(w).alias("frequency"),
-        money_sum("spent", w).alias("monetary"),
+        F.coalesce(F.add_months(following, -1), F.lit(last_month)).alias("until"),
     )
+    # A customer's figures hold until the month before their next purchase.
+    running = running.withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
 
     # Reference date of each snapshot: latest sale up to that month + 1 day (a row per month).
-    month_max = lines.groupBy("month").agg(F.max("invoice_date").alias("latest"))
+    month_max = invoices.groupBy("month").agg(F.max("last_in_month").alias("latest"))
     mw = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     refs = month_max.select(
         "month", (F.max("latest").over(mw) + F.expr("INTERVAL 1 DAY")).alias("reference")
@@ -169,7 +165,7 @@ def rfm_monthly_snapshots(clean: DataFrame) -> DataFrame:
         "month",
         F.max("reference").over(mw).alias("reference"),
     )
-    out = running.join(refs, "month").where(F.col("monetary") >= 0)
+    out = running.join(F.broadcast(refs), "month").where(F.col("monetary") >= 0)
     return out.select(
         F.col("month").alias("snapshot_month"),
         "customer_id",

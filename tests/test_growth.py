@@ -2,10 +2,10 @@
 
 import pytest
 
-from retailmine.plans import upsert
+from retailmine.plans import sales, upsert
 
 
-@pytest.mark.parametrize("job", [upsert.rfm_store_history])
+@pytest.mark.parametrize("job", [upsert.rfm_store_history, sales.rfm_monthly_snapshots])
 def test_states_of_each_day_or_month_are_not_dealt_anew(spark, small_tables, capsys, job):
     # A customer's state is repeated for each day or month it holds, so a shuffle of these rows would dwarf the input.
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
