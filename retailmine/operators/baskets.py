@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmine.operators.dealing import dealt
 from retailmine.operators.features import sorted_positions
 from retailmine.operators.rfm import money_sum
 
@@ -55,13 +56,15 @@ def baskets_from_lines(
     item: str = "description",
     quantity: str = "quantity",
     group_cols: Sequence[str] = (),
+    n_lines: int = 0,
 ) -> DataFrame:
     """Baskets straight from basket lines (quantities summed per item first).
 
     The lines are dealt by basket once, which serves the sums as well as the arrays.
+    `n_lines`, about how many there are, keeps the tasks of a large table small.
     """
     needed = lines.dropna(subset=[invoice, item]).select(*group_cols, invoice, item, quantity)
-    q = basket_quantities(needed.repartition(*group_cols, invoice), invoice, item, quantity, group_cols)
+    q = basket_quantities(dealt(needed, n_lines, *group_cols, invoice), invoice, item, quantity, group_cols)
     return basket_items(q, invoice, item, quantity, group_cols)
 
 

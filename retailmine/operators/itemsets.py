@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retailmine.operators.dealing import dealt
 from retailmine.sources.workspace import stored
 
 
@@ -95,7 +96,8 @@ def frequent_itemsets(
     found = [level]
     singles = level.select(F.col("number").alias("next"), *groups, F.col("items")[0].alias("item"))
 
-    held = members.join(singles, [*groups, "item"]).groupBy(*groups, basket_col)
+    n_members = baskets.agg(F.sum(F.size(items_col))).first()[0] or 0
+    held = dealt(members.join(singles, [*groups, "item"]), n_members, *groups, basket_col).groupBy(*groups, basket_col)
     coded = stored(held.agg(F.array_sort(F.collect_list("next")).alias("rest")).select("rest"), "baskets")
     # One row per basket and frequent itemset in it, with the frequent items after its last one.
     current = _extended(coded.select(F.posexplode("rest").alias("at", "number"), "rest"))

@@ -23,9 +23,14 @@ def basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.basket_lines(cleaning.clean_basket_lines(lines))
 
 
+def count_lines(spark: SparkSession, tables_dir: str) -> int:
+    """Raw sales lines, counted from the files' footers."""
+    return read_table(spark, tables_dir, "invoice_lines").count()
+
+
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sorted, duplicate-free item array per invoice."""
-    return bk.baskets_from_lines(basket_lines(spark, tables_dir))
+    return bk.baskets_from_lines(basket_lines(spark, tables_dir), n_lines=count_lines(spark, tables_dir))
 
 
 def mine_rules(
@@ -56,8 +61,8 @@ def run_basket_job(
     """
     path = f"{out_dir.rstrip('/')}/basket_lines"
     cleaning.clean_basket_lines(lines).write.mode("overwrite").parquet(path)
-    clean = cleaning.basket_lines(spark.read.parquet(path))
-    basket_df = stored(bk.baskets_from_lines(clean), "baskets")
+    written = spark.read.parquet(path)
+    basket_df = stored(bk.baskets_from_lines(cleaning.basket_lines(written), n_lines=written.count()), "baskets")
     rules = mine_rules(basket_df, min_support, min_confidence, min_lift)
     top = itemsets.top_rules(rules, top_n)
     return top.select(*RULE_COLUMNS, itemsets.rule_label().alias("label"))
@@ -113,14 +118,14 @@ def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = lines.select(customer_key("customer_id").alias("customer_id"), F.col("description").alias("item"))
     bought = stored(named.dropna().distinct(), "bought")
     sold = read_table(spark, tables_dir, "products").where("is_active").select(F.col("description").alias("item"))
-    return recommend.recommend_items(mine_rules(stored(bk.baskets_from_lines(lines), "baskets")), bought, sold)
+    return recommend.recommend_items(mine_rules(stored(baskets(spark, tables_dir), "baskets")), bought, sold)
 
 
 def rules_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten rules by support within each (upper-cased) country's own baskets."""
     lines = basket_lines(spark, tables_dir).withColumn("country_key", country_key("country"))
     groups = ["country_key"]
-    basket_df = stored(bk.baskets_from_lines(lines, group_cols=groups), "baskets")
+    basket_df = stored(bk.baskets_from_lines(lines, group_cols=groups, n_lines=count_lines(spark, tables_dir)), "baskets")
     rules = mine_rules(basket_df, group_cols=groups)
     top = itemsets.top_rules(rules, 10, groups)
     return top.select("country_key", F.col("rank").cast("int").alias("rank"), *RULE_COLUMNS)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from retailmine.plans import sales, upsert
+from retailmine.operators import dealing
+from retailmine.plans import market_basket, sales, upsert
 
 
 @pytest.mark.parametrize("job", [upsert.rfm_store_history, sales.rfm_monthly_snapshots])
@@ -18,3 +19,13 @@ def test_states_of_each_day_or_month_are_not_dealt_anew(spark, small_tables, cap
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     above, repeated, _ = capsys.readouterr().out.partition("Generate explode(sequence(")
     assert repeated and "Exchange" not in above
+
+
+@pytest.mark.parametrize("job", [market_basket.baskets])
+def test_tasks_do_not_grow_with_the_table(spark, small_tables, monkeypatch, job):
+    n_lines = market_basket.count_lines(spark, small_tables)
+    want = {tuple(map(str, r)) for r in job(spark, small_tables).collect()}
+    monkeypatch.setattr(dealing, "TASK_ROWS", n_lines // 20)
+    rows = job(spark, small_tables)
+    assert {tuple(map(str, r)) for r in rows.collect()} == want
+    assert rows.rdd.getNumPartitions() >= 20
