@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailmine.functions.parsing import country_key, customer_key
 from retailmine.operators import baskets as bk
 from retailmine.operators import cleaning, itemsets, recommend
+from retailmine.operators.dealing import dealt
 from retailmine.plans.sales import BASKET_LINES_SQL
 from retailmine.sources.tables import read_table
 from retailmine.sources.workspace import new_work_dir, stored
@@ -91,7 +92,9 @@ def basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boolean invoice-by-item matrix in blocks of items, in the items' code-point order."""
-    return bk.basket_matrix(bk.basket_quantities(basket_lines(spark, tables_dir)))[0]
+    # Dealt by invoice once, which serves the sums as well as the blocks.
+    lines = dealt(basket_lines(spark, tables_dir), count_lines(spark, tables_dir), "invoice_no")
+    return bk.basket_matrix(bk.basket_quantities(lines))[0]
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
