@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmine.functions.parsing import parse_sale_time
+from retailmine.operators.dealing import dealt
 
 
 def value_counts(df: DataFrame, column: str, out: str = "lines") -> DataFrame:
@@ -16,7 +17,8 @@ def value_counts(df: DataFrame, column: str, out: str = "lines") -> DataFrame:
 def repeated_rows(df: DataFrame, out: str = "copies") -> DataFrame:
     """Sets of rows equal in every column (NULLs equal), with more than one member."""
     return (
-        df.groupBy(*df.columns)
+        dealt(df, df.count(), *df.columns)
+        .groupBy(*df.columns)
         .agg(F.count("*").alias(out))
         .where(F.col(out) > 1)
     )

@@ -21,7 +21,7 @@ def test_states_of_each_day_or_month_are_not_dealt_anew(spark, small_tables, cap
     assert repeated and "Exchange" not in above
 
 
-@pytest.mark.parametrize("job", [market_basket.basket_matrix, market_basket.baskets])
+@pytest.mark.parametrize("job", [sales.repeated_line_report, market_basket.basket_matrix, market_basket.baskets])
 def test_tasks_do_not_grow_with_the_table(spark, small_tables, monkeypatch, job):
     n_lines = market_basket.count_lines(spark, small_tables)
     want = {tuple(map(str, r)) for r in job(spark, small_tables).collect()}
