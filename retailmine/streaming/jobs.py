@@ -8,13 +8,9 @@ the resulting table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -75,9 +71,10 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(stream: DataFrame, out_dir: str, name: str, handler) -> StreamingQuery:
+def _start(stream: DataFrame, out_dir: str, name: str, handler, mode: str = "append") -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
@@ -233,17 +230,20 @@ PAIR_SCHEMA = StructType(
 )
 
 
-def add_items(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The items that are new to an invoice and those it had before; the state is its item set."""
-    earlier = set(state.get[0]) if state.exists else set()
-    fresh = set().union(*(frame["item"] for frame in frames)) - earlier
-    if fresh:
-        state.update((sorted(earlier | fresh),))
-        yield pd.DataFrame({"fresh": [sorted(fresh)], "earlier": [sorted(earlier)]})
+def item_changes(invoices: DataFrame) -> DataFrame:
+    """The items that are new to an invoice and those it had before, from its `items` with the batches that brought them.
+
+    An invoice only comes up when a batch has lines of it, so its latest items are of this batch.
+    """
+    latest = F.array_max(F.transform("items", lambda i: i["batch_time"]))
+    earlier = F.array_distinct(F.transform(F.filter("items", lambda i: i["batch_time"] < F.col("latest")), lambda i: i["item"]))
+    names = F.array_distinct(F.transform("items", lambda i: i["item"]))
+    split = invoices.withColumn("latest", latest).select(names.alias("names"), earlier.alias("earlier"))
+    return split.select(F.array_except("names", "earlier").alias("fresh"), "earlier")
 
 
 def pair_delta(changes: DataFrame) -> DataFrame:
-    """Pair counts added by `add_items`: a pair gains a basket when at least one of its items is new to it."""
+    """Pair counts added by `item_changes`: a pair gains a basket when at least one of its items is new to it."""
     first = changes.select("fresh", "earlier", F.explode("fresh").alias("x"))
     others = F.concat("earlier", F.filter("fresh", lambda y: y > F.col("x")))
     pairs = first.select("x", F.explode(others).alias("y"))
@@ -254,16 +254,15 @@ def start_item_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, m
     """Keep the pair counts up to date as lines arrive. Each invoice's item set is in Spark's state store, so a batch reads only its own."""
     out = out_dir.rstrip("/")
     lines = cleaning.basket_lines(cleaning.clean_basket_lines(read_line_stream(spark, source_dir, max_files_per_trigger)))
-    members = lines.select("invoice_no", F.col("description").alias("item")).groupBy("invoice_no")
-    changes = members.applyInPandasWithState(
-        add_items, "fresh array<string>, earlier array<string>", "items array<string>", "append", GroupStateTimeout.NoTimeout
-    )
+    # All lines of a batch have one current time, also when the batch is done again.
+    members = lines.select("invoice_no", F.struct(F.col("description").alias("item"), F.current_timestamp().alias("batch_time")).alias("member"))
+    invoices = members.groupBy("invoice_no").agg(F.collect_set("member").alias("items"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = [F.sum("n_baskets").alias("n_baskets")]
-        store.merge_state(spark, f"{out}/pairs", batch_id, pair_delta(batch), ["item_a", "item_b"], merged)
+        store.merge_state(spark, f"{out}/pairs", batch_id, pair_delta(item_changes(batch)), ["item_a", "item_b"], merged)
 
-    return _start(changes, out, "pairs", handle)
+    return _start(invoices, out, "pairs", handle, "update")
 
 
 def run_item_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, **kw) -> DataFrame:

@@ -202,3 +202,12 @@ def test_upsert_passes_days_without_usable_lines(spark):
         got = upsert.upsert_rfm(spark, lines, root, max_days=1)
         assert len(upsert.applied_days(spark, root)) == n
     assert as_set(got) == as_set(rfm.rfm_table(cleaning.clean_sales_lines(lines)))
+
+
+def test_a_pair_counts_once_however_its_lines_arrive(spark):
+    first, second = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    # "a" came in both batches and is nothing new; "c" and "d" are.
+    items = [("a", first), ("b", first), ("a", second), ("c", second), ("d", second)]
+    invoices = spark.createDataFrame([(items,), ([("a", first), ("a", second)],)], "items array<struct<item:string,batch_time:timestamp>>")
+    added = jobs.pair_delta(jobs.item_changes(invoices)).collect()
+    assert {tuple(r) for r in added} == {(*pair, 1) for pair in ("ac", "ad", "bc", "bd", "cd")}
